@@ -1,0 +1,90 @@
+"""The whole batch run: create tables, stage both feeds, rebuild the star,
+validate it and write the quality report.
+
+Run it as ``python -m annalist.plans.pipeline SOURCE_DIR WAREHOUSE_DIR``; it
+exits with status 1 when any step or the quality gate fails, leaving the
+previously served star in place.
+"""
+
+from __future__ import annotations
+
+import sys
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from annalist.operators import quality as Q
+from annalist.plans.warehouse import Catalogs, StageReport, Warehouse
+from annalist.schemas import REPORT
+from annalist.session import read_source, run_time
+from annalist.sources.pages import records_missing_keys
+
+
+@dataclass
+class Sources:
+    """The landed feeds and catalogues of one source folder, read lazily."""
+
+    annual_raw: DataFrame
+    series_raw: DataFrame
+    json_pages: DataFrame
+    sdmx_docs: DataFrame
+    country_ref: DataFrame
+    indicator_ref: DataFrame
+    series_ref: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, source_dir: str) -> "Sources":
+        return cls(**{name: read_source(spark, source_dir, name) for name in cls.__annotations__})
+
+    def catalogs(self) -> Catalogs:
+        return Catalogs(self.country_ref, self.indicator_ref, self.series_ref)
+
+
+def check_tables(wh: Warehouse, src: Sources) -> dict[str, DataFrame]:
+    """Every table the quality checks read: landed feeds, staging and the served star."""
+    return {"annual_raw": src.annual_raw, "series_raw": src.series_raw,
+            "country_ref": src.country_ref, **wh.staged_tables(), **wh.star().tables()}
+
+
+def report(wh: Warehouse, src: Sources) -> DataFrame:
+    return Q.quality_report(check_tables(wh, src), records_missing_keys(src.json_pages))
+
+
+@dataclass
+class RunResult:
+    annual: StageReport
+    series: StageReport
+    report: DataFrame
+
+
+def run_elt(spark: SparkSession, wh: Warehouse, src: Sources,
+            run_ts: datetime | None = None) -> RunResult:
+    """Stage, rebuild, validate and report; a rerun on the same input inserts nothing."""
+    run_ts = run_ts or run_time()
+    wh.ensure_tables()
+    annual = wh.stage_annual(src.annual_raw, run_ts)
+    series = wh.stage_series(src.series_raw, run_ts)
+    wh.rebuild_star(src.catalogs(), run_ts)
+    report(wh, src).write.mode("overwrite").parquet(wh.path("quality_report"))
+    result = spark.read.schema(REPORT).parquet(wh.path("quality_report"))
+    return RunResult(annual=annual, series=series, report=result)
+
+
+def main(argv: list[str]) -> int:
+    if len(argv) != 2:
+        print("usage: python -m annalist.plans.pipeline SOURCE_DIR WAREHOUSE_DIR", file=sys.stderr)
+        return 2
+    spark = SparkSession.builder.appName("annalist-elt").getOrCreate()
+    try:
+        result = run_elt(spark, Warehouse(spark, argv[1]), Sources.read(spark, argv[0]))
+        print(f"annual: {result.annual}\nseries: {result.series}")
+        result.report.orderBy("check_name", "table_name", "column_name").show(200, False)
+    except Exception as exc:  # any failed step ends the run with status 1
+        print(f"run failed: {exc}", file=sys.stderr)
+        return 1
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main(sys.argv[1:]))
