@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annalist.operators.sizing import bounded
-from annalist.operators.star import Star
+from annalist.operators.star import WAREHOUSE_CTES_SQL, Star
 from annalist.schemas import DELTA_TYPE
 
 INFLATION = "MA.CPI.INFL.PCT"
@@ -263,13 +263,152 @@ def approx_value_quantiles(star: Star, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")))
 
 
-# Flagship query as DuckDB SQL over the star views; ``$code`` is the indicator code.
-ANNUAL_INDICATOR_SQL = """
-SELECT c.country_code, c.country_name, t.year, f.value
-FROM fact_indicators f
-JOIN dim_country c ON c.country_id = f.country_id
-JOIN dim_indicator i ON i.indicator_id = f.indicator_id
-JOIN dim_time t ON t.time_id = f.time_id
-WHERE i.indicator_code = $code AND t.period_type = 'annual' AND f.value IS NOT NULL
-ORDER BY t.year, c.country_name
-"""
+def _sql(body: str) -> str:
+    return f"WITH {WAREHOUSE_CTES_SQL} {body}"
+
+
+# Reference DuckDB SQL of each query over the landed tables, default parameters inlined.
+ANNUAL_INDICATOR_SQL = _sql("""
+SELECT country_code, country_name, year, value FROM facts
+WHERE period_type = 'annual' AND indicator_code = 'MA.CPI.INFL.PCT'
+ORDER BY year, country_name, country_code""")
+
+CHART_UNEMPLOYMENT_SQL = ANNUAL_INDICATOR_SQL.replace("MA.CPI.INFL.PCT", "MA.LAB.UNEM.PCT")
+
+CHART_GDP_SQL = _sql("""
+SELECT country_code, country_name, year, value, CAST(value AS DOUBLE) / 1e9 AS value_bn FROM facts
+WHERE period_type = 'annual' AND indicator_code = 'MA.GDP.CUR.USD'
+ORDER BY year, country_name, country_code""")
+
+MONTHLY_SERIES_SQL = _sql("""
+SELECT year, month, value, make_date(year, month, 1) AS date FROM facts
+WHERE period_type = 'monthly' AND indicator_code = 'cpi_hot_monthly' ORDER BY year, month""")
+
+QUARTERLY_SERIES_SQL = _sql("""
+SELECT year, quarter, value FROM facts
+WHERE period_type = 'quarterly' AND indicator_code = 'unemployment_hot_quarterly'
+ORDER BY year, quarter""")
+
+PEAK_OBSERVATION_SQL = _sql("""
+SELECT country_code, country_name, year, value FROM facts
+WHERE period_type = 'annual' AND indicator_code = 'MA.CPI.INFL.PCT'
+ORDER BY value DESC, year, country_name, country_code LIMIT 1""")
+
+PEAK_SUMMARY_SQL = _sql("""
+SELECT *, printf('%.1f', CAST(value AS DOUBLE)) AS value_label,
+       'Peak reached ' || printf('%.1f', CAST(value AS DOUBLE)) || '% in ' || year
+       || ' (' || country_name || ')' AS summary
+FROM (SELECT country_code, country_name, year, value FROM facts
+      WHERE period_type = 'annual' AND indicator_code = 'MA.CPI.INFL.PCT'
+      ORDER BY value DESC, year, country_name, country_code LIMIT 1)""")
+
+PEAK_PER_COUNTRY_SQL = _sql("""
+SELECT country_code, country_name, year, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY value DESC, year) AS rn
+  FROM facts WHERE period_type = 'annual' AND indicator_code = 'MA.CPI.INFL.PCT')
+WHERE rn = 1""")
+
+SAME_YEAR_GAP_SQL = _sql("""
+SELECT a.year, a.value AS value_a, b.value AS value_b,
+       CAST(a.value - b.value AS DECIMAL(21,4)) AS gap
+FROM facts a JOIN facts b ON a.year = b.year
+WHERE a.period_type = 'annual' AND b.period_type = 'annual'
+  AND a.indicator_code = 'MA.LAB.UNEM.PCT' AND b.indicator_code = 'MA.LAB.UNEM.PCT'
+  AND a.country_code = (SELECT country_code FROM country_ref WHERE position = 13)
+  AND b.country_code = (SELECT country_code FROM country_ref WHERE position = 14)""")
+
+PERIOD_CHANGE_SQL = _sql("""
+SELECT s.country_code, s.value AS value_start, e.value AS value_end,
+       CAST(e.value - s.value AS DECIMAL(21,4)) AS change,
+       CASE WHEN s.value <> 0 THEN 100.0 * CAST(e.value - s.value AS DOUBLE)
+                                   / CAST(s.value AS DOUBLE) END AS pct_change
+FROM facts s JOIN facts e ON s.country_code = e.country_code
+WHERE s.period_type = 'annual' AND e.period_type = 'annual'
+  AND s.indicator_code = 'MA.GDP.CUR.USD' AND e.indicator_code = 'MA.GDP.CUR.USD'
+  AND s.year = 2015 AND e.year = 2024""")
+
+YOY_CHANGE_SQL = _sql("""
+SELECT c.country_code, c.indicator_code, c.year, CAST(c.value - p.value AS DECIMAL(21,4)) AS change,
+       CASE WHEN p.value <> 0 THEN 100.0 * CAST(c.value - p.value AS DOUBLE)
+                                   / CAST(p.value AS DOUBLE) END AS pct_change
+FROM facts c JOIN facts p ON c.country_code = p.country_code
+ AND c.indicator_code = p.indicator_code AND p.year = c.year - 1
+WHERE c.period_type = 'annual' AND p.period_type = 'annual'""")
+
+MONTHLY_CHANGE_SQL = _sql("""
+SELECT c.country_code, c.indicator_code, c.year, c.month,
+       CASE WHEN p.value <> 0 THEN 100.0 * (CAST(c.value AS DOUBLE) / CAST(p.value AS DOUBLE) - 1.0)
+       END AS pct_12m
+FROM facts c JOIN facts p ON c.country_code = p.country_code
+ AND c.indicator_code = p.indicator_code AND p.year = c.year - 1 AND p.month = c.month
+WHERE c.period_type = 'monthly' AND p.period_type = 'monthly' AND c.month BETWEEN 1 AND 12""")
+
+COUNTRY_RANK_PER_YEAR_SQL = _sql("""
+SELECT country_code, year, value,
+       CAST(rank() OVER (PARTITION BY year ORDER BY value DESC) AS INTEGER) AS rank,
+       CAST(count(*) OVER (PARTITION BY year) AS INTEGER) AS n
+FROM facts WHERE period_type = 'annual' AND indicator_code = 'MA.CPI.INFL.PCT'""")
+
+ANNUAL_MEAN_OF_MONTHLY_SQL = _sql("""
+SELECT country_code, indicator_code, year, CAST(count(*) AS INTEGER) AS months,
+       avg(CAST(value AS DOUBLE)) AS mean, count(*) = 12 AS complete
+FROM facts WHERE period_type = 'monthly' AND month BETWEEN 1 AND 12
+GROUP BY country_code, indicator_code, year""")
+
+QUARTERLY_MEAN_OF_MONTHLY_SQL = _sql("""
+SELECT country_code, indicator_code, year, CAST((month + 2) // 3 AS INTEGER) AS quarter,
+       CAST(count(*) AS INTEGER) AS months, avg(CAST(value AS DOUBLE)) AS mean,
+       count(*) = 3 AS complete
+FROM facts WHERE period_type = 'monthly' AND month BETWEEN 1 AND 12
+GROUP BY country_code, indicator_code, year, (month + 2) // 3""")
+
+ROLLING_12M_MEAN_SQL = _sql("""
+SELECT country_code, indicator_code, year, month,
+       CAST(count(*) OVER w AS INTEGER) AS n_months, avg(CAST(value AS DOUBLE)) OVER w AS mean_12m
+FROM facts WHERE period_type = 'monthly' AND month BETWEEN 1 AND 12
+WINDOW w AS (PARTITION BY country_code, indicator_code ORDER BY year * 12 + month
+             RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)""")
+
+COVERAGE_MATRIX_SQL = _sql("""
+SELECT country_code, indicator_code, CAST(count(*) AS INTEGER) AS years,
+       min(year) AS first_year, max(year) AS last_year,
+       CAST(max(year) - min(year) + 1 - count(*) AS INTEGER) AS missing
+FROM facts WHERE period_type = 'annual' GROUP BY country_code, indicator_code""")
+
+LATEST_VALUE_SQL = _sql("""
+SELECT country_code, indicator_code, max(year) AS year, arg_max(value, year) AS value
+FROM facts WHERE period_type = 'annual' GROUP BY country_code, indicator_code""")
+
+REBASE_INDEX_SQL = _sql("""
+SELECT country_code, indicator_code, year, month,
+       CASE WHEN base <> 0 THEN 100.0 * CAST(value AS DOUBLE) / base END AS rebased
+FROM (SELECT *, avg(CASE WHEN year = 2015 THEN CAST(value AS DOUBLE) END)
+                  OVER (PARTITION BY country_code, indicator_code) AS base
+      FROM facts WHERE period_type = 'monthly' AND month BETWEEN 1 AND 12)
+WHERE base IS NOT NULL""")
+
+COUNTRY_YEAR_PANEL_SQL = _sql("""
+SELECT country_code, year,
+       max(CASE WHEN indicator_code = 'MA.GDP.CUR.USD' THEN value END) AS gdp,
+       max(CASE WHEN indicator_code = 'MA.CPI.INFL.PCT' THEN value END) AS inflation,
+       max(CASE WHEN indicator_code = 'MA.LAB.UNEM.PCT' THEN value END) AS unemployment,
+       max(CASE WHEN indicator_code = 'MA.GOV.DEBT.GDP' THEN value END) AS debt
+FROM facts WHERE period_type = 'annual'
+  AND indicator_code IN ('MA.GDP.CUR.USD', 'MA.CPI.INFL.PCT', 'MA.LAB.UNEM.PCT', 'MA.GOV.DEBT.GDP')
+GROUP BY country_code, year""")
+
+INDICATOR_CORRELATION_SQL = _sql("""
+SELECT country_code, CAST(count(*) AS INTEGER) AS n,
+       CASE WHEN count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
+FROM (SELECT a.country_code, CAST(a.value AS DOUBLE) AS x, CAST(b.value AS DOUBLE) AS y
+      FROM facts a JOIN facts b ON a.country_code = b.country_code AND a.year = b.year
+      WHERE a.period_type = 'annual' AND b.period_type = 'annual'
+        AND a.indicator_code = 'MA.CPI.INFL.PCT' AND b.indicator_code = 'MA.LAB.UNEM.PCT')
+GROUP BY country_code""")
+
+TREND_FIT_SQL = _sql("""
+SELECT country_code, indicator_code, CAST(count(*) AS INTEGER) AS n,
+       regr_slope(CAST(value AS DOUBLE), CAST(year AS DOUBLE)) AS slope,
+       regr_intercept(CAST(value AS DOUBLE), CAST(year AS DOUBLE)) AS intercept
+FROM facts WHERE period_type = 'annual' GROUP BY country_code, indicator_code
+HAVING count(DISTINCT year) >= 2""")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from annalist.functions import values as V
 from annalist.operators.sizing import bounded
 from annalist.operators.staging import ANNUAL_WIDTHS, SERIES_WIDTHS
+from annalist.operators.star import WAREHOUSE_CTES_SQL
 
 REPORT_COLUMNS = ["check_name", "table_name", "column_name", "observed", "passed"]
 
@@ -168,3 +169,65 @@ def enforce_gate(report: DataFrame) -> None:
         names = "; ".join(f"{r['check_name']} {r['table_name']}.{r['column_name']}".rstrip(".")
                           for r in failed)
         raise QualityGateError(f"quality gate failed: {names}")
+
+
+# Reference DuckDB SQL of the checks over the landed tables.
+CHECK_NOT_EMPTY_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL},
+counts AS (
+  SELECT 'annual_raw' AS table_name, count(*) AS n FROM annual_raw
+  UNION ALL SELECT 'series_raw', count(*) FROM series_raw
+  UNION ALL SELECT 'dim_country', count(*) FROM country_ref
+  UNION ALL SELECT 'dim_indicator', count(*) FROM dim_indicator
+  UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+  UNION ALL SELECT 'fact_indicators', count(*) FROM facts)
+SELECT 'not_empty' AS check_name, table_name, '' AS column_name, CAST(n AS BIGINT) AS observed,
+       n > 0 AS passed
+FROM counts
+"""
+
+CHECK_REQUIRED_KEYS_SQL = """
+WITH arrays AS (
+  SELECT CAST(body AS JSON) AS doc FROM json_pages
+  WHERE http_status = 200
+    AND CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY'),
+records AS (SELECT unnest(CAST(json_extract(doc, '$[1]') AS JSON[])) AS rec FROM arrays
+            WHERE json_type(json_extract(doc, '$[1]')) = 'ARRAY')
+SELECT 'required_keys' AS check_name, 'json_pages' AS table_name, '' AS column_name,
+       CAST(count(*) AS BIGINT) AS observed, count(*) = 0 AS passed
+FROM records
+WHERE json_type(rec) <> 'OBJECT'
+   OR NOT list_has_all(json_keys(rec), ['countryiso3code', 'indicator', 'date', 'value'])
+"""
+
+CHECK_COVERAGE_SQL = """
+SELECT 'coverage' AS check_name, 'annual_raw' AS table_name, 'countryiso3code' AS column_name,
+       CAST(count(*) AS BIGINT) AS observed, count(*) = 0 AS passed
+FROM country_ref c
+WHERE NOT EXISTS (SELECT 1 FROM annual_raw a WHERE a.countryiso3code = c.country_code)
+"""
+
+CHECK_ROW_COUNT_SQL = """
+SELECT 'row_count' AS check_name, 'dim_country' AS table_name, '' AS column_name,
+       CAST(count(*) AS BIGINT) AS observed, true AS passed
+FROM country_ref
+"""
+
+CHECK_COLUMN_BOUNDS_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL},
+counts AS (
+  SELECT 'stg_annual' AS table_name, 'country_code' AS column_name,
+         count(*) FILTER (WHERE length(country_code) > 10) AS n FROM stg_annual
+  UNION ALL SELECT 'stg_annual', 'indicator_code',
+         count(*) FILTER (WHERE length(indicator_code) > 50) FROM stg_annual
+  UNION ALL SELECT 'stg_annual', 'indicator_name',
+         count(*) FILTER (WHERE length(indicator_name) > 200) FROM stg_annual
+  UNION ALL SELECT 'stg_annual', 'value', count(*) FILTER (WHERE abs(value) >= 1e16) FROM stg_annual
+  UNION ALL SELECT 'stg_series', 'id_bank', count(*) FILTER (WHERE length(id_bank) > 20) FROM stg_series
+  UNION ALL SELECT 'stg_series', 'series', count(*) FILTER (WHERE length(series) > 100) FROM stg_series
+  UNION ALL SELECT 'stg_series', 'period', count(*) FILTER (WHERE length(period) > 10) FROM stg_series
+  UNION ALL SELECT 'stg_series', 'value', count(*) FILTER (WHERE abs(value) >= 1e16) FROM stg_series)
+SELECT 'bounds' AS check_name, table_name, column_name, CAST(n AS BIGINT) AS observed,
+       n = 0 AS passed
+FROM counts
+"""

@@ -120,9 +120,12 @@ def status_counts(classified: DataFrame) -> dict[str, int]:
     return counts
 
 
-# Staged annual rows, as DuckDB SQL over the landed table ``annual_raw``.
-STAGED_ANNUAL_SQL = r"""
-WITH cand AS (
+# Annual staging candidates, as DuckDB SQL over the landed table ``annual_raw``;
+# ``value`` is the stored DECIMAL(20,4).
+ANNUAL_CANDIDATES_SQL = r"""
+SELECT country_code, indicator_code, indicator_name, year,
+       CAST(CAST(num AS VARCHAR) AS DECIMAL(20,4)) AS value, ingest_seq
+FROM (
   SELECT countryiso3code AS country_code, indicator.id AS indicator_code,
          indicator.value AS indicator_name, CAST(date AS INTEGER) AS year,
          TRY_CAST(value AS DOUBLE) AS num, ingest_seq
@@ -133,12 +136,15 @@ WITH cand AS (
     AND coalesce(length(indicator.value), 0) <= 200
     AND regexp_full_match(date, '[+-]?[0-9]+') AND TRY_CAST(date AS INTEGER) IS NOT NULL
     AND regexp_full_match(value, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-    AND abs(TRY_CAST(value AS DOUBLE)) < 1e16
-)
-SELECT country_code, indicator_code, indicator_name, year,
-       CAST(CAST(num AS VARCHAR) AS DECIMAL(20,4)) AS value, ingest_seq
+    AND abs(TRY_CAST(value AS DOUBLE)) < 1e16)
+"""
+
+# Staged annual rows, as DuckDB SQL over the landed table ``annual_raw``.
+STAGED_ANNUAL_SQL = f"""
+SELECT country_code, indicator_code, indicator_name, year, value, ingest_seq
 FROM (SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year
-                                   ORDER BY ingest_seq) AS rn FROM cand)
+                                   ORDER BY ingest_seq) AS rn
+      FROM ({ANNUAL_CANDIDATES_SQL}))
 WHERE rn = 1
 """
 

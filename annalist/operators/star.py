@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from annalist.functions import periods as P
 from annalist.operators.sizing import bounded, sequential_ids
+from annalist.operators.staging import STAGED_ANNUAL_SQL, STAGED_SERIES_SQL
 
 ANNUAL_SOURCE = "annual_api"
 
@@ -192,11 +193,125 @@ def fact_indicators(stg_annual: DataFrame, stg_series: DataFrame, series_ref: Da
                         F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 
 
-# Annual facts as DuckDB SQL over the views stg_annual, dim_country, dim_indicator, dim_time.
-FACT_ANNUAL_SQL = """
-SELECT c.country_id, i.indicator_id, t.time_id, s.country_code, s.indicator_code, s.year, s.value
+
+# The warehouse as DuckDB common table expressions over the landed tables:
+# staging, catalogued series rows with their shape check, sub-annual winners,
+# facts with natural keys, and the indicator and time dimensions.
+WAREHOUSE_CTES_SQL = f"""
+stg_annual AS ({STAGED_ANNUAL_SQL}),
+stg_series AS ({STAGED_SERIES_SQL}),
+series_rows AS (
+  SELECT s.id_bank, s.period, s.value, s.ingest_seq, r.series AS indicator_code,
+         r.country_code, r.period_type,
+         CASE WHEN r.period_type = 'monthly' THEN regexp_full_match(s.period, '[0-9]{{4}}-[0-9]{{2}}')
+              WHEN r.period_type = 'quarterly' THEN regexp_full_match(s.period, '[0-9]{{4}}-T[0-9]')
+              ELSE false END AS shape_ok
+  FROM stg_series s JOIN series_ref r ON r.id_bank = s.id_bank
+),
+sub_facts AS (
+  SELECT country_code, indicator_code, period_type, year, month, quarter, value FROM (
+    SELECT r.country_code, r.indicator_code, r.period_type,
+           CAST(substr(r.period, 1, 4) AS INTEGER) AS year,
+           CASE WHEN r.period_type = 'monthly' THEN CAST(substr(r.period, 6, 2) AS INTEGER) END AS month,
+           CASE WHEN r.period_type = 'quarterly' THEN CAST(substr(r.period, 7, 1) AS INTEGER) END AS quarter,
+           r.value,
+           row_number() OVER (PARTITION BY r.country_code, r.indicator_code, r.period_type,
+                                           substr(r.period, 1, 4), substr(r.period, 6)
+                              ORDER BY r.ingest_seq) AS rn
+    FROM series_rows r JOIN country_ref c ON c.country_code = r.country_code
+    WHERE r.shape_ok)
+  WHERE rn = 1
+),
+facts AS (
+  SELECT s.country_code, c.country_name, s.indicator_code, 'annual' AS period_type, s.year,
+         CAST(NULL AS INTEGER) AS month, CAST(NULL AS INTEGER) AS quarter, s.value
+  FROM stg_annual s JOIN country_ref c ON c.country_code = s.country_code
+  UNION ALL
+  SELECT f.country_code, c.country_name, f.indicator_code, f.period_type, f.year, f.month,
+         f.quarter, f.value
+  FROM sub_facts f JOIN country_ref c ON c.country_code = f.country_code
+),
+dim_indicator AS (
+  SELECT CAST(row_number() OVER (ORDER BY indicator_code) AS INTEGER) AS indicator_id,
+         indicator_code, indicator_name, unit, source
+  FROM (SELECT DISTINCT s.indicator_code, s.indicator_name, i.unit, 'annual_api' AS source
+        FROM stg_annual s LEFT JOIN indicator_ref i ON i.indicator_code = s.indicator_code
+        UNION ALL
+        SELECT DISTINCT series, indicator_name, unit, source FROM series_ref)
+),
+dim_time AS (
+  SELECT CAST(row_number() OVER (ORDER BY period_type, year, month NULLS FIRST,
+                                          quarter NULLS FIRST) AS INTEGER) AS time_id,
+         period_type, year, month, quarter
+  FROM (SELECT DISTINCT 'annual' AS period_type, year, CAST(NULL AS INTEGER) AS month,
+               CAST(NULL AS INTEGER) AS quarter FROM stg_annual
+        UNION
+        SELECT DISTINCT period_type, CAST(substr(period, 1, 4) AS INTEGER),
+               CASE WHEN period_type = 'monthly' THEN CAST(substr(period, 6, 2) AS INTEGER) END,
+               CASE WHEN period_type = 'quarterly' THEN CAST(substr(period, 7, 1) AS INTEGER) END
+        FROM series_rows WHERE shape_ok)
+)
+"""
+
+# The country dimension as DuckDB SQL over ``country_ref``.
+DIM_COUNTRY_SQL = """
+SELECT position AS country_id, country_code, country_name FROM country_ref
+"""
+
+# The indicator dimension as DuckDB SQL over the landed tables.
+DIM_INDICATOR_SQL = f"WITH {WAREHOUSE_CTES_SQL} SELECT * FROM dim_indicator"
+
+# The time dimension as DuckDB SQL over the landed tables.
+DIM_TIME_SQL = f"WITH {WAREHOUSE_CTES_SQL} SELECT * FROM dim_time"
+
+# Annual facts with ids and natural keys, as DuckDB SQL over the landed tables.
+FACT_ANNUAL_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}
+SELECT c.position AS country_id, i.indicator_id, t.time_id, s.country_code, s.indicator_code,
+       s.year, s.value
 FROM stg_annual s
-JOIN dim_country c ON c.country_code = s.country_code
+JOIN country_ref c ON c.country_code = s.country_code
 JOIN dim_indicator i ON i.indicator_code = s.indicator_code
 JOIN dim_time t ON t.period_type = 'annual' AND t.year = s.year
 """
+
+# Monthly facts with ids and natural keys, as DuckDB SQL over the landed tables.
+FACT_MONTHLY_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}
+SELECT c.position AS country_id, i.indicator_id, t.time_id, f.country_code, f.indicator_code,
+       f.year, f.month, f.value
+FROM sub_facts f
+JOIN country_ref c ON c.country_code = f.country_code
+JOIN dim_indicator i ON i.indicator_code = f.indicator_code
+JOIN dim_time t ON t.period_type = 'monthly' AND t.year = f.year AND t.month = f.month
+WHERE f.period_type = 'monthly'
+"""
+
+# Quarterly facts with ids and natural keys, as DuckDB SQL over the landed tables.
+FACT_QUARTERLY_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}
+SELECT c.position AS country_id, i.indicator_id, t.time_id, f.country_code, f.indicator_code,
+       f.year, f.quarter, f.value
+FROM sub_facts f
+JOIN country_ref c ON c.country_code = f.country_code
+JOIN dim_indicator i ON i.indicator_code = f.indicator_code
+JOIN dim_time t ON t.period_type = 'quarterly' AND t.year = f.year AND t.quarter = f.quarter
+WHERE f.period_type = 'quarterly'
+"""
+
+# Rows per star table, as DuckDB SQL over the landed tables.
+TABLE_ROW_COUNTS_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}
+SELECT 'dim_country' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM country_ref
+UNION ALL SELECT 'dim_indicator', count(*) FROM dim_indicator
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'fact_indicators', count(*) FROM facts
+"""
+
+# Series names shared by several catalogue ids and whether they agree, as DuckDB SQL.
+SERIES_CATALOG_CHECK_SQL = """
+SELECT series, CAST(count(*) AS BIGINT) AS n_ids,
+       count(DISTINCT (country_code, period_type, indicator_name, coalesce(unit, chr(0)),
+                       unit IS NULL, source)) = 1 AS consistent
+FROM series_ref GROUP BY series HAVING count(*) >= 2
+"""

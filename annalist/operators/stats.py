@@ -105,3 +105,11 @@ def next_year_forecast(star: Star, history: int = 10) -> DataFrame:
         (F.col("last_year") + 1).alias("forecast_year"),
         F.when(use_trend, trend).otherwise(F.col("_l.value").cast("double")).alias("forecast"),
         F.when(use_trend, F.lit("linear_trend")).otherwise(F.lit("last_value")).alias("method"))
+
+
+# Countries holding at least 5% of the landed annual rows, as DuckDB SQL.
+APPROX_HEAVY_COUNTRIES_SQL = """
+SELECT countryiso3code, CAST(n AS BIGINT) AS est_rows, n / sum(n) OVER () AS share
+FROM (SELECT countryiso3code, count(*) AS n FROM annual_raw GROUP BY 1)
+QUALIFY n / sum(n) OVER () >= 0.05
+"""

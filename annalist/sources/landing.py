@@ -156,3 +156,10 @@ def extract_series(spark: SparkSession, sdmx_docs: DataFrame, series_ref: DataFr
                     .orderBy("doc_id", "seq"))
     return SeriesExtract(report=report, observations=observations,
                          failed=spark.read.parquet(f"{landing}/series_failed"), malformed=0)
+
+
+# Landed annual records with an integer year in 2015..2025, as DuckDB SQL.
+PERIOD_WINDOW_SQL = """
+SELECT * FROM annual_raw
+WHERE regexp_full_match(date, '[+-]?[0-9]+') AND TRY_CAST(date AS INTEGER) BETWEEN 2015 AND 2025
+"""
