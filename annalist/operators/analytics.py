@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annalist.operators.sizing import bounded
 from annalist.operators.star import WAREHOUSE_CTES_SQL, Star
 from annalist.schemas import DELTA_TYPE
 
@@ -42,9 +41,9 @@ def facts_view(star: Star, period_type: str | None = None,
         facts = facts.where(F.col("indicator_id").isin(ids))
     countries = star.dim_country.select("country_id", "country_code", "country_name")
     return (facts
-            .join(bounded(indicators), "indicator_id")
-            .join(bounded(times), "time_id")
-            .join(bounded(countries), "country_id")
+            .join(star.lookup("dim_indicator", indicators), "indicator_id")
+            .join(star.lookup("dim_time", times), "time_id")
+            .join(star.lookup("dim_country", countries), "country_id")
             .select("country_code", "country_name", "indicator_code", "period_type",
                     "year", "month", "quarter", "value"))
 

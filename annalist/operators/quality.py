@@ -38,6 +38,7 @@ FOREIGN_KEYS = [("country_id", "dim_country"), ("indicator_id", "dim_indicator")
                 ("time_id", "dim_time")]
 
 STAR_NAMES = ["dim_country", "dim_indicator", "dim_time", "fact_indicators"]
+STRUCTURAL_CHECKS = ["not_null", "unique", "foreign_key", "bounds"]
 EMPTINESS_NAMES = ["annual_raw", "series_raw", *STAR_NAMES]
 
 
@@ -154,6 +155,13 @@ class QualityGateError(RuntimeError):
     """The built star failed one or more structural checks."""
 
 
+def structural_rows(report: DataFrame) -> DataFrame:
+    """The rows of a full report that gate the star."""
+    return report.where(F.col("check_name").isin(STRUCTURAL_CHECKS)
+                        | ((F.col("check_name") == "not_empty")
+                           & F.col("table_name").isin(STAR_NAMES)))
+
+
 def gate_summary(report: DataFrame) -> DataFrame:
     """One row: structural rows checked, how many failed, and whether the gate passes."""
     failed = F.count_if(~F.col("passed")).cast("long")

@@ -8,13 +8,13 @@ with NULL month or quarter meaning "not applicable"; joins on it are null-safe.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalist.functions import periods as P
-from annalist.operators.sizing import bounded, sequential_ids
+from annalist.operators.sizing import BROADCAST_ROW_LIMIT, bounded, sequential_ids
 from annalist.operators.staging import STAGED_ANNUAL_SQL, STAGED_SERIES_SQL
 
 ANNUAL_SOURCE = "annual_api"
@@ -26,17 +26,31 @@ class StarBuildError(RuntimeError):
 
 @dataclass
 class Star:
-    """The four star tables as DataFrames."""
+    """The four star tables as DataFrames.
+
+    Dimension sizes are measured once per star and reused by every join that
+    decides whether to broadcast a dimension.
+    """
 
     dim_country: DataFrame
     dim_indicator: DataFrame
     dim_time: DataFrame
     fact_indicators: DataFrame
+    _rows: dict = field(default_factory=dict, repr=False)
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_country": self.dim_country, "dim_indicator": self.dim_indicator,
                 "dim_time": self.dim_time, "fact_indicators": self.fact_indicators}
 
+    def rows(self, name: str) -> int:
+        if name not in self._rows:
+            self._rows[name] = getattr(self, name).count()
+        return self._rows[name]
+
+    def lookup(self, name: str, df: DataFrame) -> DataFrame:
+        """``df``, derived from dimension ``name``, broadcast when the dimension is small."""
+        return F.broadcast(df) if self.rows(name) <= BROADCAST_ROW_LIMIT else df
+
 
 def dim_country(country_ref: DataFrame) -> DataFrame:
     """One row per catalogued country; its id is the catalogue position."""
@@ -139,10 +153,11 @@ def _require_consistent_catalog(series_ref: DataFrame) -> None:
 
 def fact_annual(stg_annual: DataFrame, dims: Star) -> DataFrame:
     """Staged annual rows resolved to dimension ids; unknown countries vanish."""
-    countries = bounded(dims.dim_country.select("country_id", "country_code"))
-    indicators = bounded(dims.dim_indicator.select("indicator_id", "indicator_code"))
-    years = bounded(dims.dim_time.where(F.col("period_type") == "annual")
-                    .select("time_id", "year"))
+    countries = dims.lookup("dim_country", dims.dim_country.select("country_id", "country_code"))
+    indicators = dims.lookup("dim_indicator",
+                             dims.dim_indicator.select("indicator_id", "indicator_code"))
+    years = dims.lookup("dim_time", dims.dim_time.where(F.col("period_type") == "annual")
+                        .select("time_id", "year"))
     return (stg_annual.select("country_code", "indicator_code", "year", "value")
             .join(countries, "country_code")
             .join(indicators, "indicator_code")
@@ -152,13 +167,17 @@ def fact_annual(stg_annual: DataFrame, dims: Star) -> DataFrame:
 
 
 def _fact_sub_annual(stg_series: DataFrame, series_ref: DataFrame, dims: Star,
-                     grain: str, part: str) -> DataFrame:
-    _require_consistent_catalog(series_ref)
-    countries = bounded(dims.dim_country.select("country_id", "country_code"))
-    indicators = bounded(dims.dim_indicator.select("indicator_id", "indicator_code"))
-    times = bounded(dims.dim_time.where(F.col("period_type") == grain)
-                    .select("time_id", "year", F.col(part)))
-    cands = (resolve_series(stg_series, series_ref)
+                     grain: str, part: str, checked: bool = False,
+                     resolved: DataFrame | None = None) -> DataFrame:
+    if not checked:
+        _require_consistent_catalog(series_ref)
+    countries = dims.lookup("dim_country", dims.dim_country.select("country_id", "country_code"))
+    indicators = dims.lookup("dim_indicator",
+                             dims.dim_indicator.select("indicator_id", "indicator_code"))
+    times = dims.lookup("dim_time", dims.dim_time.where(F.col("period_type") == grain)
+                        .select("time_id", "year", F.col(part)))
+    resolved = resolved if resolved is not None else resolve_series(stg_series, series_ref)
+    cands = (resolved
              .where((F.col("period_type") == grain) & F.col("shape_ok"))
              .select(F.col("series_country").alias("country_code"), "indicator_code",
                      "year", part, "ingest_seq", "value")
@@ -186,9 +205,11 @@ def fact_indicators(stg_annual: DataFrame, stg_series: DataFrame, series_ref: Da
                     dims: Star, loaded_at) -> DataFrame:
     """The mixed-grain fact table; ``fact_id`` is unique within one build."""
     cols = ["country_id", "indicator_id", "time_id", "value"]
-    facts = (fact_annual(stg_annual, dims).select(*cols)
-             .unionByName(fact_monthly(stg_series, series_ref, dims).select(*cols))
-             .unionByName(fact_quarterly(stg_series, series_ref, dims).select(*cols)))
+    _require_consistent_catalog(series_ref)
+    resolved = resolve_series(stg_series, series_ref)
+    sub = [_fact_sub_annual(stg_series, series_ref, dims, grain, part, True, resolved).select(*cols)
+           for grain, part in [("monthly", "month"), ("quarterly", "quarter")]]
+    facts = fact_annual(stg_annual, dims).select(*cols).unionByName(sub[0]).unionByName(sub[1])
     return facts.select(F.monotonically_increasing_id().alias("fact_id"), *cols,
                         F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 

@@ -65,8 +65,12 @@ def run_elt(spark: SparkSession, wh: Warehouse, src: Sources,
     wh.ensure_tables()
     annual = wh.stage_annual(src.annual_raw, run_ts)
     series = wh.stage_series(src.series_raw, run_ts)
-    wh.rebuild_star(src.catalogs(), run_ts)
-    report(wh, src).write.mode("overwrite").parquet(wh.path("quality_report"))
+    records = records_missing_keys(src.json_pages)
+    feeds = {"annual_raw": src.annual_raw, "series_raw": src.series_raw,
+             "country_ref": src.country_ref}
+    wh.rebuild_star(src.catalogs(), run_ts,
+                    report=lambda tables: Q.quality_report({**feeds, **tables}, records))
+    wh.quality_report().write.mode("overwrite").parquet(wh.path("quality_report"))
     result = spark.read.schema(REPORT).parquet(wh.path("quality_report"))
     return RunResult(annual=annual, series=series, report=result)
 

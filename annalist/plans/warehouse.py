@@ -21,7 +21,7 @@ from annalist.functions.periods import utc_day
 from annalist.operators import quality as Q
 from annalist.operators import staging as S
 from annalist.operators import star as ST
-from annalist.schemas import BATCH_LOG, QUARANTINE, STAR_TABLES, WAREHOUSE_TABLES
+from annalist.schemas import BATCH_LOG, QUARANTINE, REPORT, STAR_TABLES, WAREHOUSE_TABLES
 from annalist.session import run_time
 
 # Fact rows from which the fact table is also split into indicator folders.
@@ -189,15 +189,26 @@ class Warehouse:
         slot = self.current_slot()
         if slot is None:
             raise RuntimeError(f"no star has been built under {self.root}")
-        return self._read_star(slot)
+        if getattr(self, "_served", (None, None))[0] != slot:
+            self._served = (slot, self._read_star(slot))
+        return self._served[1]
+
+    def quality_report(self) -> DataFrame:
+        """The report written with the star currently served."""
+        slot = self.current_slot()
+        return self.spark.read.schema(REPORT).parquet(self._slot_path(slot, "quality_report"))
 
     def staged_tables(self) -> dict[str, DataFrame]:
         return {"stg_annual": self.read("stg_annual"), "stg_series": self.read("stg_series")}
 
-    def rebuild_star(self, catalogs: Catalogs, run_ts: datetime | None = None) -> DataFrame:
+    def rebuild_star(self, catalogs: Catalogs, run_ts: datetime | None = None,
+                     report=None) -> DataFrame:
         """Rebuild dimensions and facts from staging; serve them only if they validate.
 
-        Returns one row per star table with its row count.  Raises
+        ``report``, when given, maps the staging and new star tables to a
+        full quality report; it is written into the new slot and its
+        structural rows gate the star, so the checks run once.  Returns one
+        row per star table with its row count.  Raises
         :class:`~annalist.operators.star.StarBuildError` or
         :class:`~annalist.operators.quality.QualityGateError`, leaving the
         served star unchanged, when the build or the gate fails.
@@ -216,7 +227,10 @@ class Warehouse:
         self._write_facts(facts, self._slot_path(slot, "fact_indicators"))
         built = self._read_star(slot)
         tables = {**stg, **built.tables()}
-        Q.enforce_gate(Q.structural_report(tables))
+        checks = report(tables) if report is not None else Q.structural_report(tables)
+        checks.write.mode("overwrite").parquet(self._slot_path(slot, "quality_report"))
+        stored = self.spark.read.schema(REPORT).parquet(self._slot_path(slot, "quality_report"))
+        Q.enforce_gate(Q.structural_rows(stored))
         (self.spark.createDataFrame([(slot, run_ts)], POINTER)
          .write.mode("overwrite").parquet(self.path("star_current")))
         return table_row_counts(built)
