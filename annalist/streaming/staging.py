@@ -20,8 +20,11 @@ from annalist.schemas import ANNUAL_RAW, SERIES_RAW
 from annalist.session import run_time
 
 
-def _stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None):
+def _stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None,
+            recursive: bool = False):
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -35,38 +38,41 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQue
 
 
 def stage_annual_stream(spark: SparkSession, warehouse: Warehouse, folder: str, checkpoint: str,
-                        pattern: str = "*.parquet", max_files: int | None = None) -> StreamingQuery:
+                        pattern: str = "*.parquet", max_files: int | None = None,
+                        recursive: bool = False) -> StreamingQuery:
     """Stage every annual record landed under ``folder`` until the stream is drained."""
     warehouse.ensure_tables()
 
     def handle(batch: DataFrame, epoch: int) -> None:
         warehouse.stage_annual(batch, run_time())
 
-    return _run(_stream(spark, folder, pattern, ANNUAL_RAW, max_files), handle, checkpoint,
-                "stage_annual_stream")
+    return _run(_stream(spark, folder, pattern, ANNUAL_RAW, max_files, recursive), handle,
+                checkpoint, "stage_annual_stream")
 
 
 def stage_series_stream(spark: SparkSession, warehouse: Warehouse, folder: str, checkpoint: str,
-                        pattern: str = "*.parquet", max_files: int | None = None) -> StreamingQuery:
+                        pattern: str = "*.parquet", max_files: int | None = None,
+                        recursive: bool = False) -> StreamingQuery:
     """Stage every sub-annual record landed under ``folder`` until the stream is drained."""
     warehouse.ensure_tables()
 
     def handle(batch: DataFrame, epoch: int) -> None:
         warehouse.stage_series(batch, run_time())
 
-    return _run(_stream(spark, folder, pattern, SERIES_RAW, max_files), handle, checkpoint,
-                "stage_series_stream")
+    return _run(_stream(spark, folder, pattern, SERIES_RAW, max_files, recursive), handle,
+                checkpoint, "stage_series_stream")
 
 
 def landing_counts(spark: SparkSession, folder: str, checkpoint: str, output: str,
-                   pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
+                   pattern: str = "*.parquet", max_files: int | None = None,
+                   recursive: bool = False) -> DataFrame:
     """Per UTC landing day: rows landed, staging candidates and quarantined rows.
 
     A streaming aggregation without a watermark keeps one small state row per
     day, so late rows always count in their own day.  Each micro-batch
     rewrites the whole (small) result table, which makes replays idempotent.
     """
-    classified = S.classify_annual(_stream(spark, folder, pattern, ANNUAL_RAW, max_files))
+    classified = S.classify_annual(_stream(spark, folder, pattern, ANNUAL_RAW, max_files, recursive))
     counts = (classified.groupBy(utc_day(F.col("landed_at")).alias("landing_day"))
               .agg(F.count(F.lit(1)).cast("long").alias("rows"),
                    F.count_if(F.col("status") == "candidate").cast("long").alias("candidates"),
