@@ -64,11 +64,12 @@ def country_clusters(star: Star, k: int = 4, recent_years: int = 5, seed: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    # Profiles are one small row per country; k-means passes over them repeatedly.
     profiles = country_profiles(star, recent_years).cache()
     n = profiles.count()
-    if n == 0:
-        profiles.unpersist()
-        return profiles.withColumn("cluster", F.lit(None).cast("int"))
+    if n < 2:
+        return profiles.select("country_code", F.lit(0).alias("cluster"), "inflation",
+                               "unemployment", "gdp_growth")
     features = VectorAssembler(inputCols=["inflation", "unemployment", "gdp_growth"],
                                outputCol="_raw").transform(profiles)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True,
