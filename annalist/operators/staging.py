@@ -30,8 +30,13 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
 
 
 def classify_annual(raw: DataFrame) -> DataFrame:
-    """Add ``status`` (dropped, quarantined, candidate), ``reason`` and parsed columns."""
-    num = V.number(F.col("value"))
+    """Add ``status`` (dropped, quarantined, candidate), ``reason`` and parsed columns.
+
+    Each text pattern is tested once per row: the optimizer inlines these
+    expressions into the pushed-down filter, where repeats would be re-run.
+    ``num`` is meaningful for candidates, which all passed the number check.
+    """
+    num = F.col("value").try_cast("double")
     year = V.integer(F.col("date"))
     code, ind, name = F.col("countryiso3code"), F.col("indicator.id"), F.col("indicator.value")
     reason = _first_reason([
@@ -41,8 +46,8 @@ def classify_annual(raw: DataFrame) -> DataFrame:
         (F.length(ind) > ANNUAL_WIDTHS["indicator_code"], "indicator_code_too_long"),
         (F.length(name) > ANNUAL_WIDTHS["indicator_name"], "indicator_name_too_long"),
         (year.isNull(), "date_not_integer"),
-        (num.isNull() | F.isnan(num) | (F.abs(num) == F.lit(float("inf"))), "value_not_finite"),
-        (~V.fits_storage(num), "value_out_of_range"),
+        (~V.is_number_text(F.col("value")), "value_not_finite"),
+        (~(F.abs(num) < F.lit(V.VALUE_LIMIT)), "value_out_of_range"),
     ])
     dropped = F.col("value").isNull() | V.is_nan_text(F.col("value"))
     return (raw
@@ -59,13 +64,13 @@ def classify_annual(raw: DataFrame) -> DataFrame:
 
 def classify_series(raw: DataFrame) -> DataFrame:
     """As :func:`classify_annual` for sub-annual records."""
-    num = V.number(F.col("value"))
+    num = F.col("value").try_cast("double")
     reason = _first_reason([
         (F.length("id_bank") > SERIES_WIDTHS["id_bank"], "id_bank_too_long"),
         (F.length("series") > SERIES_WIDTHS["series"], "series_too_long"),
         (F.length("period") > SERIES_WIDTHS["period"], "period_too_long"),
-        (num.isNull(), "value_not_finite"),
-        (~V.fits_storage(num), "value_out_of_range"),
+        (~V.is_number_text(F.col("value")), "value_not_finite"),
+        (~(F.abs(num) < F.lit(V.VALUE_LIMIT)), "value_out_of_range"),
     ])
     value = F.col("value")
     dropped = (value.isNull() | (F.length(value) == 0) | V.is_nan_text(value)
