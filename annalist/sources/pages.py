@@ -21,6 +21,10 @@ REQUIRED_KEYS = ("countryiso3code", "indicator", "date", "value")
 
 PAGE_INFO = T.StructType([
     T.StructField("page_id", T.LongType()),
+    T.StructField("request_seq", T.LongType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
     T.StructField("is_array", T.BooleanType()),
     T.StructField("n_elements", T.IntegerType()),
     T.StructField("meta_pages", T.IntegerType()),
@@ -88,6 +92,10 @@ def _inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             meta.append(_meta_pages(doc[0]) if ok and doc else None)
         yield pd.DataFrame({
             "page_id": pdf["page_id"],
+            "request_seq": pdf["request_seq"],
+            "page": pdf["page"],
+            "attempt": pdf["attempt"],
+            "http_status": pdf["http_status"],
             "is_array": pd.Series(is_array, dtype="boolean"),
             "n_elements": pd.Series(n_elements, dtype="Int32"),
             "meta_pages": pd.Series(meta, dtype="Int32"),
@@ -95,13 +103,13 @@ def _inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def inspect_pages(json_pages: DataFrame) -> DataFrame:
-    """Per page row: whether the body is a JSON array, its length and ``pages``.
+    """Per page row: its keys, whether the body is a JSON array, its length and ``pages``.
 
-    The body column is dropped from the result, so later shuffles move only
-    these few fixed-width columns.
+    The body is parsed once and left behind, so later shuffles move only these
+    few fixed-width columns.
     """
-    info = json_pages.select("page_id", "body").mapInPandas(_inspect, PAGE_INFO)
-    return json_pages.drop("body").join(info, "page_id")
+    return (json_pages.select("page_id", "request_seq", "page", "attempt", "http_status", "body")
+            .mapInPandas(_inspect, PAGE_INFO))
 
 
 def _shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

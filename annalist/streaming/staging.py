@@ -30,6 +30,15 @@ def _stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: i
     return reader.parquet(folder)
 
 
+def _stage_batch(batch: DataFrame, stage) -> None:
+    """Stage one micro-batch; it is read several times, so it is kept while staged."""
+    batch.persist()
+    try:
+        stage(batch, run_time())
+    finally:
+        batch.unpersist()
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
     query = (stream.writeStream.queryName(name).foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -44,7 +53,7 @@ def stage_annual_stream(spark: SparkSession, warehouse: Warehouse, folder: str,
     warehouse.ensure_tables()
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        warehouse.stage_annual(batch, run_time())
+        _stage_batch(batch, warehouse.stage_annual)
 
     return _run(_stream(spark, folder, pattern, ANNUAL_RAW, max_files, recursive), handle,
                 checkpoint, "stage_annual_stream")
@@ -57,7 +66,7 @@ def stage_series_stream(spark: SparkSession, warehouse: Warehouse, folder: str,
     warehouse.ensure_tables()
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        warehouse.stage_series(batch, run_time())
+        _stage_batch(batch, warehouse.stage_series)
 
     return _run(_stream(spark, folder, pattern, SERIES_RAW, max_files, recursive), handle,
                 checkpoint, "stage_series_stream")
