@@ -30,9 +30,9 @@ def approx_heavy_countries(annual_raw: DataFrame, min_share: float = 0.05) -> Da
     Counts are exact: a hash aggregate combining map-side costs one pass and
     a shuffle of one row per code and task, cheaper than any sketch here.
     """
+    total = annual_raw.count()
     counts = annual_raw.groupBy("countryiso3code").agg(F.count(F.lit(1)).cast("long").alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy())
-    return (counts.withColumn("share", F.col("est_rows") / total)
+    return (counts.withColumn("share", F.col("est_rows") / F.lit(max(total, 1)))
             .where(F.col("share") >= min_share))
 
 
