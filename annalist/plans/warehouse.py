@@ -21,7 +21,8 @@ from annalist.functions.periods import utc_day
 from annalist.operators import quality as Q
 from annalist.operators import staging as S
 from annalist.operators import star as ST
-from annalist.schemas import BATCH_LOG, QUARANTINE, REPORT, STAR_TABLES, WAREHOUSE_TABLES
+from annalist.schemas import (BATCH_LOG, LOAD_LOG, QUARANTINE, REPORT, STAR_TABLES,
+                              WAREHOUSE_TABLES)
 from annalist.session import run_time
 
 # Fact rows from which the fact table is also split into indicator folders.
@@ -67,6 +68,8 @@ class Warehouse:
             return WAREHOUSE_TABLES[name]
         if name.endswith("_batches"):
             return BATCH_LOG
+        if name == "load_log":
+            return LOAD_LOG
         raise KeyError(name)
 
     def read(self, name: str) -> DataFrame:
@@ -75,7 +78,7 @@ class Warehouse:
 
     def ensure_tables(self) -> None:
         """Create missing staging, quarantine and batch-log tables; keep existing data."""
-        for name in [*WAREHOUSE_TABLES, "stg_annual_batches", "stg_series_batches"]:
+        for name in [*WAREHOUSE_TABLES, "stg_annual_batches", "stg_series_batches", "load_log"]:
             (self.spark.createDataFrame([], self._schema(name))
              .write.mode("ignore").parquet(self.path(name)))
 
@@ -100,9 +103,13 @@ class Warehouse:
          .select(*cols).write.mode("append").parquet(self.path(table)))
         inserted = self._count(table) - before
         self._quarantine(f"quarantine_{table.split('_', 1)[1]}", classified, run_ts)
-        return StageReport(offered=sum(counts.values()), dropped=counts["dropped"],
-                           quarantined=counts["quarantined"], candidates=counts["candidate"],
-                           inserted=inserted)
+        report = StageReport(offered=sum(counts.values()), dropped=counts["dropped"],
+                             quarantined=counts["quarantined"], candidates=counts["candidate"],
+                             inserted=inserted)
+        (self.spark.createDataFrame([(table, run_ts, report.offered, report.dropped,
+                                      report.quarantined, report.inserted)], LOAD_LOG)
+         .write.mode("append").parquet(self.path("load_log")))
+        return report
 
     def _quarantine(self, table: str, classified: DataFrame, run_ts: datetime) -> None:
         rows = S.quarantined(classified).dropDuplicates(["ingest_seq"])

@@ -122,6 +122,15 @@ BATCH_LOG = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+LOAD_LOG = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("offered", T.LongType()),
+    T.StructField("dropped", T.LongType()),
+    T.StructField("quarantined", T.LongType()),
+    T.StructField("inserted", T.LongType()),
+])
+
 DIM_COUNTRY = T.StructType([
     T.StructField("country_id", T.IntegerType()),
     T.StructField("country_code", T.StringType()),

@@ -52,6 +52,12 @@ def test_staging_counts(loaded):
     assert wh.read("stg_series").count() == 6 and sub.inserted == 6
 
 
+def test_load_log_records_each_load(loaded):
+    log = {r["table_name"]: (r["offered"], r["dropped"], r["quarantined"], r["inserted"])
+           for r in loaded[0].read("load_log").collect()}
+    assert log["stg_annual"] == (12, 2, 0, 9)
+
+
 def test_star_sizes(loaded):
     star = loaded[0].star()
     assert star.dim_country.count() == 4
