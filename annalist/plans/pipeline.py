@@ -1,9 +1,11 @@
 """The whole batch run: create tables, stage both feeds, rebuild the star,
 validate it and write the quality report.
 
-Run it as ``python -m annalist.plans.pipeline SOURCE_DIR WAREHOUSE_DIR``; it
-exits with status 1 when any step or the quality gate fails, leaving the
-previously served star in place.
+Run it as ``python -m annalist.plans.pipeline [--from-responses] SOURCE_DIR
+WAREHOUSE_DIR``; it exits with status 1 when any step or the quality gate fails,
+leaving the previously served star in place.  With ``--from-responses`` the
+records are first extracted from the recorded API responses instead of being
+read from the landed record tables.
 """
 
 from __future__ import annotations
@@ -75,13 +77,41 @@ def run_elt(spark: SparkSession, wh: Warehouse, src: Sources,
     return RunResult(annual=annual, series=series, report=result)
 
 
+def run_from_responses(spark: SparkSession, wh: Warehouse, src: Sources, landing: str,
+                       run_ts: datetime | None = None) -> RunResult:
+    """Extract, load, transform and validate from recorded API responses.
+
+    The annual records come from the JSON pages and the sub-annual records from
+    the SDMX documents of ``src``; both are landed under ``landing`` and staged,
+    the star is rebuilt and validated, and the run then fails when any request
+    failed, after landing everything that succeeded.
+    """
+    from annalist.sources import landing as L
+
+    run_ts = run_ts or run_time()
+    annual = L.extract_annual(spark, src.json_pages, f"{landing}/annual")
+    series = L.extract_series(spark, src.sdmx_docs, src.series_ref, f"{landing}/series")
+    fed = Sources(annual_raw=annual.raw, series_raw=series.raw, json_pages=src.json_pages,
+                  sdmx_docs=src.sdmx_docs, country_ref=src.country_ref,
+                  indicator_ref=src.indicator_ref, series_ref=src.series_ref)
+    result = run_elt(spark, wh, fed, run_ts)
+    annual.raise_if_failed()
+    series.raise_if_failed()
+    return result
+
+
 def main(argv: list[str]) -> int:
+    from_responses = "--from-responses" in argv
+    argv = [a for a in argv if a != "--from-responses"]
     if len(argv) != 2:
-        print("usage: python -m annalist.plans.pipeline SOURCE_DIR WAREHOUSE_DIR", file=sys.stderr)
+        print("usage: python -m annalist.plans.pipeline [--from-responses] SOURCE_DIR WAREHOUSE_DIR",
+              file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("annalist-elt").getOrCreate()
     try:
-        result = run_elt(spark, Warehouse(spark, argv[1]), Sources.read(spark, argv[0]))
+        wh, src = Warehouse(spark, argv[1]), Sources.read(spark, argv[0])
+        result = (run_from_responses(spark, wh, src, f"{argv[1]}/landing") if from_responses
+                  else run_elt(spark, wh, src))
         print(f"annual: {result.annual}\nseries: {result.series}")
         result.report.orderBy("check_name", "table_name", "column_name").show(200, False)
     except Exception as exc:  # any failed step ends the run with status 1

@@ -47,6 +47,7 @@ class AnnualExtract:
     report: DataFrame
     records: DataFrame
     failed: DataFrame
+    raw: DataFrame
 
     def raise_if_failed(self) -> None:
         ids = [r["request_seq"] for r in self.failed.orderBy("request_seq").limit(1000).collect()]
@@ -82,17 +83,20 @@ def extract_annual(spark: SparkSession, json_pages: DataFrame, landing: str) ->
     pages = (spark.read.parquet(f"{landing}/annual_pages")
              .join(F.broadcast(failed) if failed.count() <= 100_000 else failed,
                    "request_seq", "left_anti"))
+    extra = ["unit", "obs_status", "decimal", "fetched_at"]
     records = (PG.shred_records(pages)
                .withColumn("ingest_seq", F.col("request_seq") * F.lit(1_000_000)
                            + F.col("page").cast("long") * F.lit(1000) + F.col("position"))
-               .select(*PG.RECORD_COLUMNS))
-    schema = T.StructType([f for f in PG.RECORD.fields if f.name in PG.RECORD_COLUMNS] +
-                          [T.StructField("ingest_seq", T.LongType())])
-    schema = T.StructType([schema[c] for c in PG.RECORD_COLUMNS])
+               .select(*PG.RECORD_COLUMNS, *extra))
+    fields = {f.name: f for f in PG.RECORD.fields}
+    fields["ingest_seq"] = T.StructField("ingest_seq", T.LongType())
+    schema = T.StructType([fields[c] for c in PG.RECORD_COLUMNS + extra])
     write_json_lines(records, f"{landing}/annual_records")
-    landed = (read_json_lines(spark, f"{landing}/annual_records", schema)
-              .orderBy("request_seq", "page", "position"))
-    return AnnualExtract(report=report, records=landed, failed=failed)
+    landed = read_json_lines(spark, f"{landing}/annual_records", schema)
+    return AnnualExtract(report=report,
+                         records=landed.select(*PG.RECORD_COLUMNS)
+                         .orderBy("request_seq", "page", "position"),
+                         failed=failed, raw=PG.as_annual_raw(landed))
 
 
 @dataclass
@@ -103,6 +107,7 @@ class SeriesExtract:
     observations: DataFrame
     failed: DataFrame
     malformed: int
+    raw: DataFrame
 
     def raise_if_failed(self) -> None:
         ids = [r["id_bank"] for r in self.failed.orderBy("id_bank").limit(1000).collect()]
@@ -155,7 +160,8 @@ def extract_series(spark: SparkSession, sdmx_docs: DataFrame, series_ref: DataFr
     observations = (read_json_lines(spark, f"{landing}/series_observations", OBSERVATION)
                     .orderBy("doc_id", "seq"))
     return SeriesExtract(report=report, observations=observations,
-                         failed=spark.read.parquet(f"{landing}/series_failed"), malformed=0)
+                         failed=spark.read.parquet(f"{landing}/series_failed"), malformed=0,
+                         raw=SX.as_series_records(observations, docs))
 
 
 # Landed annual records with an integer year in 2015..2025, as DuckDB SQL.

@@ -44,6 +44,10 @@ RECORD = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("has_value_key", T.BooleanType()),
     T.StructField("missing_required", T.BooleanType()),
+    T.StructField("unit", T.StringType()),
+    T.StructField("obs_status", T.StringType()),
+    T.StructField("decimal", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
 ])
 
 
@@ -116,8 +120,8 @@ def _shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in RECORD.fields]
     for pdf in batches:
         out = {c: [] for c in cols}
-        for page_id, request_seq, page, body in zip(
-                pdf["page_id"], pdf["request_seq"], pdf["page"], pdf["body"]):
+        for page_id, request_seq, page, body, fetched_at in zip(
+                pdf["page_id"], pdf["request_seq"], pdf["page"], pdf["body"], pdf["fetched_at"]):
             doc = _loads(body)
             if not isinstance(doc, list) or len(doc) < 2 or not isinstance(doc[1], list):
                 continue
@@ -139,6 +143,10 @@ def _shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["value"].append(_as_text(rec.get("value")))
                 out["has_value_key"].append("value" in rec)
                 out["missing_required"].append(any(k not in rec for k in REQUIRED_KEYS))
+                out["unit"].append(_as_text(rec.get("unit")))
+                out["obs_status"].append(_as_text(rec.get("obs_status")))
+                out["decimal"].append(_as_text(rec.get("decimal")))
+                out["fetched_at"].append(fetched_at)
         frame = pd.DataFrame(out)
         yield frame.astype({"page_id": "int64", "request_seq": "int64", "page": "int32",
                             "position": "int32"}) if len(frame) else frame
@@ -146,7 +154,8 @@ def _shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def shred_records(pages: DataFrame) -> DataFrame:
     """Every record of the record list (element 1) of each page body, in order."""
-    return pages.select("page_id", "request_seq", "page", "body").mapInPandas(_shred, RECORD)
+    return (pages.select("page_id", "request_seq", "page", "body", "fetched_at")
+            .mapInPandas(_shred, RECORD))
 
 
 def successful_pages(json_pages: DataFrame) -> DataFrame:
@@ -179,3 +188,23 @@ def records_missing_keys(json_pages: DataFrame) -> DataFrame:
     """Records of every 200 JSON-array body, flagged when a required key is absent."""
     bodies = json_pages.where(F.col("http_status") == 200)
     return shred_records(bodies).select("page_id", "position", "missing_required")
+
+
+def as_annual_raw(records: DataFrame) -> DataFrame:
+    """Shredded page records in the landed annual record shape, ready for staging.
+
+    ``landed_at`` is the fetch time of the record's page; ``decimal`` keeps only
+    integer texts.
+    """
+    from annalist.functions.values import integer
+    from annalist.schemas import ANNUAL_RAW
+
+    seq = (F.col("request_seq") * F.lit(1_000_000) + F.col("page").cast("long") * F.lit(1000)
+           + F.col("position"))
+    out = records.select(
+        seq.alias("ingest_seq"), F.col("fetched_at").alias("landed_at"), "countryiso3code",
+        F.struct(F.col("country_id").alias("id"), F.col("country_name").alias("value")).alias("country"),
+        F.struct(F.col("indicator_code").alias("id"), F.col("indicator_name").alias("value"))
+        .alias("indicator"),
+        "date", "value", "unit", "obs_status", integer(F.col("decimal")).alias("decimal"))
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in ANNUAL_RAW.fields])
