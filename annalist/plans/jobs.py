@@ -435,11 +435,13 @@ def dropped_rows_report(spark, source_dir):
 
 
 def revision_log(spark, source_dir):
-    return AU.revision_log(read_source(spark, source_dir, "annual_raw"))
+    staged = warehouse(spark, source_dir).read("stg_annual")
+    return AU.revision_log(read_source(spark, source_dir, "annual_raw"), staged)
 
 
 def revision_anomalies(spark, source_dir, threshold: float = 0.1):
-    return AU.revision_anomalies(read_source(spark, source_dir, "annual_raw"), threshold)
+    staged = warehouse(spark, source_dir).read("stg_annual")
+    return AU.revision_anomalies(read_source(spark, source_dir, "annual_raw"), threshold, staged)
 
 
 def landing_duplicates(spark, source_dir):

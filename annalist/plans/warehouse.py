@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -88,8 +88,15 @@ class Warehouse:
     # -- staging -----------------------------------------------------------
     def _stage(self, table: str, classified: DataFrame, key: list[str], order: list[str],
                carry: list[str], run_ts: datetime, batch_day=None) -> StageReport:
-        counts = S.status_counts(classified)
-        cands = classified.where(F.col("status") == "candidate").select(
+        # The counts are observed while the winners are computed, so the feed
+        # is not scanned an extra time for them.
+        seen = Observation(f"stage_{table}")
+        observed = classified.observe(
+            seen, F.count(F.lit(1)).alias("offered"),
+            F.count_if(F.col("status") == "dropped").alias("dropped"),
+            F.count_if(F.col("status") == "quarantined").alias("quarantined"),
+            F.count_if(F.col("status") == "candidate").alias("candidate"))
+        cands = observed.where(F.col("status") == "candidate").select(
             *key, *order, *[c for c in carry if c != "value"],
             S.V.stored_value(F.col("num")).alias("value"))
         winners = S.first_write_wins(cands, key, order, carry)
@@ -102,8 +109,9 @@ class Warehouse:
         (new.withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
          .select(*cols).write.mode("append").parquet(self.path(table)))
         inserted = self._count(table) - before
+        counts = seen.get
         self._quarantine(f"quarantine_{table.split('_', 1)[1]}", classified, run_ts)
-        report = StageReport(offered=sum(counts.values()), dropped=counts["dropped"],
+        report = StageReport(offered=counts["offered"], dropped=counts["dropped"],
                              quarantined=counts["quarantined"], candidates=counts["candidate"],
                              inserted=inserted)
         (self.spark.createDataFrame([(table, run_ts, report.offered, report.dropped,
