@@ -158,6 +158,18 @@ def monthly_change(star: Star) -> DataFrame:
             .select(*SERIES_KEY, "year", "month", pct.alias("pct_12m")))
 
 
+def quarterly_change(star: Star) -> DataFrame:
+    """Percent change of every quarterly series against the same quarter a year earlier."""
+    quarters = (facts_view(star, "quarterly").where(F.col("quarter").between(1, 4))
+                .withColumn("_idx", F.col("year") * 4 + F.col("quarter") - 1))
+    w = Window.partitionBy(*SERIES_KEY).orderBy("_idx").rangeBetween(-4, -4)
+    prev = quarters.withColumn("_pv", F.first("value").over(w))
+    pct = F.when(F.col("_pv") != 0, F.lit(100.0) * (F.col("value").cast("double")
+                                                    / F.col("_pv").cast("double") - F.lit(1.0)))
+    return (prev.where(F.col("_pv").isNotNull())
+            .select(*SERIES_KEY, "year", "quarter", pct.alias("pct_4q")))
+
+
 def country_rank_per_year(star: Star, code: str = INFLATION) -> DataFrame:
     """Rank countries within each year; equal values share a rank."""
     by_year = Window.partitionBy("year")
@@ -411,3 +423,11 @@ SELECT country_code, indicator_code, CAST(count(*) AS INTEGER) AS n,
        regr_intercept(CAST(value AS DOUBLE), CAST(year AS DOUBLE)) AS intercept
 FROM facts WHERE period_type = 'annual' GROUP BY country_code, indicator_code
 HAVING count(DISTINCT year) >= 2""")
+
+QUARTERLY_CHANGE_SQL = _sql("""
+SELECT c.country_code, c.indicator_code, c.year, c.quarter,
+       CASE WHEN p.value <> 0 THEN 100.0 * (CAST(c.value AS DOUBLE) / CAST(p.value AS DOUBLE) - 1.0)
+       END AS pct_4q
+FROM facts c JOIN facts p ON c.country_code = p.country_code
+ AND c.indicator_code = p.indicator_code AND p.year = c.year - 1 AND p.quarter = c.quarter
+WHERE c.period_type = 'quarterly' AND p.period_type = 'quarterly' AND c.quarter BETWEEN 1 AND 4""")

@@ -117,14 +117,6 @@ def quarantined(classified: DataFrame) -> DataFrame:
             .select("ingest_seq", "reason", record.alias("record")))
 
 
-def status_counts(classified: DataFrame) -> dict[str, int]:
-    """Rows per status; the result holds at most three rows."""
-    rows = classified.groupBy("status").count().collect()
-    counts = {"dropped": 0, "quarantined": 0, "candidate": 0}
-    counts.update({r["status"]: r["count"] for r in rows})
-    return counts
-
-
 # Annual staging candidates, as DuckDB SQL over the landed table ``annual_raw``;
 # ``value`` is the stored DECIMAL(20,4).
 ANNUAL_CANDIDATES_SQL = r"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from annalist.functions import values as V
@@ -22,7 +22,7 @@ from annalist.operators import star as ST
 from annalist.operators import stats as STA
 from annalist.plans.pipeline import Sources, check_tables, run_elt
 from annalist.plans.warehouse import Warehouse, table_row_counts
-from annalist.schemas import ANNUAL_RAW, REPORT
+from annalist.schemas import REPORT
 from annalist.session import read_source, source_key, workspace
 from annalist.sources import landing as L
 from annalist.sources import pages as PG
@@ -63,6 +63,12 @@ def request_grid(spark, source_dir, host: str = RQ.DEFAULT_HOST):
     return RQ.request_grid(src.country_ref, src.indicator_ref, src.series_ref, host)
 
 
+def unanswered_requests(spark, source_dir, host: str = RQ.DEFAULT_HOST):
+    src = Sources.read(spark, source_dir)
+    grid = RQ.request_grid(src.country_ref, src.indicator_ref, src.series_ref, host)
+    return RQ.unanswered_requests(grid, src.json_pages, src.sdmx_docs)
+
+
 def fetch_annual_pages(spark, source_dir):
     return L.fetch_annual_pages(spark, read_source(spark, source_dir, "json_pages"),
                                 _area(spark, source_dir, "landing"))
@@ -348,6 +354,10 @@ def monthly_change(spark, source_dir):
     return A.monthly_change(_star(spark, source_dir))
 
 
+def quarterly_change(spark, source_dir):
+    return A.quarterly_change(_star(spark, source_dir))
+
+
 def country_rank_per_year(spark, source_dir, code: str = A.INFLATION):
     return A.country_rank_per_year(_star(spark, source_dir), code)
 

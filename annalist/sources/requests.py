@@ -56,3 +56,26 @@ SELECT 'series', country_code, NULL, id_bank,
        || '?startPeriod=2000-01&endPeriod=2025-12'
 FROM series_ref
 """
+
+
+def unanswered_requests(grid: DataFrame, json_pages: DataFrame, sdmx_docs: DataFrame) -> DataFrame:
+    """Planned requests with no recorded response at all, so landing gaps are visible.
+
+    An annual request is answered when a recorded page carries its page-1 URL;
+    a series request when any document was recorded for its id.
+    """
+    answered_urls = json_pages.where(F.col("page") == 1).select("url").distinct()
+    answered_ids = sdmx_docs.select("id_bank").distinct()
+    annual = grid.where(F.col("kind") == "annual").join(answered_urls, "url", "left_anti")
+    series = grid.where(F.col("kind") == "series").join(answered_ids, "id_bank", "left_anti")
+    return annual.unionByName(series).select("kind", "country_code", "indicator_code", "id_bank", "url")
+
+
+# Planned requests without any recorded response, as DuckDB SQL.
+UNANSWERED_REQUESTS_SQL = f"""
+SELECT * FROM ({REQUEST_GRID_SQL}) g
+WHERE (g.kind = 'annual'
+       AND NOT EXISTS (SELECT 1 FROM json_pages p WHERE p.page = 1 AND p.url = g.url))
+   OR (g.kind = 'series'
+       AND NOT EXISTS (SELECT 1 FROM sdmx_docs d WHERE d.id_bank = g.id_bank))
+"""

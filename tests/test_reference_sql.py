@@ -19,6 +19,7 @@ from tests.conftest import assert_same_rows, duck
 
 CASES = {
     "request_grid": (jobs.request_grid, RQ.REQUEST_GRID_SQL, False),
+    "unanswered_requests": (jobs.unanswered_requests, RQ.UNANSWERED_REQUESTS_SQL, False),
     "fetch_sdmx_documents": (jobs.fetch_sdmx_documents, TR.FETCH_SDMX_DOCUMENTS_SQL, False),
     "label_series": (jobs.label_series, SX.LABEL_SERIES_SQL, False),
     "period_window": (jobs.period_window, L.PERIOD_WINDOW_SQL, False),
@@ -42,6 +43,7 @@ CASES = {
     "period_change": (jobs.period_change, A.PERIOD_CHANGE_SQL, False),
     "yoy_change": (jobs.yoy_change, A.YOY_CHANGE_SQL, False),
     "monthly_change": (jobs.monthly_change, A.MONTHLY_CHANGE_SQL, False),
+    "quarterly_change": (jobs.quarterly_change, A.QUARTERLY_CHANGE_SQL, False),
     "country_rank_per_year": (jobs.country_rank_per_year, A.COUNTRY_RANK_PER_YEAR_SQL, False),
     "annual_mean_of_monthly": (jobs.annual_mean_of_monthly, A.ANNUAL_MEAN_OF_MONTHLY_SQL, False),
     "quarterly_mean_of_monthly": (jobs.quarterly_mean_of_monthly,
