@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from annalist.operators.sizing import bounded
 from annalist.sources import pages as PG
 from annalist.sources import sdmx as SX
 from annalist.sources.transport import FetchFailedError, fetch_annual_report, fetch_sdmx_report
@@ -55,17 +56,28 @@ class AnnualExtract:
             raise FetchFailedError("annual requests", ids)
 
 
-def fetch_annual_pages(spark: SparkSession, json_pages: DataFrame, landing: str) -> DataFrame:
+def _raise_failed(report: DataFrame, key: str, kind: str) -> None:
+    ids = [r[key] for r in report.where(F.col("failed")).orderBy(key).limit(1000).collect()]
+    if ids:
+        raise FetchFailedError(kind, ids)
+
+
+def fetch_annual_pages(spark: SparkSession, json_pages: DataFrame, landing: str,
+                       fail: bool = False) -> DataFrame:
     """Replay the fetch of every annual request and land each successful body once.
 
     Returns the per-request report read back from the landing zone; later
-    actions read the landed bodies instead of fetching again.
+    actions read the landed bodies instead of fetching again.  With ``fail``
+    the job raises after landing, naming every failed request.
     """
     report, landed = fetch_annual_report(json_pages)
     report.write.mode("overwrite").parquet(f"{landing}/annual_fetch_report")
     bodies = json_pages.join(landed.select("page_id"), "page_id", "left_semi")
     bodies.write.mode("overwrite").parquet(f"{landing}/annual_pages")
-    return spark.read.parquet(f"{landing}/annual_fetch_report")
+    report = spark.read.parquet(f"{landing}/annual_fetch_report")
+    if fail:
+        _raise_failed(report, "request_seq", "annual requests")
+    return report
 
 
 def extract_annual(spark: SparkSession, json_pages: DataFrame, landing: str) -> AnnualExtract:
@@ -80,9 +92,8 @@ def extract_annual(spark: SparkSession, json_pages: DataFrame, landing: str) ->
     failed = report.where(F.col("failed")).select("request_seq")
     failed.write.mode("overwrite").parquet(f"{landing}/annual_failed_requests")
     failed = spark.read.parquet(f"{landing}/annual_failed_requests")
-    pages = (spark.read.parquet(f"{landing}/annual_pages")
-             .join(F.broadcast(failed) if failed.count() <= 100_000 else failed,
-                   "request_seq", "left_anti"))
+    pages = spark.read.parquet(f"{landing}/annual_pages").join(bounded(failed), "request_seq",
+                                                                "left_anti")
     extra = ["unit", "obs_status", "decimal", "fetched_at"]
     records = (PG.shred_records(pages)
                .withColumn("ingest_seq", F.col("request_seq") * F.lit(1_000_000)
@@ -126,14 +137,20 @@ class MalformedDocumentError(RuntimeError):
     """A successfully fetched SDMX document is not well-formed XML."""
 
 
-def fetch_sdmx_documents(spark: SparkSession, sdmx_docs: DataFrame, landing: str) -> DataFrame:
-    """Replay the fetch of every series and land each successful document once."""
+def fetch_sdmx_documents(spark: SparkSession, sdmx_docs: DataFrame, landing: str,
+                         fail: bool = False) -> DataFrame:
+    """Replay the fetch of every series and land each successful document once.
+
+    With ``fail`` the job raises after landing, naming every failed series.
+    """
     report = fetch_sdmx_report(sdmx_docs)
     report.write.mode("overwrite").parquet(f"{landing}/series_fetch_report")
     report = spark.read.parquet(f"{landing}/series_fetch_report")
     chosen = report.where(~F.col("failed")).select("doc_id")
     docs = SX.usable_documents(sdmx_docs).join(chosen, "doc_id", "left_semi")
     docs.write.mode("overwrite").parquet(f"{landing}/series_documents")
+    if fail:
+        _raise_failed(report, "id_bank", "series")
     return report
 
 

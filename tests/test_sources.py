@@ -140,3 +140,9 @@ def test_run_from_responses_stages_extracted_records(spark, scratch):
     assert staged == {("FRA", 2020): "1.2500", ("DEU", 2020): "2.0000"}
     assert [r["period"] for r in wh.read("stg_series").collect()] == ["2021-03"]
     assert wh.star().fact_indicators.count() == 3
+
+
+def test_fetch_jobs_can_fail_the_run_after_landing(spark, pages, scratch):
+    with pytest.raises(Exception, match="3 annual requests failed: 2, 3, 6"):
+        L.fetch_annual_pages(spark, pages, scratch, fail=True)
+    assert spark.read.parquet(f"{scratch}/annual_pages").count() == 5
