@@ -23,7 +23,7 @@ from annalist.operators import stats as STA
 from annalist.plans.pipeline import Sources, check_tables, run_elt
 from annalist.plans.warehouse import Warehouse, table_row_counts
 from annalist.schemas import REPORT
-from annalist.session import read_source, source_key, workspace
+from annalist.session import read_source, run_folder, source_key, workspace
 from annalist.sources import landing as L
 from annalist.sources import pages as PG
 from annalist.sources import requests as RQ
@@ -87,12 +87,12 @@ def sdmx_observations(spark, source_dir):
     """Observations of every well-formed document; malformed documents are counted
     into ``sdmx_malformed`` in the landing area."""
     src = Sources.read(spark, source_dir)
-    area = _area(spark, source_dir, "landing")
+    area = run_folder(_area(spark, source_dir, "landing"))
     shredded = SX.shred_documents(SX.usable_documents(src.sdmx_docs))
-    shredded.write.mode("overwrite").parquet(f"{area}/sdmx_shredded")
+    shredded.write.parquet(f"{area}/sdmx_shredded")
     shredded = spark.read.parquet(f"{area}/sdmx_shredded")
     (SX.malformed_documents(shredded).agg(F.count(F.lit(1)).alias("malformed_documents"))
-     .write.mode("overwrite").parquet(f"{area}/sdmx_malformed"))
+     .write.parquet(f"{area}/sdmx_malformed"))
     return SX.observation_rows(shredded, src.series_ref)
 
 
@@ -276,16 +276,16 @@ def check_column_bounds(spark, source_dir):
 
 
 def quality_report(spark, source_dir):
-    wh = warehouse(spark, source_dir)
-    return spark.read.schema(REPORT).parquet(wh.path("quality_report"))
+    return warehouse(spark, source_dir).quality_report()
 
 
 def quality_gate(spark, source_dir):
     """The gate summary, written beside the warehouse; raises when the gate fails."""
     wh = warehouse(spark, source_dir)
     structural = Q.structural_report(_tables(spark, source_dir))
-    structural.write.mode("overwrite").parquet(wh.path("gate_report"))
-    structural = spark.read.schema(REPORT).parquet(wh.path("gate_report"))
+    folder = run_folder(wh.path("gate_reports"))
+    structural.write.parquet(folder)
+    structural = spark.read.schema(REPORT).parquet(folder)
     Q.enforce_gate(structural)
     return Q.gate_summary(structural)
 

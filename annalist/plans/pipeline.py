@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annalist.operators import quality as Q
 from annalist.plans.warehouse import Catalogs, StageReport, Warehouse
-from annalist.schemas import REPORT
 from annalist.session import read_source, run_time
 from annalist.sources.pages import records_missing_keys
 
@@ -62,7 +61,10 @@ class RunResult:
 
 def run_elt(spark: SparkSession, wh: Warehouse, src: Sources,
             run_ts: datetime | None = None) -> RunResult:
-    """Stage, rebuild, validate and report; a rerun on the same input inserts nothing."""
+    """Stage, rebuild, validate and report; a rerun on the same input inserts nothing.
+
+    The report is written with the new star build and returned from there.
+    """
     run_ts = run_ts or run_time()
     wh.ensure_tables()
     annual = wh.stage_annual(src.annual_raw, run_ts)
@@ -72,9 +74,7 @@ def run_elt(spark: SparkSession, wh: Warehouse, src: Sources,
              "country_ref": src.country_ref}
     wh.rebuild_star(src.catalogs(), run_ts,
                     report=lambda tables: Q.quality_report({**feeds, **tables}, records))
-    wh.quality_report().write.mode("overwrite").parquet(wh.path("quality_report"))
-    result = spark.read.schema(REPORT).parquet(wh.path("quality_report"))
-    return RunResult(annual=annual, series=series, report=result)
+    return RunResult(annual=annual, series=series, report=wh.quality_report())
 
 
 def run_from_responses(spark: SparkSession, wh: Warehouse, src: Sources, landing: str,

@@ -1,10 +1,12 @@
 """The stored warehouse: staging tables, quarantine, batch logs and the star.
 
-Tables are Parquet folders below one root.  Staging is append-only and
-first-write-wins: a stored key is never updated, so re-running a load inserts
-nothing.  The star is rebuilt in full into the slot not currently served, is
-validated there, and only then becomes current; a failed build leaves the
-served star untouched.
+Tables are Parquet folders below one root, and nothing is ever deleted or
+replaced.  Staging is append-only and first-write-wins: a stored key is never
+updated, so re-running a load inserts nothing.  Each star rebuild writes a new
+build folder, is validated there, and only then is appended to the build log,
+whose latest entry is the served star; a failed build leaves the served star
+untouched, and readers of an older build are never disturbed.  Old builds can
+be expired with the storage's own lifecycle rules.
 """
 
 from __future__ import annotations
@@ -23,13 +25,13 @@ from annalist.operators import staging as S
 from annalist.operators import star as ST
 from annalist.schemas import (BATCH_LOG, LOAD_LOG, QUARANTINE, REPORT, STAR_TABLES,
                               WAREHOUSE_TABLES)
-from annalist.session import run_time
+from annalist.session import run_id, run_time
 
 # Fact rows from which the fact table is also split into indicator folders.
 FACT_FOLDER_ROWS = 200_000_000
 
-POINTER = T.StructType([T.StructField("slot", T.StringType()),
-                        T.StructField("built_at", T.TimestampType())])
+BUILD_LOG = T.StructType([T.StructField("build", T.StringType()),
+                          T.StructField("built_at", T.TimestampType())])
 
 
 @dataclass
@@ -181,16 +183,17 @@ class Warehouse:
                                   ["series", "value"], run_ts or run_time(), max_batches)
 
     # -- star --------------------------------------------------------------
-    def _slot_path(self, slot: str, name: str) -> str:
-        return f"{self.root}/star/slot={slot}/{name}"
+    def _slot_path(self, build: str, name: str) -> str:
+        return f"{self.root}/star/build={build}/{name}"
 
-    def current_slot(self) -> str | None:
+    def current_build(self) -> str | None:
+        """The latest validated build, from the append-only build log."""
         try:
-            row = (self.spark.read.schema(POINTER).parquet(self.path("star_current"))
-                   .orderBy(F.col("built_at").desc()).first())
+            row = (self.spark.read.schema(BUILD_LOG).parquet(self.path("star_builds"))
+                   .orderBy(F.col("built_at").desc(), F.col("build").desc()).first())
         except AnalysisException:
             return None
-        return row["slot"] if row else None
+        return row["build"] if row else None
 
     def _read_star(self, slot: str) -> ST.Star:
         frames = {}
@@ -201,7 +204,7 @@ class Warehouse:
 
     def star(self) -> ST.Star:
         """The star currently served."""
-        slot = self.current_slot()
+        slot = self.current_build()
         if slot is None:
             raise RuntimeError(f"no star has been built under {self.root}")
         if getattr(self, "_served", (None, None))[0] != slot:
@@ -210,7 +213,7 @@ class Warehouse:
 
     def quality_report(self) -> DataFrame:
         """The report written with the star currently served."""
-        slot = self.current_slot()
+        slot = self.current_build()
         return self.spark.read.schema(REPORT).parquet(self._slot_path(slot, "quality_report"))
 
     def staged_tables(self) -> dict[str, DataFrame]:
@@ -229,9 +232,9 @@ class Warehouse:
         served star unchanged, when the build or the gate fails.
         """
         run_ts = run_ts or run_time()
-        slot = "b" if self.current_slot() == "a" else "a"
+        slot = run_id()
         stg = self.staged_tables()
-        write = lambda df, name: df.write.mode("overwrite").parquet(self._slot_path(slot, name))
+        write = lambda df, name: df.write.parquet(self._slot_path(slot, name))
         write(ST.dim_country(catalogs.country_ref), "dim_country")
         write(ST.dim_indicator(stg["stg_annual"], catalogs.indicator_ref, catalogs.series_ref),
               "dim_indicator")
@@ -243,11 +246,11 @@ class Warehouse:
         built = self._read_star(slot)
         tables = {**stg, **built.tables()}
         checks = report(tables) if report is not None else Q.structural_report(tables)
-        checks.write.mode("overwrite").parquet(self._slot_path(slot, "quality_report"))
+        checks.write.parquet(self._slot_path(slot, "quality_report"))
         stored = self.spark.read.schema(REPORT).parquet(self._slot_path(slot, "quality_report"))
         Q.enforce_gate(Q.structural_rows(stored))
-        (self.spark.createDataFrame([(slot, run_ts)], POINTER)
-         .write.mode("overwrite").parquet(self.path("star_current")))
+        (self.spark.createDataFrame([(slot, run_ts)], BUILD_LOG)
+         .write.mode("append").parquet(self.path("star_builds")))
         return table_row_counts(built)
 
     def _write_facts(self, facts: DataFrame, path: str) -> None:
@@ -263,7 +266,7 @@ class Warehouse:
         """
         ordered = facts.repartitionByRange("indicator_id", "country_id", "time_id").sortWithinPartitions(
             "indicator_id", "country_id", "time_id")
-        writer = ordered.write.mode("overwrite")
+        writer = ordered.write
         staged = self._count("stg_annual") + self._count("stg_series")
         if staged > FACT_FOLDER_ROWS:
             writer = writer.partitionBy("indicator_id")

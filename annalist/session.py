@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,3 +47,18 @@ def source_key(source_dir: str) -> str:
 def run_time() -> datetime:
     """The run time stamped on staged and rebuilt rows, in UTC to the microsecond."""
     return datetime.now(timezone.utc)
+
+
+def run_id() -> str:
+    """A unique name for one run; later runs sort after earlier ones."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def run_folder(base: str) -> str:
+    """A new folder below ``base`` for one run's output.
+
+    Jobs never replace data they did not write in the same run: each run lands
+    in its own folder.
+    """
+    return f"{base.rstrip('/')}/run={run_id()}"

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalist.schemas import JSON_PAGES, SDMX_DOCS
+from annalist.session import run_folder
 from annalist.sources.transport import MAX_ATTEMPTS, RETRY_WAITS
 
 # A transport takes a URL and returns (HTTP status, body); status is None when
@@ -97,15 +98,16 @@ def fetch_json_pages(spark: SparkSession, requests: DataFrame, landing: str,
     """Fetch every page of every request (``request_seq``, ``url`` of page 1).
 
     Returns the recorded attempts, shaped like ``json_pages``, read back from
-    ``landing``.
+    a new run folder below ``landing``.
     """
     transport = transport or urllib_transport()
     reqs = requests.select("request_seq", "url")
     if partitions:
         reqs = reqs.repartition(partitions)
     pages = reqs.mapInPandas(_fetch_pages(transport, sleep, waits, max_attempts), JSON_PAGES)
-    pages.write.mode("overwrite").parquet(landing)
-    return spark.read.schema(JSON_PAGES).parquet(landing)
+    folder = run_folder(landing)
+    pages.write.parquet(folder)
+    return spark.read.schema(JSON_PAGES).parquet(folder)
 
 
 def _fetch_documents(transport: Transport, sleep, waits, max_attempts):
@@ -133,7 +135,7 @@ def fetch_documents(spark: SparkSession, requests: DataFrame, landing: str,
     """Fetch one document per series request (``id_bank``, ``url``).
 
     Returns the recorded attempts, shaped like ``sdmx_docs`` (status -1 when no
-    response arrived), read back from ``landing``.
+    response arrived), read back from a new run folder below ``landing``.
     """
     transport = transport or urllib_transport()
     reqs = requests.select("id_bank", "url").withColumn(
@@ -141,5 +143,6 @@ def fetch_documents(spark: SparkSession, requests: DataFrame, landing: str,
     if partitions:
         reqs = reqs.repartition(partitions)
     docs = reqs.mapInPandas(_fetch_documents(transport, sleep, waits, max_attempts), SDMX_DOCS)
-    docs.write.mode("overwrite").parquet(landing)
-    return spark.read.schema(SDMX_DOCS).parquet(landing)
+    folder = run_folder(landing)
+    docs.write.parquet(folder)
+    return spark.read.schema(SDMX_DOCS).parquet(folder)

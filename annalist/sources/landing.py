@@ -1,6 +1,7 @@
 """Landing zone: JSON Lines sinks and scans, and the extract jobs that fill it.
 
-Landed JSON keeps NULL fields (``ignoreNullFields=false``) and timestamps to the
+Every run lands in a new folder of its own, so no run replaces data it did not
+write.  Landed JSON keeps NULL fields (``ignoreNullFields=false``) and timestamps to the
 microsecond, and is read back with an explicit schema in ``FAILFAST`` mode, so a
 malformed line fails the read instead of turning into NULLs.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annalist.operators.sizing import bounded
+from annalist.session import run_folder
 from annalist.sources import pages as PG
 from annalist.sources import sdmx as SX
 from annalist.sources.transport import FetchFailedError, fetch_annual_report, fetch_sdmx_report
@@ -25,8 +27,8 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMA
 
 
 def write_json_lines(df: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with one UTF-8 JSON object per row, NULL fields kept."""
-    df.write.mode("overwrite").options(**_JSON_OPTIONS).json(folder)
+    """Write a new ``folder`` with one UTF-8 JSON object per row, NULL fields kept."""
+    df.write.options(**_JSON_OPTIONS).json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -35,8 +37,13 @@ def read_json_lines(spark: SparkSession, folder: str, schema: T.StructType) -> D
             .option("timestampFormat", TIMESTAMP_FORMAT).json(folder))
 
 
-def json_roundtrip(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Land ``df`` as JSON Lines in ``folder`` and return the re-read rows."""
+def json_roundtrip(spark: SparkSession, df: DataFrame, landing: str) -> DataFrame:
+    """Land ``df`` as JSON Lines in a new run folder below ``landing``; return the re-read rows.
+
+    The re-read rows replace earlier landings for the caller: only this run's
+    folder is read back, and earlier folders are never touched.
+    """
+    folder = run_folder(landing)
     write_json_lines(df, folder)
     return read_json_lines(spark, folder, df.schema)
 
@@ -70,11 +77,15 @@ def fetch_annual_pages(spark: SparkSession, json_pages: DataFrame, landing: str,
     actions read the landed bodies instead of fetching again.  With ``fail``
     the job raises after landing, naming every failed request.
     """
+    return _fetch_annual(spark, json_pages, run_folder(landing), fail)
+
+
+def _fetch_annual(spark: SparkSession, json_pages: DataFrame, run: str, fail: bool) -> DataFrame:
     report, landed = fetch_annual_report(json_pages)
-    report.write.mode("overwrite").parquet(f"{landing}/annual_fetch_report")
+    report.write.parquet(f"{run}/annual_fetch_report")
     bodies = json_pages.join(landed.select("page_id"), "page_id", "left_semi")
-    bodies.write.mode("overwrite").parquet(f"{landing}/annual_pages")
-    report = spark.read.parquet(f"{landing}/annual_fetch_report")
+    bodies.write.parquet(f"{run}/annual_pages")
+    report = spark.read.parquet(f"{run}/annual_fetch_report")
     if fail:
         _raise_failed(report, "request_seq", "annual requests")
     return report
@@ -88,12 +99,13 @@ def extract_annual(spark: SparkSession, json_pages: DataFrame, landing: str) ->
     :meth:`AnnualExtract.raise_if_failed` to end the run in failure as the
     all-or-nothing source requires.
     """
-    report = fetch_annual_pages(spark, json_pages, landing)
+    run = run_folder(landing)
+    report = _fetch_annual(spark, json_pages, run, False)
     failed = report.where(F.col("failed")).select("request_seq")
-    failed.write.mode("overwrite").parquet(f"{landing}/annual_failed_requests")
-    failed = spark.read.parquet(f"{landing}/annual_failed_requests")
-    pages = spark.read.parquet(f"{landing}/annual_pages").join(bounded(failed), "request_seq",
-                                                                "left_anti")
+    failed.write.parquet(f"{run}/annual_failed_requests")
+    failed = spark.read.parquet(f"{run}/annual_failed_requests")
+    pages = spark.read.parquet(f"{run}/annual_pages").join(bounded(failed), "request_seq",
+                                                            "left_anti")
     extra = ["unit", "obs_status", "decimal", "fetched_at"]
     records = (PG.shred_records(pages)
                .withColumn("ingest_seq", F.col("request_seq") * F.lit(1_000_000)
@@ -102,8 +114,8 @@ def extract_annual(spark: SparkSession, json_pages: DataFrame, landing: str) ->
     fields = {f.name: f for f in PG.RECORD.fields}
     fields["ingest_seq"] = T.StructField("ingest_seq", T.LongType())
     schema = T.StructType([fields[c] for c in PG.RECORD_COLUMNS + extra])
-    write_json_lines(records, f"{landing}/annual_records")
-    landed = read_json_lines(spark, f"{landing}/annual_records", schema)
+    write_json_lines(records, f"{run}/annual_records")
+    landed = read_json_lines(spark, f"{run}/annual_records", schema)
     return AnnualExtract(report=report,
                          records=landed.select(*PG.RECORD_COLUMNS)
                          .orderBy("request_seq", "page", "position"),
@@ -143,12 +155,16 @@ def fetch_sdmx_documents(spark: SparkSession, sdmx_docs: DataFrame, landing: str
 
     With ``fail`` the job raises after landing, naming every failed series.
     """
+    return _fetch_sdmx(spark, sdmx_docs, run_folder(landing), fail)
+
+
+def _fetch_sdmx(spark: SparkSession, sdmx_docs: DataFrame, run: str, fail: bool) -> DataFrame:
     report = fetch_sdmx_report(sdmx_docs)
-    report.write.mode("overwrite").parquet(f"{landing}/series_fetch_report")
-    report = spark.read.parquet(f"{landing}/series_fetch_report")
+    report.write.parquet(f"{run}/series_fetch_report")
+    report = spark.read.parquet(f"{run}/series_fetch_report")
     chosen = report.where(~F.col("failed")).select("doc_id")
     docs = SX.usable_documents(sdmx_docs).join(chosen, "doc_id", "left_semi")
-    docs.write.mode("overwrite").parquet(f"{landing}/series_documents")
+    docs.write.parquet(f"{run}/series_documents")
     if fail:
         _raise_failed(report, "id_bank", "series")
     return report
@@ -162,22 +178,23 @@ def extract_series(spark: SparkSession, sdmx_docs: DataFrame, series_ref: DataFr
     fails the job.  Failed series go to a side output; call
     :meth:`SeriesExtract.raise_if_failed` to end the run in failure.
     """
-    report = fetch_sdmx_documents(spark, sdmx_docs, landing)
+    run = run_folder(landing)
+    report = _fetch_sdmx(spark, sdmx_docs, run, False)
     failed = report.where(F.col("failed")).select("id_bank")
-    failed.write.mode("overwrite").parquet(f"{landing}/series_failed")
-    docs = spark.read.parquet(f"{landing}/series_documents")
+    failed.write.parquet(f"{run}/series_failed")
+    docs = spark.read.parquet(f"{run}/series_documents")
     shredded = SX.shred_documents(docs)
-    shredded.write.mode("overwrite").parquet(f"{landing}/series_shredded")
-    shredded = spark.read.parquet(f"{landing}/series_shredded")
+    shredded.write.parquet(f"{run}/series_shredded")
+    shredded = spark.read.parquet(f"{run}/series_shredded")
     bad = SX.malformed_documents(shredded).select("doc_id").limit(20).collect()
     if bad:
         raise MalformedDocumentError(
             "malformed documents: " + ", ".join(str(r["doc_id"]) for r in bad))
-    write_json_lines(SX.observation_rows(shredded, series_ref), f"{landing}/series_observations")
-    observations = (read_json_lines(spark, f"{landing}/series_observations", OBSERVATION)
+    write_json_lines(SX.observation_rows(shredded, series_ref), f"{run}/series_observations")
+    observations = (read_json_lines(spark, f"{run}/series_observations", OBSERVATION)
                     .orderBy("doc_id", "seq"))
     return SeriesExtract(report=report, observations=observations,
-                         failed=spark.read.parquet(f"{landing}/series_failed"), malformed=0,
+                         failed=spark.read.parquet(f"{run}/series_failed"), malformed=0,
                          raw=SX.as_series_records(observations, docs))
 
 

@@ -78,8 +78,10 @@ def landing_counts(spark: SparkSession, folder: str, checkpoint: str, output: st
     """Per UTC landing day: rows landed, staging candidates and quarantined rows.
 
     A streaming aggregation without a watermark keeps one small state row per
-    day, so late rows always count in their own day.  Each micro-batch
-    rewrites the whole (small) result table, which makes replays idempotent.
+    day, so late rows always count in their own day.  Each micro-batch appends
+    the whole (small) result tagged with its epoch; the latest epoch is the
+    result, and a replayed epoch appends the same rows again, which reading
+    distinct rows absorbs.
     """
     classified = S.classify_annual(_stream(spark, folder, pattern, ANNUAL_RAW, max_files, recursive))
     counts = (classified.groupBy(utc_day(F.col("landed_at")).alias("landing_day"))
@@ -88,10 +90,12 @@ def landing_counts(spark: SparkSession, folder: str, checkpoint: str, output: st
                    F.count_if(F.col("status") == "quarantined").cast("long").alias("quarantined")))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(output)
 
     query = (counts.writeStream.queryName("landing_counts").outputMode("complete")
              .foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(output)
+    results = spark.read.parquet(output)
+    latest = results.agg(F.max("epoch")).first()[0]
+    return results.where(F.col("epoch") == F.lit(latest)).drop("epoch").distinct()

@@ -122,7 +122,7 @@ def test_conflicting_indicator_names_keep_old_star(loaded, spark):
     wh, _, _, cats = loaded[:4]
     renamed = dict(G.NAMES, **{G.CPI: "inflation "})
     wh.stage_annual(G.annual_raw(spark, [("DEU", G.CPI, "2019", "2.0")], renamed, start_seq=100))
-    slot = wh.current_slot()
+    slot = wh.current_build()
     with pytest.raises(StarBuildError, match="FP.CPI.TOTL.ZG"):
         wh.rebuild_star(Catalogs(*cats))
-    assert wh.current_slot() == slot and wh.star().fact_indicators.count() == 12
+    assert wh.current_build() == slot and wh.star().fact_indicators.count() == 12

@@ -145,4 +145,4 @@ def test_run_from_responses_stages_extracted_records(spark, scratch):
 def test_fetch_jobs_can_fail_the_run_after_landing(spark, pages, scratch):
     with pytest.raises(Exception, match="3 annual requests failed: 2, 3, 6"):
         L.fetch_annual_pages(spark, pages, scratch, fail=True)
-    assert spark.read.parquet(f"{scratch}/annual_pages").count() == 5
+    assert spark.read.parquet(f"{scratch}/run=*/annual_pages").count() == 5
