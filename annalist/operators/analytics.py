@@ -212,6 +212,34 @@ def coverage_matrix(star: Star) -> DataFrame:
                                     - F.col("years")).cast("int")))
 
 
+def series_gap_report(star: Star) -> DataFrame:
+    """Per sub-annual series: periods present, first and last period, and gaps between.
+
+    Months outside 1..12 and quarters outside 1..4 are left out, as they have no
+    place in the calendar.
+    """
+    monthly = (facts_view(star, "monthly").where(F.col("month").between(1, 12))
+               .select(*SERIES_KEY, "period_type", (F.col("year") * 12 + F.col("month") - 1)
+                       .alias("_idx"), F.lit(12).alias("_per_year")))
+    quarterly = (facts_view(star, "quarterly").where(F.col("quarter").between(1, 4))
+                 .select(*SERIES_KEY, "period_type", (F.col("year") * 4 + F.col("quarter") - 1)
+                         .alias("_idx"), F.lit(4).alias("_per_year")))
+    spans = (monthly.unionByName(quarterly).groupBy(*SERIES_KEY, "period_type")
+             .agg(F.count(F.lit(1)).cast("int").alias("periods"), F.min("_idx").alias("_first"),
+                  F.max("_idx").alias("_last"), F.first("_per_year").alias("_per_year")))
+
+    def label(idx):
+        year = F.floor(idx / F.col("_per_year")).cast("int").cast("string")
+        part = (idx % F.col("_per_year") + 1).cast("int")
+        return F.when(F.col("_per_year") == 12, F.concat(year, F.lit("-"), F.lpad(part.cast("string"), 2, "0"))
+                      ).otherwise(F.concat(year, F.lit("-T"), part.cast("string")))
+    return spans.select(*SERIES_KEY, "period_type", "periods",
+                        label(F.col("_first")).alias("first_period"),
+                        label(F.col("_last")).alias("last_period"),
+                        (F.col("_last") - F.col("_first") + 1 - F.col("periods")).cast("int")
+                        .alias("missing"))
+
+
 def latest_value(star: Star) -> DataFrame:
     latest = F.max(F.struct("year", "value")).alias("_l")
     return (facts_view(star, "annual").groupBy(*SERIES_KEY).agg(latest)
@@ -431,3 +459,16 @@ SELECT c.country_code, c.indicator_code, c.year, c.quarter,
 FROM facts c JOIN facts p ON c.country_code = p.country_code
  AND c.indicator_code = p.indicator_code AND p.year = c.year - 1 AND p.quarter = c.quarter
 WHERE c.period_type = 'quarterly' AND p.period_type = 'quarterly' AND c.quarter BETWEEN 1 AND 4""")
+
+SERIES_GAP_REPORT_SQL = _sql("""
+SELECT country_code, indicator_code, period_type, CAST(count(*) AS INTEGER) AS periods,
+       CASE WHEN period_type = 'monthly' THEN printf('%d-%02d', min(idx) // 12, min(idx) % 12 + 1)
+            ELSE printf('%d-T%d', min(idx) // 4, min(idx) % 4 + 1) END AS first_period,
+       CASE WHEN period_type = 'monthly' THEN printf('%d-%02d', max(idx) // 12, max(idx) % 12 + 1)
+            ELSE printf('%d-T%d', max(idx) // 4, max(idx) % 4 + 1) END AS last_period,
+       CAST(max(idx) - min(idx) + 1 - count(*) AS INTEGER) AS missing
+FROM (SELECT *, CASE WHEN period_type = 'monthly' THEN year * 12 + month - 1
+                     ELSE year * 4 + quarter - 1 END AS idx
+      FROM facts WHERE (period_type = 'monthly' AND month BETWEEN 1 AND 12)
+                    OR (period_type = 'quarterly' AND quarter BETWEEN 1 AND 4))
+GROUP BY country_code, indicator_code, period_type""")

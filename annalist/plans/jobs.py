@@ -378,6 +378,10 @@ def coverage_matrix(spark, source_dir):
     return A.coverage_matrix(_star(spark, source_dir))
 
 
+def series_gap_report(spark, source_dir):
+    return A.series_gap_report(_star(spark, source_dir))
+
+
 def latest_value(spark, source_dir):
     return A.latest_value(_star(spark, source_dir))
 

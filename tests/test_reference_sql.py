@@ -51,6 +51,7 @@ CASES = {
     "rolling_12m_mean": (jobs.rolling_12m_mean, A.ROLLING_12M_MEAN_SQL, False),
     "coverage_matrix": (jobs.coverage_matrix, A.COVERAGE_MATRIX_SQL, False),
     "latest_value": (jobs.latest_value, A.LATEST_VALUE_SQL, False),
+    "series_gap_report": (jobs.series_gap_report, A.SERIES_GAP_REPORT_SQL, False),
     "rebase_index": (jobs.rebase_index, A.REBASE_INDEX_SQL, False),
     "country_year_panel": (jobs.country_year_panel, A.COUNTRY_YEAR_PANEL_SQL, False),
     "indicator_correlation": (jobs.indicator_correlation, A.INDICATOR_CORRELATION_SQL, False),
