@@ -280,14 +280,17 @@ def indicator_correlation(star: Star, x_code: str = INFLATION,
 
 
 def trend_fit(star: Star) -> DataFrame:
-    """Least-squares line value = intercept + slope * year for every annual series."""
+    """Least-squares line value = intercept + slope * year for every annual series.
+
+    Facts are unique per country, indicator and year (the quality gate checks
+    it), so the fact count is the number of distinct years.
+    """
     x, y = F.col("year").cast("double"), F.col("value").cast("double")
     fit = (facts_view(star, "annual").groupBy(*SERIES_KEY)
            .agg(F.count(F.lit(1)).cast("int").alias("n"),
-                F.count_distinct("year").alias("_years"),
                 F.covar_pop(x, y).alias("_cxy"), F.var_pop(x).alias("_vx"),
                 F.avg(x).alias("_mx"), F.avg(y).alias("_my"))
-           .where(F.col("_years") >= 2))
+           .where(F.col("n") >= 2))
     slope = F.col("_cxy") / F.col("_vx")
     return fit.select(*SERIES_KEY, "n", slope.alias("slope"),
                       (F.col("_my") - slope * F.col("_mx")).alias("intercept"))
