@@ -116,6 +116,18 @@ def inspect_pages(json_pages: DataFrame) -> DataFrame:
             .mapInPandas(_inspect, PAGE_INFO))
 
 
+# Output rows held by a parser before it hands a batch to Arrow.
+FLUSH_ROWS = 50_000
+
+
+def _record_frame(out: dict) -> pd.DataFrame:
+    frame = pd.DataFrame(out)
+    if not len(frame):
+        return frame
+    return frame.astype({"page_id": "int64", "request_seq": "int64", "page": "int32",
+                         "position": "int32"})
+
+
 def _shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in RECORD.fields]
     for pdf in batches:
@@ -147,9 +159,10 @@ def _shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["obs_status"].append(_as_text(rec.get("obs_status")))
                 out["decimal"].append(_as_text(rec.get("decimal")))
                 out["fetched_at"].append(fetched_at)
-        frame = pd.DataFrame(out)
-        yield frame.astype({"page_id": "int64", "request_seq": "int64", "page": "int32",
-                            "position": "int32"}) if len(frame) else frame
+            if len(out["page_id"]) >= FLUSH_ROWS:
+                yield _record_frame(out)
+                out = {c: [] for c in cols}
+        yield _record_frame(out)
 
 
 def shred_records(pages: DataFrame) -> DataFrame:
