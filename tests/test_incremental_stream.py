@@ -96,3 +96,28 @@ def test_landing_counts_stream_matches_batch(spark, scratch):
     days = [r[0] for r in got]
     assert [r[1] for r in got] == [2, 3, 5] and len(set(days)) == 3
     assert [r[2] for r in got] == [2, 3, 2] and [r[3] for r in got] == [0, 0, 1]
+
+
+def test_series_stream_equals_batch_staging(spark, sf001):
+    from annalist.plans import jobs
+
+    cols = ["id_bank", "period", "series", "value", "ingest_seq"]
+    assert _rows(jobs.stage_series_stream(spark, sf001), cols) == _rows(jobs.stage_series(spark, sf001), cols)
+
+
+def test_incremental_on_test_tables_matches_day_ordered_brute_force(spark, sf001):
+    from annalist.operators.staging import ANNUAL_CANDIDATES_SQL
+    from annalist.plans import jobs
+    from tests.conftest import duck
+
+    sql = f"""
+    WITH c AS (SELECT a.*, CAST(timezone('UTC', r.landed_at) AS DATE) AS batch_day
+               FROM ({ANNUAL_CANDIDATES_SQL}) a
+               JOIN (SELECT DISTINCT ingest_seq, landed_at FROM annual_raw) r USING (ingest_seq))
+    SELECT country_code, indicator_code, year, value, ingest_seq, batch_day FROM (
+      SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year
+                                   ORDER BY batch_day, ingest_seq) AS rn FROM c) WHERE rn = 1
+    """
+    cols = KEY + ["value", "ingest_seq", "batch_day"]
+    got = _rows(jobs.stage_annual_incremental(spark, sf001), cols)
+    assert got == sorted(duck(sf001, sql))
