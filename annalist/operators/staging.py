@@ -29,6 +29,24 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
+def flatten_annual(raw: DataFrame) -> DataFrame:
+    """Landed annual records flattened to staging names; ``year`` is the date as an INT.
+
+    Nested fields are read as columns (``indicator.id``), so the Parquet scan
+    reads only the leaves it needs.
+    """
+    return raw.select("ingest_seq", F.col("countryiso3code").alias("country_code"),
+                      F.col("indicator.id").alias("indicator_code"),
+                      F.col("indicator.value").alias("indicator_name"),
+                      V.integer(F.col("date")).alias("year"), "value")
+
+
+def project_series(raw: DataFrame) -> DataFrame:
+    """Landed sub-annual records reduced to staging columns, the value as a double."""
+    return raw.select("ingest_seq", "id_bank", "series", "period",
+                      F.col("value").try_cast("double").alias("num"))
+
+
 def classify_annual(raw: DataFrame) -> DataFrame:
     """Add ``status`` (dropped, quarantined, candidate), ``reason`` and parsed columns.
 
