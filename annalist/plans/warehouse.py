@@ -107,10 +107,11 @@ class Warehouse:
         if batch_day is None:
             new = new.withColumn("batch_day", F.lit(None).cast("date"))
         cols = [f.name for f in self._schema(table).fields]
-        before = self._count(table)
+        appended = Observation(f"append_{table}")
         (new.withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
-         .select(*cols).write.mode("append").parquet(self.path(table)))
-        inserted = self._count(table) - before
+         .select(*cols).observe(appended, F.count(F.lit(1)).alias("rows"))
+         .write.mode("append").parquet(self.path(table)))
+        inserted = appended.get["rows"]
         counts = seen.get
         self._quarantine(f"quarantine_{table.split('_', 1)[1]}", classified, run_ts)
         report = StageReport(offered=counts["offered"], dropped=counts["dropped"],
