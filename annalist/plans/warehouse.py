@@ -184,7 +184,7 @@ class Warehouse:
                                   ["series", "value"], run_ts or run_time(), max_batches)
 
     # -- star --------------------------------------------------------------
-    def _slot_path(self, build: str, name: str) -> str:
+    def _build_path(self, build: str, name: str) -> str:
         return f"{self.root}/star/build={build}/{name}"
 
     def current_build(self) -> str | None:
@@ -196,26 +196,26 @@ class Warehouse:
             return None
         return row["build"] if row else None
 
-    def _read_star(self, slot: str) -> ST.Star:
+    def _read_star(self, build: str) -> ST.Star:
         frames = {}
         for name, schema in STAR_TABLES.items():
-            frames[name] = (self.spark.read.schema(schema).parquet(self._slot_path(slot, name))
+            frames[name] = (self.spark.read.schema(schema).parquet(self._build_path(build, name))
                             .select(*[f.name for f in schema.fields]))
         return ST.Star(**frames)
 
     def star(self) -> ST.Star:
         """The star currently served."""
-        slot = self.current_build()
-        if slot is None:
+        build = self.current_build()
+        if build is None:
             raise RuntimeError(f"no star has been built under {self.root}")
-        if getattr(self, "_served", (None, None))[0] != slot:
-            self._served = (slot, self._read_star(slot))
+        if getattr(self, "_served", (None, None))[0] != build:
+            self._served = (build, self._read_star(build))
         return self._served[1]
 
     def quality_report(self) -> DataFrame:
         """The report written with the star currently served."""
-        slot = self.current_build()
-        return self.spark.read.schema(REPORT).parquet(self._slot_path(slot, "quality_report"))
+        build = self.current_build()
+        return self.spark.read.schema(REPORT).parquet(self._build_path(build, "quality_report"))
 
     def staged_tables(self) -> dict[str, DataFrame]:
         return {"stg_annual": self.read("stg_annual"), "stg_series": self.read("stg_series")}
@@ -225,7 +225,7 @@ class Warehouse:
         """Rebuild dimensions and facts from staging; serve them only if they validate.
 
         ``report``, when given, maps the staging and new star tables to a
-        full quality report; it is written into the new slot and its
+        full quality report; it is written into the new build and its
         structural rows gate the star, so the checks run once.  Returns one
         row per star table with its row count.  Raises
         :class:`~annalist.operators.star.StarBuildError` or
@@ -233,24 +233,24 @@ class Warehouse:
         served star unchanged, when the build or the gate fails.
         """
         run_ts = run_ts or run_time()
-        slot = run_id()
+        build = run_id()
         stg = self.staged_tables()
-        write = lambda df, name: df.write.parquet(self._slot_path(slot, name))
+        write = lambda df, name: df.write.parquet(self._build_path(build, name))
         write(ST.dim_country(catalogs.country_ref), "dim_country")
         write(ST.dim_indicator(stg["stg_annual"], catalogs.indicator_ref, catalogs.series_ref),
               "dim_indicator")
         write(ST.dim_time(stg["stg_annual"], stg["stg_series"], catalogs.series_ref), "dim_time")
-        dims = self._read_star_dims(slot)
+        dims = self._read_star_dims(build)
         facts = ST.fact_indicators(stg["stg_annual"], stg["stg_series"], catalogs.series_ref,
                                    dims, run_ts)
-        self._write_facts(facts, self._slot_path(slot, "fact_indicators"))
-        built = self._read_star(slot)
+        self._write_facts(facts, self._build_path(build, "fact_indicators"))
+        built = self._read_star(build)
         tables = {**stg, **built.tables()}
         checks = report(tables) if report is not None else Q.structural_report(tables)
-        checks.write.parquet(self._slot_path(slot, "quality_report"))
-        stored = self.spark.read.schema(REPORT).parquet(self._slot_path(slot, "quality_report"))
+        checks.write.parquet(self._build_path(build, "quality_report"))
+        stored = self.spark.read.schema(REPORT).parquet(self._build_path(build, "quality_report"))
         Q.enforce_gate(Q.structural_rows(stored))
-        (self.spark.createDataFrame([(slot, run_ts)], BUILD_LOG)
+        (self.spark.createDataFrame([(build, run_ts)], BUILD_LOG)
          .write.mode("append").parquet(self.path("star_builds")))
         return table_row_counts(built)
 
@@ -273,8 +273,8 @@ class Warehouse:
             writer = writer.partitionBy("indicator_id")
         writer.parquet(path)
 
-    def _read_star_dims(self, slot: str) -> ST.Star:
-        frames = {name: self.spark.read.schema(STAR_TABLES[name]).parquet(self._slot_path(slot, name))
+    def _read_star_dims(self, build: str) -> ST.Star:
+        frames = {name: self.spark.read.schema(STAR_TABLES[name]).parquet(self._build_path(build, name))
                   for name in ["dim_country", "dim_indicator", "dim_time"]}
         return ST.Star(fact_indicators=None, **frames)
 
