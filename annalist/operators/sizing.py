@@ -1,4 +1,4 @@
-"""Size checks that guard broadcasts and driver-side numbering.
+"""Size checks that guard broadcasts and single-task numbering.
 
 A side is broadcast only after its row count has been measured below a limit;
 beyond the limit the plan falls back to a shuffle join, which adaptive query
