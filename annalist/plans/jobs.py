@@ -1,5 +1,8 @@
 """Query entry points: each takes ``(spark, source_dir)`` plus optional parameters.
 
+Every entry point is a :func:`job`: on a local session it first makes sure
+there is a checkpoint folder and that Python workers can import the package.
+
 ``source_dir`` holds the landed tables (``annual_raw.parquet`` and the rest).
 Queries over staging and the star first run the batch load into a warehouse
 below the session's shared checkpoint folder, once per application and source
@@ -8,6 +11,7 @@ folder, then read the stored tables, as a dashboard reads a built warehouse.
 
 from __future__ import annotations
 
+import functools
 import os
 import threading
 
@@ -21,9 +25,10 @@ from annalist.operators import quality as Q
 from annalist.operators import star as ST
 from annalist.operators import stats as STA
 from annalist.plans.pipeline import Sources, check_tables, run_elt
-from annalist.plans.warehouse import Warehouse, table_row_counts
+from annalist.plans import warehouse as WH
+from annalist.plans.warehouse import Warehouse
 from annalist.schemas import REPORT
-from annalist.session import read_source, run_folder, source_key, workspace
+from annalist.session import prepare_local, read_source, run_folder, source_key, workspace
 from annalist.sources import landing as L
 from annalist.sources import pages as PG
 from annalist.sources import requests as RQ
@@ -38,12 +43,22 @@ STAGE_ANNUAL_COLUMNS = ["country_code", "indicator_code", "indicator_name", "yea
 STAGE_SERIES_COLUMNS = ["id_bank", "period", "series", "value", "ingest_seq", "loaded_at"]
 
 
+def job(fn):
+    """Mark a query entry point: it prepares a local session before it runs."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, source_dir: str, *args, **kwargs):
+        prepare_local(spark)
+        return fn(spark, source_dir, *args, **kwargs)
+    return run
+
+
 def _area(spark: SparkSession, source_dir: str, name: str) -> str:
     return workspace(spark, name, source_key(source_dir))
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse loaded from ``source_dir``, built on first use in this application."""
+    prepare_local(spark)
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
     with _LOCK:
         if key not in _BUILT:
@@ -58,31 +73,37 @@ def _star(spark, source_dir) -> ST.Star:
 
 
 # -- sources and landing --------------------------------------------------------
+@job
 def request_grid(spark, source_dir, host: str = RQ.DEFAULT_HOST):
     src = Sources.read(spark, source_dir)
     return RQ.request_grid(src.country_ref, src.indicator_ref, src.series_ref, host)
 
 
+@job
 def unanswered_requests(spark, source_dir, host: str = RQ.DEFAULT_HOST):
     src = Sources.read(spark, source_dir)
     grid = RQ.request_grid(src.country_ref, src.indicator_ref, src.series_ref, host)
     return RQ.unanswered_requests(grid, src.json_pages, src.sdmx_docs)
 
 
+@job
 def fetch_annual_pages(spark, source_dir):
     return L.fetch_annual_pages(spark, read_source(spark, source_dir, "json_pages"),
                                 _area(spark, source_dir, "landing"))
 
 
+@job
 def fetch_sdmx_documents(spark, source_dir):
     return L.fetch_sdmx_documents(spark, read_source(spark, source_dir, "sdmx_docs"),
                                   _area(spark, source_dir, "landing"))
 
 
+@job
 def unwrap_pages(spark, source_dir):
     return PG.unwrap_pages(read_source(spark, source_dir, "json_pages"))
 
 
+@job
 def sdmx_observations(spark, source_dir):
     """Observations of every well-formed document; malformed documents are counted
     into ``sdmx_malformed`` in the landing area."""
@@ -96,22 +117,26 @@ def sdmx_observations(spark, source_dir):
     return SX.observation_rows(shredded, src.series_ref)
 
 
+@job
 def raw_json_roundtrip(spark, source_dir):
     return L.json_roundtrip(spark, read_source(spark, source_dir, "annual_raw"),
                             f"{_area(spark, source_dir, 'landing')}/annual_raw_jsonl")
 
 
+@job
 def extract_annual(spark, source_dir):
     return L.extract_annual(spark, read_source(spark, source_dir, "json_pages"),
                             _area(spark, source_dir, "landing")).records
 
 
+@job
 def extract_series(spark, source_dir):
     src = Sources.read(spark, source_dir)
     return L.extract_series(spark, src.sdmx_docs, src.series_ref,
                             _area(spark, source_dir, "landing")).observations
 
 
+@job
 def label_series(spark, source_dir):
     src = Sources.read(spark, source_dir)
     labelled = SX.label(src.series_raw.drop("series"), src.series_ref)
@@ -119,6 +144,7 @@ def label_series(spark, source_dir):
                            F.col("series").alias("label"))
 
 
+@job
 def period_window(spark, source_dir, start: int = 2015, end: int = 2025):
     raw = read_source(spark, source_dir, "annual_raw")
     year = V.integer(F.col("date"))
@@ -126,10 +152,12 @@ def period_window(spark, source_dir, start: int = 2015, end: int = 2025):
 
 
 # -- staging --------------------------------------------------------------------
+@job
 def stage_annual(spark, source_dir):
     return warehouse(spark, source_dir).read("stg_annual").select(*STAGE_ANNUAL_COLUMNS)
 
 
+@job
 def stage_series(spark, source_dir):
     return warehouse(spark, source_dir).read("stg_series").select(*STAGE_SERIES_COLUMNS)
 
@@ -140,6 +168,7 @@ def _incremental(spark, source_dir) -> Warehouse:
     return wh
 
 
+@job
 def stage_annual_incremental(spark, source_dir, max_batches: int | None = None):
     wh = _incremental(spark, source_dir)
     wh.stage_annual_incremental(read_source(spark, source_dir, "annual_raw"),
@@ -148,6 +177,7 @@ def stage_annual_incremental(spark, source_dir, max_batches: int | None = None):
     return wh.read("stg_annual").select(*cols)
 
 
+@job
 def stage_series_incremental(spark, source_dir, max_batches: int | None = None):
     wh = _incremental(spark, source_dir)
     wh.stage_series_incremental(read_source(spark, source_dir, "series_raw"),
@@ -165,6 +195,7 @@ def _stream_source(spark, source_dir, name) -> tuple[str, str]:
     return path, "*.parquet"
 
 
+@job
 def stage_annual_stream(spark, source_dir):
     area = _area(spark, source_dir, "stream")
     wh = Warehouse(spark, f"{area}/warehouse")
@@ -173,6 +204,7 @@ def stage_annual_stream(spark, source_dir):
     return wh.read("stg_annual").select(*STAGE_ANNUAL_COLUMNS)
 
 
+@job
 def stage_series_stream(spark, source_dir):
     area = _area(spark, source_dir, "stream")
     wh = Warehouse(spark, f"{area}/warehouse")
@@ -181,6 +213,7 @@ def stage_series_stream(spark, source_dir):
     return wh.read("stg_series").select(*STAGE_SERIES_COLUMNS)
 
 
+@job
 def streaming_landing_counts(spark, source_dir):
     area = _area(spark, source_dir, "stream")
     folder, pattern = _stream_source(spark, source_dir, "annual_raw")
@@ -189,48 +222,58 @@ def streaming_landing_counts(spark, source_dir):
 
 
 # -- star -------------------------------------------------------------------------
+@job
 def dim_country(spark, source_dir):
     return _star(spark, source_dir).dim_country
 
 
+@job
 def dim_indicator(spark, source_dir):
     return _star(spark, source_dir).dim_indicator
 
 
+@job
 def dim_time(spark, source_dir):
     return _star(spark, source_dir).dim_time
 
 
+@job
 def fact_annual(spark, source_dir):
     wh = warehouse(spark, source_dir)
     return ST.fact_annual(wh.read("stg_annual"), wh.star())
 
 
+@job
 def fact_monthly(spark, source_dir):
     wh = warehouse(spark, source_dir)
     return ST.fact_monthly(wh.read("stg_series"), read_source(spark, source_dir, "series_ref"),
                            wh.star())
 
 
+@job
 def fact_quarterly(spark, source_dir):
     wh = warehouse(spark, source_dir)
     return ST.fact_quarterly(wh.read("stg_series"), read_source(spark, source_dir, "series_ref"),
                              wh.star())
 
 
+@job
 def fact_indicators(spark, source_dir):
     return _star(spark, source_dir).fact_indicators
 
 
+@job
 def rebuild_star(spark, source_dir):
     wh = warehouse(spark, source_dir)
     return wh.rebuild_star(Sources.read(spark, source_dir).catalogs())
 
 
-def table_row_counts_query(spark, source_dir):
-    return table_row_counts(_star(spark, source_dir))
+@job
+def table_row_counts(spark, source_dir):
+    return WH.table_row_counts(_star(spark, source_dir))
 
 
+@job
 def elt_full_run(spark, source_dir):
     wh = Warehouse(spark, _area(spark, source_dir, "elt"))
     return run_elt(spark, wh, Sources.read(spark, source_dir)).report
@@ -241,44 +284,54 @@ def _tables(spark, source_dir):
     return check_tables(warehouse(spark, source_dir), Sources.read(spark, source_dir))
 
 
+@job
 def check_not_empty(spark, source_dir):
     return Q.check_not_empty(_tables(spark, source_dir))
 
 
+@job
 def check_required_keys(spark, source_dir):
     return Q.check_required_keys(PG.records_missing_keys(read_source(spark, source_dir, "json_pages")))
 
 
+@job
 def check_coverage(spark, source_dir):
     src = Sources.read(spark, source_dir)
     return Q.check_coverage(src.annual_raw, src.country_ref)
 
 
+@job
 def check_row_count(spark, source_dir):
     t = _tables(spark, source_dir)
     return Q.check_row_count(t["dim_country"], t["country_ref"])
 
 
+@job
 def check_not_null(spark, source_dir):
     return Q.check_not_null(_tables(spark, source_dir))
 
 
+@job
 def check_unique(spark, source_dir):
     return Q.check_unique(_tables(spark, source_dir))
 
 
+@job
 def check_foreign_keys(spark, source_dir):
     return Q.check_foreign_keys(_tables(spark, source_dir))
 
 
+@job
 def check_column_bounds(spark, source_dir):
     return Q.check_column_bounds(_tables(spark, source_dir))
 
 
+@job
 def quality_report(spark, source_dir):
     return warehouse(spark, source_dir).quality_report()
 
 
+@job
 def quality_gate(spark, source_dir):
     """The gate summary, written beside the warehouse; raises when the gate fails."""
     wh = warehouse(spark, source_dir)
@@ -291,46 +344,57 @@ def quality_gate(spark, source_dir):
 
 
 # -- analytics --------------------------------------------------------------------
+@job
 def annual_indicator(spark, source_dir, code: str = A.INFLATION):
     return A.annual_indicator(_star(spark, source_dir), code)
 
 
+@job
 def monthly_series(spark, source_dir, series: str = A.DEFAULT_MONTHLY):
     return A.monthly_series(_star(spark, source_dir), series)
 
 
+@job
 def quarterly_series(spark, source_dir, series: str = A.DEFAULT_QUARTERLY):
     return A.quarterly_series(_star(spark, source_dir), series)
 
 
+@job
 def peak_observation(spark, source_dir, code: str = A.INFLATION):
     return A.peak_observation(_star(spark, source_dir), code)
 
 
+@job
 def peak_summary(spark, source_dir, code: str = A.INFLATION):
     return A.peak_summary(_star(spark, source_dir), code)
 
 
+@job
 def chart_inflation(spark, source_dir):
     return A.annual_indicator(_star(spark, source_dir), A.INFLATION)
 
 
+@job
 def chart_unemployment(spark, source_dir):
     return A.annual_indicator(_star(spark, source_dir), A.UNEMPLOYMENT)
 
 
+@job
 def chart_gdp(spark, source_dir):
     return A.with_billions(A.annual_indicator(_star(spark, source_dir), A.GDP))
 
 
+@job
 def chart_monthly_cpi(spark, source_dir):
     return A.monthly_series(_star(spark, source_dir), A.DEFAULT_MONTHLY)
 
 
+@job
 def peak_per_country(spark, source_dir, code: str = A.INFLATION):
     return A.peak_per_country(_star(spark, source_dir), code)
 
 
+@job
 def same_year_gap(spark, source_dir, code: str = A.UNEMPLOYMENT, country_a: str | None = None,
                   country_b: str | None = None):
     star = _star(spark, source_dir)
@@ -342,105 +406,130 @@ def same_year_gap(spark, source_dir, code: str = A.UNEMPLOYMENT, country_a: str
     return A.same_year_gap(star, code, country_a, country_b)
 
 
+@job
 def period_change(spark, source_dir, code: str = A.GDP, start: int = 2015, end: int = 2024):
     return A.period_change(_star(spark, source_dir), code, start, end)
 
 
+@job
 def yoy_change(spark, source_dir):
     return A.yoy_change(_star(spark, source_dir))
 
 
+@job
 def monthly_change(spark, source_dir):
     return A.monthly_change(_star(spark, source_dir))
 
 
+@job
 def quarterly_change(spark, source_dir):
     return A.quarterly_change(_star(spark, source_dir))
 
 
+@job
 def country_rank_per_year(spark, source_dir, code: str = A.INFLATION):
     return A.country_rank_per_year(_star(spark, source_dir), code)
 
 
+@job
 def annual_mean_of_monthly(spark, source_dir):
     return A.annual_mean_of_monthly(_star(spark, source_dir))
 
 
+@job
 def quarterly_mean_of_monthly(spark, source_dir):
     return A.quarterly_mean_of_monthly(_star(spark, source_dir))
 
 
+@job
 def rolling_12m_mean(spark, source_dir):
     return A.rolling_12m_mean(_star(spark, source_dir))
 
 
+@job
 def coverage_matrix(spark, source_dir):
     return A.coverage_matrix(_star(spark, source_dir))
 
 
+@job
 def series_gap_report(spark, source_dir):
     return A.series_gap_report(_star(spark, source_dir))
 
 
+@job
 def latest_value(spark, source_dir):
     return A.latest_value(_star(spark, source_dir))
 
 
+@job
 def rebase_index(spark, source_dir, base_year: int = 2015):
     return A.rebase_index(_star(spark, source_dir), base_year)
 
 
+@job
 def country_year_panel(spark, source_dir):
     return A.country_year_panel(_star(spark, source_dir))
 
 
+@job
 def indicator_correlation(spark, source_dir):
     return A.indicator_correlation(_star(spark, source_dir))
 
 
+@job
 def trend_fit(spark, source_dir):
     return A.trend_fit(_star(spark, source_dir))
 
 
+@job
 def approx_value_quantiles(spark, source_dir):
     return A.approx_value_quantiles(_star(spark, source_dir))
 
 
+@job
 def approx_distinct_keys(spark, source_dir):
     return STA.approx_distinct_keys(read_source(spark, source_dir, "annual_raw"))
 
 
+@job
 def approx_heavy_countries(spark, source_dir, min_share: float = 0.05):
     return STA.approx_heavy_countries(read_source(spark, source_dir, "annual_raw"), min_share)
 
 
+@job
 def country_clusters(spark, source_dir, k: int = 4):
     return STA.country_clusters(_star(spark, source_dir), k)
 
 
+@job
 def next_year_forecast(spark, source_dir):
     return STA.next_year_forecast(_star(spark, source_dir))
 
 
 # -- audits -----------------------------------------------------------------------
+@job
 def period_shape_audit(spark, source_dir):
     wh = warehouse(spark, source_dir)
     return AU.period_shape_audit(wh.read("stg_series"), read_source(spark, source_dir, "series_ref"))
 
 
+@job
 def value_parse_audit(spark, source_dir):
     return AU.value_parse_audit({"annual_raw": read_source(spark, source_dir, "annual_raw"),
                                  "series_raw": read_source(spark, source_dir, "series_raw")})
 
 
+@job
 def indicator_name_conflicts(spark, source_dir):
     return AU.indicator_name_conflicts(warehouse(spark, source_dir).read("stg_annual"))
 
 
+@job
 def series_catalog_check(spark, source_dir):
     return ST.series_catalog_conflicts(read_source(spark, source_dir, "series_ref"))
 
 
+@job
 def dropped_rows_report(spark, source_dir):
     wh = warehouse(spark, source_dir)
     src = Sources.read(spark, source_dir)
@@ -448,20 +537,24 @@ def dropped_rows_report(spark, source_dir):
                                   src.series_ref)
 
 
+@job
 def revision_log(spark, source_dir):
     staged = warehouse(spark, source_dir).read("stg_annual")
     return AU.revision_log(read_source(spark, source_dir, "annual_raw"), staged)
 
 
+@job
 def revision_anomalies(spark, source_dir, threshold: float = 0.1):
     staged = warehouse(spark, source_dir).read("stg_annual")
     return AU.revision_anomalies(read_source(spark, source_dir, "annual_raw"), threshold, staged)
 
 
+@job
 def landing_duplicates(spark, source_dir):
     return AU.landing_duplicates({name: read_source(spark, source_dir, name) for name in
                                   ["annual_raw", "series_raw", "sdmx_docs", "json_pages"]})
 
 
+@job
 def fetch_retry_stats(spark, source_dir):
     return AU.fetch_retry_stats(read_source(spark, source_dir, "json_pages"))

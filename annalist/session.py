@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
+import tempfile
+import threading
 import uuid
 from datetime import datetime, timezone
 
@@ -62,3 +65,31 @@ def run_folder(base: str) -> str:
     in its own folder.
     """
     return f"{base.rstrip('/')}/run={run_id()}"
+
+
+_PREPARED: set[str] = set()
+_PREPARE_LOCK = threading.Lock()
+
+
+def prepare_local(spark: SparkSession) -> None:
+    """Make a local-mode session ready for the jobs; on a cluster, change nothing.
+
+    A local session runs every task on this machine, so a local checkpoint
+    folder is shared storage for it: one is set only when the session names
+    none.  The package is shipped to the Python workers, which do not see the
+    caller's import path.  On a cluster the session must name a shared
+    checkpoint folder and the package is shipped with ``--py-files``.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return
+    app = spark.sparkContext.applicationId
+    with _PREPARE_LOCK:
+        if app in _PREPARED:
+            return
+        if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="annalist-checkpoints-"))
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="annalist-package-"), "annalist"),
+                                      "zip", os.path.dirname(package), os.path.basename(package))
+        spark.sparkContext.addPyFile(archive)
+        _PREPARED.add(app)
