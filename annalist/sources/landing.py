@@ -200,6 +200,6 @@ def extract_series(spark: SparkSession, sdmx_docs: DataFrame, series_ref: DataFr
 
 # Landed annual records with an integer year in 2015..2025, as DuckDB SQL.
 PERIOD_WINDOW_SQL = """
-SELECT * FROM annual_raw
+SELECT * REPLACE (timezone('UTC', landed_at) AS landed_at) FROM annual_raw
 WHERE regexp_full_match(date, '[+-]?[0-9]+') AND TRY_CAST(date AS INTEGER) BETWEEN 2015 AND 2025
 """
