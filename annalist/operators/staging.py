@@ -129,7 +129,7 @@ def quarantined(classified: DataFrame) -> DataFrame:
     """Quarantined rows with their reason and the whole record as JSON text."""
     raw_cols = [c for c in classified.columns
                 if c not in {"reason", "status", "num", "country_code", "indicator_code",
-                             "indicator_name", "year"}]
+                             "indicator_name", "year", "batch_day"}]
     record = F.to_json(F.struct(*raw_cols), {"ignoreNullFields": "false"})
     return (classified.where(F.col("status") == "quarantined")
             .select("ingest_seq", "reason", record.alias("record")))
