@@ -162,15 +162,15 @@ def stage_series(spark, source_dir):
     return warehouse(spark, source_dir).read("stg_series").select(*STAGE_SERIES_COLUMNS)
 
 
-def _incremental(spark, source_dir) -> Warehouse:
+def _incremental(spark, source_dir, feed: str) -> Warehouse:
     wh = Warehouse(spark, _area(spark, source_dir, "incremental"))
-    wh.ensure_tables()
+    wh.ensure_tables((feed,))
     return wh
 
 
 @job
 def stage_annual_incremental(spark, source_dir, max_batches: int | None = None):
-    wh = _incremental(spark, source_dir)
+    wh = _incremental(spark, source_dir, "annual")
     wh.stage_annual_incremental(read_source(spark, source_dir, "annual_raw"),
                                 max_batches=max_batches)
     cols = STAGE_ANNUAL_COLUMNS[:-1] + ["batch_day", "loaded_at"]
@@ -179,7 +179,7 @@ def stage_annual_incremental(spark, source_dir, max_batches: int | None = None):
 
 @job
 def stage_series_incremental(spark, source_dir, max_batches: int | None = None):
-    wh = _incremental(spark, source_dir)
+    wh = _incremental(spark, source_dir, "series")
     wh.stage_series_incremental(read_source(spark, source_dir, "series_raw"),
                                 max_batches=max_batches)
     cols = STAGE_SERIES_COLUMNS[:-1] + ["batch_day", "loaded_at"]

@@ -78,9 +78,14 @@ class Warehouse:
         schema = self._schema(name)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def ensure_tables(self) -> None:
-        """Create missing staging, quarantine and batch-log tables; keep existing data."""
-        for name in [*WAREHOUSE_TABLES, "stg_annual_batches", "stg_series_batches", "load_log"]:
+    def ensure_tables(self, feeds: tuple[str, ...] = ("annual", "series")) -> None:
+        """Create the missing staging, quarantine and batch-log tables of ``feeds``.
+
+        Existing tables are left as they are.
+        """
+        names = [n for feed in feeds
+                 for n in (f"stg_{feed}", f"quarantine_{feed}", f"stg_{feed}_batches")]
+        for name in [*names, "load_log"]:
             (self.spark.createDataFrame([], self._schema(name))
              .write.mode("ignore").parquet(self.path(name)))
 

@@ -50,7 +50,7 @@ def stage_annual_stream(spark: SparkSession, warehouse: Warehouse, folder: str,
                         pattern: str = "*.parquet", max_files: int | None = None,
                         recursive: bool = False) -> StreamingQuery:
     """Stage every annual record landed under ``folder`` until the stream is drained."""
-    warehouse.ensure_tables()
+    warehouse.ensure_tables(("annual",))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         _stage_batch(batch, warehouse.stage_annual)
@@ -63,7 +63,7 @@ def stage_series_stream(spark: SparkSession, warehouse: Warehouse, folder: str,
                         pattern: str = "*.parquet", max_files: int | None = None,
                         recursive: bool = False) -> StreamingQuery:
     """Stage every sub-annual record landed under ``folder`` until the stream is drained."""
-    warehouse.ensure_tables()
+    warehouse.ensure_tables(("series",))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         _stage_batch(batch, warehouse.stage_series)
