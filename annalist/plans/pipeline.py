@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annalist.operators import quality as Q
 from annalist.plans.warehouse import Catalogs, StageReport, Warehouse
-from annalist.session import read_source, run_time
+from annalist.session import prepare_local, read_source, run_time
 from annalist.sources.pages import records_missing_keys
 
 
@@ -82,22 +82,22 @@ def run_from_responses(spark: SparkSession, wh: Warehouse, src: Sources, landing
     """Extract, load, transform and validate from recorded API responses.
 
     The annual records come from the JSON pages and the sub-annual records from
-    the SDMX documents of ``src``; both are landed under ``landing`` and staged,
-    the star is rebuilt and validated, and the run then fails when any request
-    failed, after landing everything that succeeded.
+    the SDMX documents of ``src`` and are landed under ``landing``.  Fetching is
+    all or nothing: when any request failed the run fails right after landing,
+    and nothing is staged.  Otherwise both feeds are staged and the star is
+    rebuilt and validated.
     """
     from annalist.sources import landing as L
 
     run_ts = run_ts or run_time()
     annual = L.extract_annual(spark, src.json_pages, f"{landing}/annual")
     series = L.extract_series(spark, src.sdmx_docs, src.series_ref, f"{landing}/series")
+    annual.raise_if_failed()
+    series.raise_if_failed()
     fed = Sources(annual_raw=annual.raw, series_raw=series.raw, json_pages=src.json_pages,
                   sdmx_docs=src.sdmx_docs, country_ref=src.country_ref,
                   indicator_ref=src.indicator_ref, series_ref=src.series_ref)
-    result = run_elt(spark, wh, fed, run_ts)
-    annual.raise_if_failed()
-    series.raise_if_failed()
-    return result
+    return run_elt(spark, wh, fed, run_ts)
 
 
 def main(argv: list[str]) -> int:
@@ -108,6 +108,7 @@ def main(argv: list[str]) -> int:
               file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("annalist-elt").getOrCreate()
+    prepare_local(spark)
     try:
         wh, src = Warehouse(spark, argv[1]), Sources.read(spark, argv[0])
         result = (run_from_responses(spark, wh, src, f"{argv[1]}/landing") if from_responses

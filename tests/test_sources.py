@@ -121,21 +121,27 @@ def test_json_roundtrip_is_exact(spark, scratch):
     assert any('"value":null' in line for line in lines)
 
 
-def test_run_from_responses_stages_extracted_records(spark, scratch):
+def test_run_from_responses_is_all_or_nothing(spark, scratch):
     from annalist.plans.pipeline import Sources, run_from_responses
     from annalist.plans.warehouse import Warehouse
 
     countries, indicators, series = G.catalogs(spark)
     rec = [dict(REC, countryiso3code="FRA", date="2020", value=1.25),
            dict(REC, countryiso3code="DEU", date="2020", value="2")]
-    pages = G.json_pages(spark, [(1, 7, 1, 1, 200, G.page_body(rec)),
-                                 (2, 8, 1, 1, 503, ""), (3, 8, 1, 2, 503, ""), (4, 8, 1, 3, 503, "")])
+    good = [(1, 7, 1, 1, 200, G.page_body(rec))]
+    failing = [(2, 8, 1, 1, 503, ""), (3, 8, 1, 2, 503, ""), (4, 8, 1, 3, 503, "")]
     docs = G.sdmx_docs(spark, {"001763852": [("sdmx", "2021-03", "101.5")]})
-    src = Sources(annual_raw=None, series_raw=None, json_pages=pages, sdmx_docs=docs,
-                  country_ref=countries, indicator_ref=indicators, series_ref=series)
+
+    def sources(rows):
+        return Sources(annual_raw=None, series_raw=None, json_pages=G.json_pages(spark, rows),
+                       sdmx_docs=docs, country_ref=countries, indicator_ref=indicators,
+                       series_ref=series)
+
     wh = Warehouse(spark, f"{scratch}/wh")
     with pytest.raises(Exception, match="1 annual requests failed: 8"):
-        run_from_responses(spark, wh, src, f"{scratch}/landing")
+        run_from_responses(spark, wh, sources(good + failing), f"{scratch}/landing")
+    assert wh.current_build() is None
+    run_from_responses(spark, wh, sources(good), f"{scratch}/landing")
     staged = {(r["country_code"], r["year"]): str(r["value"]) for r in wh.read("stg_annual").collect()}
     assert staged == {("FRA", 2020): "1.2500", ("DEU", 2020): "2.0000"}
     assert [r["period"] for r in wh.read("stg_series").collect()] == ["2021-03"]
