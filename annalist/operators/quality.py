@@ -142,13 +142,46 @@ def structural_report(tables: dict[str, DataFrame]) -> DataFrame:
                    check_column_bounds(tables)])
 
 
+def _bound_counts(table: str) -> list[tuple[str, Column]]:
+    widths = {"stg_annual": ANNUAL_WIDTHS, "stg_series": SERIES_WIDTHS}.get(table)
+    if widths is None:
+        return []
+    out = [(c, F.count_if(F.length(c) > w)) for c, w in widths.items()]
+    out.append(("value", F.count_if(F.abs(F.col("value")) >= F.lit(V.VALUE_LIMIT))))
+    return out
+
+
+def _table_checks(df: DataFrame, table: str) -> DataFrame:
+    """Emptiness, NULL and bound checks of one table from a single aggregation pass."""
+    cells = []
+    if table in EMPTINESS_NAMES:
+        cells.append(("not_empty", "", F.count(F.lit(1)), True))
+    cells += [("not_null", c, F.count_if(F.col(c).isNull()), False)
+              for c in REQUIRED_COLUMNS.get(table, [])]
+    cells += [("bounds", c, expr, False) for c, expr in _bound_counts(table)]
+    agg = df.agg(*[expr.alias(f"_c{i}") for i, (_, _, expr, _) in enumerate(cells)])
+    rows = F.array(*[F.struct(F.lit(check).alias("check_name"), F.lit(col).alias("column_name"),
+                              F.coalesce(F.col(f"_c{i}"), F.lit(0)).cast("long").alias("observed"),
+                              F.lit(positive).alias("_positive"))
+                     for i, (check, col, _, positive) in enumerate(cells)])
+    return agg.select(F.inline(rows)).select(
+        "check_name", F.lit(table).alias("table_name"), "column_name", "observed",
+        F.when(F.col("_positive"), F.col("observed") > 0).otherwise(F.col("observed") == 0)
+        .alias("passed"))
+
+
 def quality_report(tables: dict[str, DataFrame], records: DataFrame) -> DataFrame:
-    """Every check on staging, star and landed feeds; ``records`` as in required keys."""
-    return _union([check_not_empty(tables), check_required_keys(records),
+    """Every check on staging, star and landed feeds; ``records`` as in required keys.
+
+    The rows equal the union of the individual checks; emptiness, NULL and bound
+    checks of one table share one pass over it.
+    """
+    names = list(dict.fromkeys([*EMPTINESS_NAMES, *REQUIRED_COLUMNS]))
+    return _union([*[_table_checks(tables[t], t) for t in names],
+                   check_required_keys(records),
                    check_coverage(tables["annual_raw"], tables["country_ref"]),
                    check_row_count(tables["dim_country"], tables["country_ref"]),
-                   check_not_null(tables), check_unique(tables), check_foreign_keys(tables),
-                   check_column_bounds(tables)])
+                   check_unique(tables), check_foreign_keys(tables)])
 
 
 class QualityGateError(RuntimeError):
