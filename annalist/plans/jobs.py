@@ -75,12 +75,14 @@ def _star(spark, source_dir) -> ST.Star:
 # -- sources and landing --------------------------------------------------------
 @job
 def request_grid(spark, source_dir, host: str = RQ.DEFAULT_HOST):
+    """One fetch request per catalogued country and annual indicator, plus one per series."""
     src = Sources.read(spark, source_dir)
     return RQ.request_grid(src.country_ref, src.indicator_ref, src.series_ref, host)
 
 
 @job
 def unanswered_requests(spark, source_dir, host: str = RQ.DEFAULT_HOST):
+    """Planned requests with no recorded response, to find landing gaps."""
     src = Sources.read(spark, source_dir)
     grid = RQ.request_grid(src.country_ref, src.indicator_ref, src.series_ref, host)
     return RQ.unanswered_requests(grid, src.json_pages, src.sdmx_docs)
@@ -88,18 +90,21 @@ def unanswered_requests(spark, source_dir, host: str = RQ.DEFAULT_HOST):
 
 @job
 def fetch_annual_pages(spark, source_dir):
+    """Replay every annual request's fetch; land successful bodies; report each request."""
     return L.fetch_annual_pages(spark, read_source(spark, source_dir, "json_pages"),
                                 _area(spark, source_dir, "landing"))
 
 
 @job
 def fetch_sdmx_documents(spark, source_dir):
+    """Replay every series fetch; land the successful document; report each series."""
     return L.fetch_sdmx_documents(spark, read_source(spark, source_dir, "sdmx_docs"),
                                   _area(spark, source_dir, "landing"))
 
 
 @job
 def unwrap_pages(spark, source_dir):
+    """Raw annual records of the first successful attempt of every page, text as received."""
     return PG.unwrap_pages(read_source(spark, source_dir, "json_pages"))
 
 
@@ -119,18 +124,21 @@ def sdmx_observations(spark, source_dir):
 
 @job
 def raw_json_roundtrip(spark, source_dir):
+    """Land annual_raw as JSON Lines with NULL fields kept and read it back exactly."""
     return L.json_roundtrip(spark, read_source(spark, source_dir, "annual_raw"),
                             f"{_area(spark, source_dir, 'landing')}/annual_raw_jsonl")
 
 
 @job
 def extract_annual(spark, source_dir):
+    """Fetch, unwrap and land the records of every annual request that did not fail."""
     return L.extract_annual(spark, read_source(spark, source_dir, "json_pages"),
                             _area(spark, source_dir, "landing")).records
 
 
 @job
 def extract_series(spark, source_dir):
+    """Fetch, shred and land the observations of every series whose fetch succeeded."""
     src = Sources.read(spark, source_dir)
     return L.extract_series(spark, src.sdmx_docs, src.series_ref,
                             _area(spark, source_dir, "landing")).observations
@@ -138,6 +146,7 @@ def extract_series(spark, source_dir):
 
 @job
 def label_series(spark, source_dir):
+    """Every landed sub-annual record named from the series catalogue."""
     src = Sources.read(spark, source_dir)
     labelled = SX.label(src.series_raw.drop("series"), src.series_ref)
     return labelled.select("ingest_seq", "id_bank", "period", "value",
@@ -146,6 +155,7 @@ def label_series(spark, source_dir):
 
 @job
 def period_window(spark, source_dir, start: int = 2015, end: int = 2025):
+    """Landed annual records whose year lies in an inclusive window."""
     raw = read_source(spark, source_dir, "annual_raw")
     year = V.integer(F.col("date"))
     return raw.where(year.between(start, end))
@@ -154,11 +164,13 @@ def period_window(spark, source_dir, start: int = 2015, end: int = 2025):
 # -- staging --------------------------------------------------------------------
 @job
 def stage_annual(spark, source_dir):
+    """The staged annual rows: first write wins per country, indicator and year."""
     return warehouse(spark, source_dir).read("stg_annual").select(*STAGE_ANNUAL_COLUMNS)
 
 
 @job
 def stage_series(spark, source_dir):
+    """The staged sub-annual rows: first write wins per series id and period."""
     return warehouse(spark, source_dir).read("stg_series").select(*STAGE_SERIES_COLUMNS)
 
 
@@ -170,6 +182,7 @@ def _incremental(spark, source_dir, feed: str) -> Warehouse:
 
 @job
 def stage_annual_incremental(spark, source_dir, max_batches: int | None = None):
+    """Annual staging by landing day, resumable after the last committed day."""
     wh = _incremental(spark, source_dir, "annual")
     wh.stage_annual_incremental(read_source(spark, source_dir, "annual_raw"),
                                 max_batches=max_batches)
@@ -179,6 +192,7 @@ def stage_annual_incremental(spark, source_dir, max_batches: int | None = None):
 
 @job
 def stage_series_incremental(spark, source_dir, max_batches: int | None = None):
+    """Sub-annual staging by landing day, resumable after the last committed day."""
     wh = _incremental(spark, source_dir, "series")
     wh.stage_series_incremental(read_source(spark, source_dir, "series_raw"),
                                 max_batches=max_batches)
@@ -197,6 +211,7 @@ def _stream_source(spark, source_dir, name) -> tuple[str, str]:
 
 @job
 def stage_annual_stream(spark, source_dir):
+    """Annual staging from the landed table read as a checkpointed stream."""
     area = _area(spark, source_dir, "stream")
     wh = Warehouse(spark, f"{area}/warehouse")
     folder, pattern = _stream_source(spark, source_dir, "annual_raw")
@@ -206,6 +221,7 @@ def stage_annual_stream(spark, source_dir):
 
 @job
 def stage_series_stream(spark, source_dir):
+    """Sub-annual staging from the landed table read as a checkpointed stream."""
     area = _area(spark, source_dir, "stream")
     wh = Warehouse(spark, f"{area}/warehouse")
     folder, pattern = _stream_source(spark, source_dir, "series_raw")
@@ -215,6 +231,7 @@ def stage_series_stream(spark, source_dir):
 
 @job
 def streaming_landing_counts(spark, source_dir):
+    """Per UTC landing day, rows landed, staging candidates and quarantined rows."""
     area = _area(spark, source_dir, "stream")
     folder, pattern = _stream_source(spark, source_dir, "annual_raw")
     return STR.landing_counts(spark, folder, f"{area}/checkpoints/landing_counts",
@@ -224,27 +241,32 @@ def streaming_landing_counts(spark, source_dir):
 # -- star -------------------------------------------------------------------------
 @job
 def dim_country(spark, source_dir):
+    """The country dimension of the served star."""
     return _star(spark, source_dir).dim_country
 
 
 @job
 def dim_indicator(spark, source_dir):
+    """The indicator dimension of the served star."""
     return _star(spark, source_dir).dim_indicator
 
 
 @job
 def dim_time(spark, source_dir):
+    """The time dimension of the served star: annual, monthly and quarterly periods."""
     return _star(spark, source_dir).dim_time
 
 
 @job
 def fact_annual(spark, source_dir):
+    """Staged annual rows resolved to dimension ids, with natural keys."""
     wh = warehouse(spark, source_dir)
     return ST.fact_annual(wh.read("stg_annual"), wh.star())
 
 
 @job
 def fact_monthly(spark, source_dir):
+    """Staged monthly series rows resolved to dimension ids, with natural keys."""
     wh = warehouse(spark, source_dir)
     return ST.fact_monthly(wh.read("stg_series"), read_source(spark, source_dir, "series_ref"),
                            wh.star())
@@ -252,6 +274,7 @@ def fact_monthly(spark, source_dir):
 
 @job
 def fact_quarterly(spark, source_dir):
+    """Staged quarterly series rows resolved to dimension ids, with natural keys."""
     wh = warehouse(spark, source_dir)
     return ST.fact_quarterly(wh.read("stg_series"), read_source(spark, source_dir, "series_ref"),
                              wh.star())
@@ -259,22 +282,26 @@ def fact_quarterly(spark, source_dir):
 
 @job
 def fact_indicators(spark, source_dir):
+    """The mixed-grain fact table of the served star."""
     return _star(spark, source_dir).fact_indicators
 
 
 @job
 def rebuild_star(spark, source_dir):
+    """Rebuild and validate the star from staging; rows per star table."""
     wh = warehouse(spark, source_dir)
     return wh.rebuild_star(Sources.read(spark, source_dir).catalogs())
 
 
 @job
 def table_row_counts(spark, source_dir):
+    """Rows of each table of the served star."""
     return WH.table_row_counts(_star(spark, source_dir))
 
 
 @job
 def elt_full_run(spark, source_dir):
+    """The whole batch run into a fresh warehouse; returns its quality report."""
     wh = Warehouse(spark, _area(spark, source_dir, "elt"))
     return run_elt(spark, wh, Sources.read(spark, source_dir)).report
 
@@ -286,48 +313,57 @@ def _tables(spark, source_dir):
 
 @job
 def check_not_empty(spark, source_dir):
+    """Whether each landed feed and star table holds at least one row."""
     return Q.check_not_empty(_tables(spark, source_dir))
 
 
 @job
 def check_required_keys(spark, source_dir):
+    """JSON records lacking a required key; a key with a null value is present."""
     return Q.check_required_keys(PG.records_missing_keys(read_source(spark, source_dir, "json_pages")))
 
 
 @job
 def check_coverage(spark, source_dir):
+    """Catalogued countries that never occur in the landed annual feed."""
     src = Sources.read(spark, source_dir)
     return Q.check_coverage(src.annual_raw, src.country_ref)
 
 
 @job
 def check_row_count(spark, source_dir):
+    """Whether the country dimension has one row per catalogued country."""
     t = _tables(spark, source_dir)
     return Q.check_row_count(t["dim_country"], t["country_ref"])
 
 
 @job
 def check_not_null(spark, source_dir):
+    """NULLs in the required columns of the staging and star tables."""
     return Q.check_not_null(_tables(spark, source_dir))
 
 
 @job
 def check_unique(spark, source_dir):
+    """Repeated natural keys in the staging and star tables."""
     return Q.check_unique(_tables(spark, source_dir))
 
 
 @job
 def check_foreign_keys(spark, source_dir):
+    """Fact rows whose dimension ids are missing from their dimension."""
     return Q.check_foreign_keys(_tables(spark, source_dir))
 
 
 @job
 def check_column_bounds(spark, source_dir):
+    """Staged texts wider than declared and values beyond twenty digits."""
     return Q.check_column_bounds(_tables(spark, source_dir))
 
 
 @job
 def quality_report(spark, source_dir):
+    """All checks in one report, as written with the served star."""
     return warehouse(spark, source_dir).quality_report()
 
 
@@ -346,57 +382,68 @@ def quality_gate(spark, source_dir):
 # -- analytics --------------------------------------------------------------------
 @job
 def annual_indicator(spark, source_dir, code: str = A.INFLATION):
+    """One annual indicator for every country and year, by year then country name."""
     return A.annual_indicator(_star(spark, source_dir), code)
 
 
 @job
 def monthly_series(spark, source_dir, series: str = A.DEFAULT_MONTHLY):
+    """One monthly series with a first-of-month date, by year and month."""
     return A.monthly_series(_star(spark, source_dir), series)
 
 
 @job
 def quarterly_series(spark, source_dir, series: str = A.DEFAULT_QUARTERLY):
+    """One quarterly series, by year and quarter."""
     return A.quarterly_series(_star(spark, source_dir), series)
 
 
 @job
 def peak_observation(spark, source_dir, code: str = A.INFLATION):
+    """The annual observation with the largest value of one indicator."""
     return A.peak_observation(_star(spark, source_dir), code)
 
 
 @job
 def peak_summary(spark, source_dir, code: str = A.INFLATION):
+    """The peak observation labelled with its value to one decimal."""
     return A.peak_summary(_star(spark, source_dir), code)
 
 
 @job
 def chart_inflation(spark, source_dir):
+    """Dataset of the inflation chart."""
     return A.annual_indicator(_star(spark, source_dir), A.INFLATION)
 
 
 @job
 def chart_unemployment(spark, source_dir):
+    """Dataset of the unemployment chart."""
     return A.annual_indicator(_star(spark, source_dir), A.UNEMPLOYMENT)
 
 
 @job
 def chart_gdp(spark, source_dir):
+    """Dataset of the GDP chart, with values in billions."""
     return A.with_billions(A.annual_indicator(_star(spark, source_dir), A.GDP))
 
 
 @job
 def chart_monthly_cpi(spark, source_dir):
+    """Dataset of the monthly price index chart."""
     return A.monthly_series(_star(spark, source_dir), A.DEFAULT_MONTHLY)
 
 
 @job
 def peak_per_country(spark, source_dir, code: str = A.INFLATION):
+    """Each country's peak year and value of one annual indicator."""
     return A.peak_per_country(_star(spark, source_dir), code)
 
 
 @job
 def same_year_gap(spark, source_dir, code: str = A.UNEMPLOYMENT, country_a: str | None = None,
                   country_b: str | None = None):
+    """The gap between two countries in every year both report one indicator."""
     star = _star(spark, source_dir)
     if country_a is None or country_b is None:
         picked = {r["country_id"]: r["country_code"] for r in
@@ -408,129 +455,154 @@ def same_year_gap(spark, source_dir, code: str = A.UNEMPLOYMENT, country_a: str
 
 @job
 def period_change(spark, source_dir, code: str = A.GDP, start: int = 2015, end: int = 2024):
+    """Per country, change of one annual indicator between two years."""
     return A.period_change(_star(spark, source_dir), code, start, end)
 
 
 @job
 def yoy_change(spark, source_dir):
+    """Year-over-year change of every annual series."""
     return A.yoy_change(_star(spark, source_dir))
 
 
 @job
 def monthly_change(spark, source_dir):
+    """Twelve-month percent change of every monthly series."""
     return A.monthly_change(_star(spark, source_dir))
 
 
 @job
 def quarterly_change(spark, source_dir):
+    """Percent change of every quarterly series against a year earlier."""
     return A.quarterly_change(_star(spark, source_dir))
 
 
 @job
 def country_rank_per_year(spark, source_dir, code: str = A.INFLATION):
+    """Countries ranked by one annual indicator within each year."""
     return A.country_rank_per_year(_star(spark, source_dir), code)
 
 
 @job
 def annual_mean_of_monthly(spark, source_dir):
+    """Calendar-year mean of every monthly series, without filling months."""
     return A.annual_mean_of_monthly(_star(spark, source_dir))
 
 
 @job
 def quarterly_mean_of_monthly(spark, source_dir):
+    """Calendar-quarter mean of every monthly series, without filling months."""
     return A.quarterly_mean_of_monthly(_star(spark, source_dir))
 
 
 @job
 def rolling_12m_mean(spark, source_dir):
+    """Trailing twelve-month mean of every monthly series."""
     return A.rolling_12m_mean(_star(spark, source_dir))
 
 
 @job
 def coverage_matrix(spark, source_dir):
+    """Years present, first, last and missing of every annual series."""
     return A.coverage_matrix(_star(spark, source_dir))
 
 
 @job
 def series_gap_report(spark, source_dir):
+    """Periods present, first, last and missing of every sub-annual series."""
     return A.series_gap_report(_star(spark, source_dir))
 
 
 @job
 def latest_value(spark, source_dir):
+    """Latest reported annual value of every series."""
     return A.latest_value(_star(spark, source_dir))
 
 
 @job
 def rebase_index(spark, source_dir, base_year: int = 2015):
+    """Every monthly series rebased to 100 in a base year."""
     return A.rebase_index(_star(spark, source_dir), base_year)
 
 
 @job
 def country_year_panel(spark, source_dir):
+    """The four headline annual indicators side by side per country and year."""
     return A.country_year_panel(_star(spark, source_dir))
 
 
 @job
 def indicator_correlation(spark, source_dir):
+    """Per country, correlation of inflation and unemployment."""
     return A.indicator_correlation(_star(spark, source_dir))
 
 
 @job
 def trend_fit(spark, source_dir):
+    """Least-squares linear trend of every annual series."""
     return A.trend_fit(_star(spark, source_dir))
 
 
 @job
 def approx_value_quantiles(spark, source_dir):
+    """Approximate quartiles of every indicator's annual values."""
     return A.approx_value_quantiles(_star(spark, source_dir))
 
 
 @job
 def approx_distinct_keys(spark, source_dir):
+    """Estimated distinct country-year keys per indicator in the landed feed."""
     return STA.approx_distinct_keys(read_source(spark, source_dir, "annual_raw"))
 
 
 @job
 def approx_heavy_countries(spark, source_dir, min_share: float = 0.05):
+    """Country codes holding at least a given share of the landed rows."""
     return STA.approx_heavy_countries(read_source(spark, source_dir, "annual_raw"), min_share)
 
 
 @job
 def country_clusters(spark, source_dir, k: int = 4):
+    """Countries grouped by recent inflation, unemployment and growth."""
     return STA.country_clusters(_star(spark, source_dir), k)
 
 
 @job
 def next_year_forecast(spark, source_dir):
+    """Next year's value of each headline indicator per country."""
     return STA.next_year_forecast(_star(spark, source_dir))
 
 
 # -- audits -----------------------------------------------------------------------
 @job
 def period_shape_audit(spark, source_dir):
+    """Staged sub-annual periods by whether their shape yields a fact."""
     wh = warehouse(spark, source_dir)
     return AU.period_shape_audit(wh.read("stg_series"), read_source(spark, source_dir, "series_ref"))
 
 
 @job
 def value_parse_audit(spark, source_dir):
+    """Every landed value text classified, per feed."""
     return AU.value_parse_audit({"annual_raw": read_source(spark, source_dir, "annual_raw"),
                                  "series_raw": read_source(spark, source_dir, "series_raw")})
 
 
 @job
 def indicator_name_conflicts(spark, source_dir):
+    """Staged annual codes with several names or a NULL name."""
     return AU.indicator_name_conflicts(warehouse(spark, source_dir).read("stg_annual"))
 
 
 @job
 def series_catalog_check(spark, source_dir):
+    """Series names shared by several catalogue ids and whether they agree."""
     return ST.series_catalog_conflicts(read_source(spark, source_dir, "series_ref"))
 
 
 @job
 def dropped_rows_report(spark, source_dir):
+    """Staged rows that yield no fact, by reason."""
     wh = warehouse(spark, source_dir)
     src = Sources.read(spark, source_dir)
     return AU.dropped_rows_report(wh.read("stg_annual"), wh.read("stg_series"), src.country_ref,
@@ -539,22 +611,26 @@ def dropped_rows_report(spark, source_dir):
 
 @job
 def revision_log(spark, source_dir):
+    """Landed annual records ignored because an earlier record claimed their key."""
     staged = warehouse(spark, source_dir).read("stg_annual")
     return AU.revision_log(read_source(spark, source_dir, "annual_raw"), staged)
 
 
 @job
 def revision_anomalies(spark, source_dir, threshold: float = 0.1):
+    """Revisions moving a staged value by more than a relative threshold."""
     staged = warehouse(spark, source_dir).read("stg_annual")
     return AU.revision_anomalies(read_source(spark, source_dir, "annual_raw"), threshold, staged)
 
 
 @job
 def landing_duplicates(spark, source_dir):
+    """Rows landed twice, identical in every column, per raw table."""
     return AU.landing_duplicates({name: read_source(spark, source_dir, name) for name in
                                   ["annual_raw", "series_raw", "sdmx_docs", "json_pages"]})
 
 
 @job
 def fetch_retry_stats(spark, source_dir):
+    """Recorded fetch attempts by attempt number and status."""
     return AU.fetch_retry_stats(read_source(spark, source_dir, "json_pages"))
