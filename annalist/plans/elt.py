@@ -1,7 +1,7 @@
 """The whole batch run: create tables, stage both feeds, rebuild the star,
 validate it and write the quality report.
 
-Run it as ``python -m annalist.plans.pipeline [--from-responses] SOURCE_DIR
+Run it as ``python -m annalist.plans.elt [--from-responses] SOURCE_DIR
 WAREHOUSE_DIR``; it exits with status 1 when any step or the quality gate fails,
 leaving the previously served star in place.  With ``--from-responses`` the
 records are first extracted from the recorded API responses instead of being
@@ -104,7 +104,7 @@ def main(argv: list[str]) -> int:
     from_responses = "--from-responses" in argv
     argv = [a for a in argv if a != "--from-responses"]
     if len(argv) != 2:
-        print("usage: python -m annalist.plans.pipeline [--from-responses] SOURCE_DIR WAREHOUSE_DIR",
+        print("usage: python -m annalist.plans.elt [--from-responses] SOURCE_DIR WAREHOUSE_DIR",
               file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("annalist-elt").getOrCreate()

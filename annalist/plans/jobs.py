@@ -24,7 +24,7 @@ from annalist.operators import audits as AU
 from annalist.operators import quality as Q
 from annalist.operators import star as ST
 from annalist.operators import stats as STA
-from annalist.plans.pipeline import Sources, check_tables, run_elt
+from annalist.plans.elt import Sources, check_tables, run_elt
 from annalist.plans import warehouse as WH
 from annalist.plans.warehouse import Warehouse
 from annalist.schemas import REPORT

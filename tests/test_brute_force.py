@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from annalist.operators import star as ST
 from annalist.plans import jobs
-from annalist.plans.pipeline import Sources, run_elt
+from annalist.plans.elt import Sources, run_elt
 from annalist.plans.warehouse import Warehouse
 from annalist.session import read_source
 from tests.conftest import assert_same_rows, duck

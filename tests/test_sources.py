@@ -122,7 +122,7 @@ def test_json_roundtrip_is_exact(spark, scratch):
 
 
 def test_run_from_responses_is_all_or_nothing(spark, scratch):
-    from annalist.plans.pipeline import Sources, run_from_responses
+    from annalist.plans.elt import Sources, run_from_responses
     from annalist.plans.warehouse import Warehouse
 
     countries, indicators, series = G.catalogs(spark)
