@@ -90,8 +90,8 @@ def likely_similar(one: np.ndarray, size: int, others: np.ndarray, sizes: np.nda
     return above * dp / p + below * dq / q - equal * (dp + dq) / np.maximum(1 - p - q, 1e-9) >= 0
 
 
-def link_members(sets: list[np.ndarray], sketches: np.ndarray, groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join the members of a chunk into its connected components.
+def link_groups(sets: list[np.ndarray], sketches: np.ndarray, groups: np.ndarray, percent: int) -> list[list[int]]:
+    """The connected components of a chunk, each as a list of the groups it joins.
 
     Members of the same group in ``groups`` count as joined already.  Each member is
     compared only with those that nothing has reached so far.
@@ -104,11 +104,12 @@ def link_members(sets: list[np.ndarray], sketches: np.ndarray, groups: np.ndarra
     order = np.argsort(groups, kind="stable")
     bounds = np.flatnonzero(np.r_[True, np.diff(groups[order]) != 0, True])
     joined = {int(groups[order[a]]): order[a:b] for a, b in zip(bounds, bounds[1:])}
-    waiting, links = np.ones(len(sets), bool), []
+    waiting, components = np.ones(len(sets), bool), []
     for first in range(len(sets)):
         if not waiting[first]:
             continue
-        queue = list(joined[int(groups[first])])
+        components.append(component := [int(groups[first])])
+        queue = list(joined[component[0]])
         waiting[queue] = False
         while queue:
             at = queue.pop()
@@ -126,11 +127,11 @@ def link_members(sets: list[np.ndarray], sketches: np.ndarray, groups: np.ndarra
             marked[own] = False
             for found in near[100 * shared >= percent * (sizes[at] + sizes[near] - shared)]:
                 if waiting[found]:
-                    links.append((at, int(found)))
-                    reached = joined[int(groups[found])]
+                    component.append(int(groups[found]))
+                    reached = joined[component[-1]]
                     waiting[reached] = False
                     queue.extend(reached)
-    return links
+    return components
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -160,15 +161,18 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _compare(members: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Links ``a, b`` between nodes found within each group of ``keys``."""
+    """Links ``a, b`` found within each group of ``keys``, between values of ``joined``.
+
+    Nodes of the same ``joined`` are known to belong together.
+    """
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.drop_duplicates("node").sort_values(["hub", "node"], ascending=[False, True])
         shingles = Shingles()
         sketches = np.frombuffer(b"".join(part["sketch"]), "<u2").reshape(-1, REGISTERS)
-        groups = part["joined"].factorize()[0]
-        nodes = list(part["node"])
-        links = link_members([shingles.of(t) for t in part["text"]], sketches, groups, percent)
-        return pd.DataFrame([(nodes[a], nodes[b]) for a, b in links], columns=["a", "b"])
+        groups, labels = part["joined"].factorize()
+        found = link_groups([shingles.of(t) for t in part["text"]], sketches, groups, percent)
+        joined = [sorted(labels[g] for g in component) for component in found]
+        return pd.DataFrame([(label, least) for least, *more in joined for label in more], columns=["a", "b"])
 
     return (members.select(*keys, "node", "sketch", "text", "hub", "joined")
             .groupBy(*keys).applyInPandas(compare, "a binary, b binary"))
@@ -215,13 +219,15 @@ def near_duplicates(docs: DataFrame, *, percent: int = 75) -> DataFrame:
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     dealt = members.withColumn("joined", F.col("node")).withColumn("chunk", F.explode(
         F.when(F.col("hub"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(chunk))))
-    links = stored(_compare(dealt, ["cluster", "chunk"], percent), "links")
-    components = connected_components(links)
+    components = connected_components(_compare(dealt, ["cluster", "chunk"], percent))
 
     large = members.filter("chunks > 1")
     if not large.isEmpty():
-        more = stored(_compare(_across(large, components), ["cluster", "one", "other"], percent), "links")
-        components = connected_components(links.unionByName(more))
+        joined = connected_components(_compare(_across(large, components), ["cluster", "one", "other"], percent))
+        alone = joined.join(components, "node", "left_anti")
+        components = stored(
+            components.join(joined.select(F.col("node").alias("component"), F.col("component").alias("wider")), "component", "left")
+            .select("node", F.coalesce("wider", "component").alias("component")).unionByName(alone), "components")
 
     rooted = (sketched.select("doc_id", "row_key", "n_shingles", "node").join(components, "node", "left")
               .select("doc_id", "row_key", "n_shingles", F.coalesce("component", "node").alias("root")))
