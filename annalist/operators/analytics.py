@@ -41,9 +41,9 @@ def facts_view(star: Star, period_type: str | None = None,
         facts = facts.where(F.col("indicator_id").isin(ids))
     countries = star.dim_country.select("country_id", "country_code", "country_name")
     return (facts
-            .join(star.lookup("dim_indicator", indicators), "indicator_id")
-            .join(star.lookup("dim_time", times), "time_id")
-            .join(star.lookup("dim_country", countries), "country_id")
+            .join((indicators), "indicator_id")
+            .join((times), "time_id")
+            .join((countries), "country_id")
             .select("country_code", "country_name", "indicator_code", "period_type",
                     "year", "month", "quarter", "value"))
 

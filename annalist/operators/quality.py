@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annalist.functions import values as V
-from annalist.operators.sizing import bounded
 from annalist.operators.staging import ANNUAL_WIDTHS, SERIES_WIDTHS
 from annalist.operators.star import WAREHOUSE_CTES_SQL
 
@@ -119,7 +118,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     fact = tables["fact_indicators"]
     frames = []
     for col, dim in FOREIGN_KEYS:
-        ids = bounded(tables[dim].select(col).distinct())
+        ids = tables[dim].select(col).distinct()
         orphans = fact.select(col).join(ids, col, "left_anti")
         frames.append(orphans.agg(*_row("foreign_key", "fact_indicators", col, F.count(F.lit(1)))))
     return _union(frames)

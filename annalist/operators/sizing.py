@@ -1,37 +1,17 @@
-"""Size checks that guard broadcasts and single-task numbering.
-
-A side is broadcast only after its row count has been measured below a limit;
-beyond the limit the plan falls back to a shuffle join, which adaptive query
-execution may still turn into a broadcast at run time when the data allows.
-"""
+"""Numbering of rows across partitions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows above which a lookup side is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-# Rows above which sequential ids are assigned partition by partition.
-WINDOW_ROW_LIMIT = 5_000_000
-
-
-def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when its measured row count is at most ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
-def sequential_ids(df: DataFrame, order_cols: list[str], id_col: str,
-                   max_window_rows: int = WINDOW_ROW_LIMIT) -> DataFrame:
+def sequential_ids(df: DataFrame, order_cols: list[str], id_col: str) -> DataFrame:
     """Number rows 1.. in ``order_cols`` order as an INT column ``id_col``.
 
-    Small tables use one ordered window.  Larger ones are range-partitioned and
-    numbered per partition, then shifted by the sizes of earlier partitions, so
-    no task ever holds more than its own partition.
+    Rows are range-partitioned and numbered per partition, then shifted by the sizes
+    of earlier partitions, so no task ever holds more than its own partition.
     """
-    if df.count() <= max_window_rows:
-        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-        return df.withColumn(id_col, F.row_number().over(w).cast("int"))
     ranged = (df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order_cols])
               .withColumn("_part", F.spark_partition_id()))
     local = Window.partitionBy("_part").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
@@ -40,6 +20,6 @@ def sequential_ids(df: DataFrame, order_cols: list[str], id_col: str,
         "_offset", F.coalesce(F.sum("count").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))).select("_part", "_offset")
     return (ranged.withColumn("_local", F.row_number().over(local))
-            .join(F.broadcast(offsets), "_part")
+            .join(offsets, "_part")
             .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_part", "_local", "_offset"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalist.functions import periods as P
-from annalist.operators.sizing import BROADCAST_ROW_LIMIT, bounded, sequential_ids
+from annalist.operators.sizing import sequential_ids
 from annalist.operators.staging import STAGED_ANNUAL_SQL, STAGED_SERIES_SQL
 
 ANNUAL_SOURCE = "annual_api"
@@ -42,15 +42,6 @@ class Star:
         return {"dim_country": self.dim_country, "dim_indicator": self.dim_indicator,
                 "dim_time": self.dim_time, "fact_indicators": self.fact_indicators}
 
-    def rows(self, name: str) -> int:
-        if name not in self._rows:
-            self._rows[name] = getattr(self, name).count()
-        return self._rows[name]
-
-    def lookup(self, name: str, df: DataFrame) -> DataFrame:
-        """``df``, derived from dimension ``name``, broadcast when the dimension is small."""
-        return F.broadcast(df) if self.rows(name) <= BROADCAST_ROW_LIMIT else df
-
 
 def dim_country(country_ref: DataFrame) -> DataFrame:
     """One row per catalogued country; its id is the catalogue position."""
@@ -61,7 +52,7 @@ def dim_country(country_ref: DataFrame) -> DataFrame:
 def indicator_rows(stg_annual: DataFrame, indicator_ref: DataFrame,
                    series_ref: DataFrame) -> DataFrame:
     """Indicator dimension rows before numbering and before the conflict check."""
-    units = bounded(indicator_ref.select("indicator_code", "unit"))
+    units = indicator_ref.select("indicator_code", "unit")
     annual = (stg_annual.select("indicator_code", "indicator_name").distinct()
               .join(units, "indicator_code", "left")
               .withColumn("source", F.lit(ANNUAL_SOURCE)))
@@ -99,9 +90,9 @@ def resolve_series(stg_series: DataFrame, series_ref: DataFrame) -> DataFrame:
 
     ``period_type`` is NULL for ids missing from the catalogue.
     """
-    ref = bounded(series_ref.select(
+    ref = series_ref.select(
         "id_bank", F.col("series").alias("indicator_code"),
-        F.col("country_code").alias("series_country"), "period_type"))
+        F.col("country_code").alias("series_country"), "period_type")
     resolved = stg_series.join(ref, "id_bank", "left")
     ok = P.shape_ok(F.col("period"), F.col("period_type"))
     return (resolved
@@ -153,10 +144,9 @@ def _require_consistent_catalog(series_ref: DataFrame) -> None:
 
 def fact_annual(stg_annual: DataFrame, dims: Star) -> DataFrame:
     """Staged annual rows resolved to dimension ids; unknown countries vanish."""
-    countries = dims.lookup("dim_country", dims.dim_country.select("country_id", "country_code"))
-    indicators = dims.lookup("dim_indicator",
-                             dims.dim_indicator.select("indicator_id", "indicator_code"))
-    years = dims.lookup("dim_time", dims.dim_time.where(F.col("period_type") == "annual")
+    countries = (dims.dim_country.select("country_id", "country_code"))
+    indicators = (dims.dim_indicator.select("indicator_id", "indicator_code"))
+    years = (dims.dim_time.where(F.col("period_type") == "annual")
                         .select("time_id", "year"))
     return (stg_annual.select("country_code", "indicator_code", "year", "value")
             .join(countries, "country_code")
@@ -171,10 +161,9 @@ def _fact_sub_annual(stg_series: DataFrame, series_ref: DataFrame, dims: Star,
                      resolved: DataFrame | None = None) -> DataFrame:
     if not checked:
         _require_consistent_catalog(series_ref)
-    countries = dims.lookup("dim_country", dims.dim_country.select("country_id", "country_code"))
-    indicators = dims.lookup("dim_indicator",
-                             dims.dim_indicator.select("indicator_id", "indicator_code"))
-    times = dims.lookup("dim_time", dims.dim_time.where(F.col("period_type") == grain)
+    countries = (dims.dim_country.select("country_id", "country_code"))
+    indicators = (dims.dim_indicator.select("indicator_id", "indicator_code"))
+    times = (dims.dim_time.where(F.col("period_type") == grain)
                         .select("time_id", "year", F.col(part)))
     resolved = resolved if resolved is not None else resolve_series(stg_series, series_ref)
     cands = (resolved

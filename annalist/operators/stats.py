@@ -40,8 +40,7 @@ def country_profiles(star: Star, recent_years: int = 5) -> DataFrame:
     """Per country: mean inflation, unemployment and GDP growth over its recent years."""
     facts = facts_view(star, "annual", [INFLATION, UNEMPLOYMENT, GDP])
     last = facts.agg(F.max("year")).first()[0]
-    if last is None:
-        return facts.select("country_code").limit(0)
+    last = last or 0
     w = Window.partitionBy("country_code").orderBy("year")
     gdp = (facts.where(F.col("indicator_code") == GDP)
            .withColumn("_py", F.lag("year").over(w)).withColumn("_pv", F.lag("value").over(w))
@@ -55,25 +54,29 @@ def country_profiles(star: Star, recent_years: int = 5) -> DataFrame:
     mean = lambda code: F.avg(F.when(F.col("indicator_code") == code, F.col("x")))
     return (recent.groupBy("country_code")
             .agg(mean(INFLATION).alias("inflation"), mean(UNEMPLOYMENT).alias("unemployment"),
-                 mean("growth").alias("gdp_growth"))
-            .dropna())
+                 mean("growth").alias("gdp_growth")))
 
 
 def country_clusters(star: Star, k: int = 4, recent_years: int = 5, seed: int = 7) -> DataFrame:
-    """Group countries with similar recent profiles by k-means on standardised features."""
+    """Group all countries with similar recent profiles by k-means on standardised features.
+
+    A feature that a country lacks is NULL in the result and counts as the mean of the
+    other countries, so it neither sets the country apart nor leaves it out.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     # Profiles are one small row per country; k-means passes over them repeatedly.
-    profiles = country_profiles(star, recent_years).cache()
-    n = profiles.count()
+    features = ["inflation", "unemployment", "gdp_growth"]
+    profiles = (star.dim_country.select("country_code").distinct()
+                .join(country_profiles(star, recent_years), "country_code", "left").cache())
+    n, *means = profiles.agg(F.count(F.lit(1)), *[F.coalesce(F.avg(f), F.lit(0.0)) for f in features]).first()
     if n < 2:
-        return profiles.select("country_code", F.lit(0).alias("cluster"), "inflation",
-                               "unemployment", "gdp_growth")
-    features = VectorAssembler(inputCols=["inflation", "unemployment", "gdp_growth"],
-                               outputCol="_raw").transform(profiles)
+        return profiles.select("country_code", F.lit(0).alias("cluster"), *features)
+    filled = profiles.select("*", *[F.coalesce(f, F.lit(m)).alias(f"_{f}") for f, m in zip(features, means)])
+    vectors = VectorAssembler(inputCols=[f"_{f}" for f in features], outputCol="_raw").transform(filled)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True,
-                            withStd=True).fit(features).transform(features)
+                            withStd=True).fit(vectors).transform(vectors)
     model = KMeans(k=min(k, n), seed=seed, featuresCol="_features",
                    predictionCol="cluster").fit(scaled)
     out = model.transform(scaled).select("country_code", F.col("cluster").cast("int"),
@@ -81,31 +84,23 @@ def country_clusters(star: Star, k: int = 4, recent_years: int = 5, seed: int =
     return out
 
 
-def next_year_forecast(star: Star, history: int = 10) -> DataFrame:
+def next_year_forecast(star: Star) -> DataFrame:
     """Next year's value of each headline indicator per country.
 
-    A least-squares line through the last ``history`` annual facts is
-    extended one year past the last one; with a single fact the last value
-    is carried forward.
+    The last value is moved on by the average yearly change over the whole history;
+    with a single fact it is carried forward.
     """
     facts = facts_view(star, "annual", list(HEADLINE.values()))
-    recent = Window.partitionBy(*SERIES_KEY).orderBy(F.col("year").desc())
-    last = facts.withColumn("_rn", F.row_number().over(recent)).where(F.col("_rn") <= history)
-    x, y = F.col("year").cast("double"), F.col("value").cast("double")
-    fit = last.groupBy(*SERIES_KEY).agg(
-        F.count(F.lit(1)).cast("int").alias("n"), F.max("year").alias("last_year"),
-        F.max(F.struct("year", "value")).alias("_l"),
-        F.covar_pop(x, y).alias("_cxy"), F.var_pop(x).alias("_vx"),
-        F.avg(x).alias("_mx"), F.avg(y).alias("_my"))
-    target = (F.col("last_year") + 1).cast("double")
-    slope = F.col("_cxy") / F.col("_vx")
-    trend = F.col("_my") + slope * (target - F.col("_mx"))
-    use_trend = (F.col("n") >= 2) & (F.col("_vx") > 0)
-    return fit.select(
-        *SERIES_KEY, "n", "last_year", F.col("_l.value").alias("last_value"),
-        (F.col("last_year") + 1).alias("forecast_year"),
-        F.when(use_trend, trend).otherwise(F.col("_l.value").cast("double")).alias("forecast"),
-        F.when(use_trend, F.lit("linear_trend")).otherwise(F.lit("last_value")).alias("method"))
+    point = F.struct("year", F.col("value").alias("value"))
+    ends = facts.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).cast("int").alias("n"),
+                                          F.min(point).alias("_first"), F.max(point).alias("_last"))
+    first, last = F.col("_first.value").cast("double"), F.col("_last.value").cast("double")
+    years = F.col("_last.year") - F.col("_first.year")
+    return ends.select(
+        *SERIES_KEY, "n", F.col("_last.year").alias("last_year"), F.col("_last.value").alias("last_value"),
+        (F.col("_last.year") + 1).alias("forecast_year"),
+        F.when(years > 0, last + (last - first) / years).otherwise(last).alias("forecast"),
+        F.when(years > 0, F.lit("average_change")).otherwise(F.lit("last_value")).alias("method"))
 
 
 # Countries holding at least 5% of the landed annual rows, as DuckDB SQL.

@@ -59,6 +59,15 @@ class RunResult:
     report: DataFrame
 
 
+def rebuild(wh: Warehouse, src: Sources, run_ts: datetime | None = None) -> DataFrame:
+    """Rebuild the star and write the full quality report with it; rows per star table."""
+    records = records_missing_keys(src.json_pages)
+    feeds = {"annual_raw": src.annual_raw, "series_raw": src.series_raw,
+             "country_ref": src.country_ref}
+    return wh.rebuild_star(src.catalogs(), run_ts,
+                           report=lambda tables: Q.quality_report({**feeds, **tables}, records))
+
+
 def run_elt(spark: SparkSession, wh: Warehouse, src: Sources,
             run_ts: datetime | None = None) -> RunResult:
     """Stage, rebuild, validate and report; a rerun on the same input inserts nothing.
@@ -69,11 +78,7 @@ def run_elt(spark: SparkSession, wh: Warehouse, src: Sources,
     wh.ensure_tables()
     annual = wh.stage_annual(src.annual_raw, run_ts)
     series = wh.stage_series(src.series_raw, run_ts)
-    records = records_missing_keys(src.json_pages)
-    feeds = {"annual_raw": src.annual_raw, "series_raw": src.series_raw,
-             "country_ref": src.country_ref}
-    wh.rebuild_star(src.catalogs(), run_ts,
-                    report=lambda tables: Q.quality_report({**feeds, **tables}, records))
+    rebuild(wh, src, run_ts)
     return RunResult(annual=annual, series=series, report=wh.quality_report())
 
 

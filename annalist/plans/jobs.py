@@ -24,18 +24,18 @@ from annalist.operators import audits as AU
 from annalist.operators import quality as Q
 from annalist.operators import star as ST
 from annalist.operators import stats as STA
-from annalist.plans.elt import Sources, check_tables, run_elt
+from annalist.plans.elt import Sources, check_tables, rebuild, run_elt
 from annalist.plans import warehouse as WH
 from annalist.plans.warehouse import Warehouse
 from annalist.schemas import REPORT
-from annalist.session import prepare_local, read_source, run_folder, source_key, workspace
+from annalist.session import prepare_local, read_source, run_folder, source_key, source_state, workspace
 from annalist.sources import landing as L
 from annalist.sources import pages as PG
 from annalist.sources import requests as RQ
 from annalist.sources import sdmx as SX
 from annalist.streaming import staging as STR
 
-_BUILT: dict[tuple[str, str], Warehouse] = {}
+_BUILT: dict[tuple[str, str], tuple[tuple, Warehouse]] = {}
 _LOCK = threading.Lock()
 
 STAGE_ANNUAL_COLUMNS = ["country_code", "indicator_code", "indicator_name", "year", "value",
@@ -57,15 +57,21 @@ def _area(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse loaded from ``source_dir``, built on first use in this application."""
+    """The warehouse loaded from ``source_dir``.
+
+    It is loaded on first use in this application and again whenever the source tables
+    have changed since: new keys are staged and the star is rebuilt.
+    """
     prepare_local(spark)
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
     with _LOCK:
-        if key not in _BUILT:
-            wh = Warehouse(spark, _area(spark, source_dir, "warehouse"))
+        state = source_state(spark, source_dir, tuple(Sources.__annotations__))
+        built, wh = _BUILT.get(key, (None, None))
+        if built != state:
+            wh = wh or Warehouse(spark, _area(spark, source_dir, "warehouse"))
             run_elt(spark, wh, Sources.read(spark, source_dir))
-            _BUILT[key] = wh
-        return _BUILT[key]
+            _BUILT[key] = (state, wh)
+        return wh
 
 
 def _star(spark, source_dir) -> ST.Star:
@@ -89,17 +95,17 @@ def unanswered_requests(spark, source_dir, host: str = RQ.DEFAULT_HOST):
 
 
 @job
-def fetch_annual_pages(spark, source_dir):
+def fetch_annual_pages(spark, source_dir, fail: bool = False):
     """Replay every annual request's fetch; land successful bodies; report each request."""
     return L.fetch_annual_pages(spark, read_source(spark, source_dir, "json_pages"),
-                                _area(spark, source_dir, "landing"))
+                                _area(spark, source_dir, "landing"), fail)
 
 
 @job
-def fetch_sdmx_documents(spark, source_dir):
+def fetch_sdmx_documents(spark, source_dir, fail: bool = False):
     """Replay every series fetch; land the successful document; report each series."""
     return L.fetch_sdmx_documents(spark, read_source(spark, source_dir, "sdmx_docs"),
-                                  _area(spark, source_dir, "landing"))
+                                  _area(spark, source_dir, "landing"), fail)
 
 
 @job
@@ -130,18 +136,24 @@ def raw_json_roundtrip(spark, source_dir):
 
 
 @job
-def extract_annual(spark, source_dir):
+def extract_annual(spark, source_dir, fail: bool = False):
     """Fetch, unwrap and land the records of every annual request that did not fail."""
-    return L.extract_annual(spark, read_source(spark, source_dir, "json_pages"),
-                            _area(spark, source_dir, "landing")).records
+    extract = L.extract_annual(spark, read_source(spark, source_dir, "json_pages"),
+                               _area(spark, source_dir, "landing"))
+    if fail:
+        extract.raise_if_failed()
+    return extract.records
 
 
 @job
-def extract_series(spark, source_dir):
+def extract_series(spark, source_dir, fail: bool = False):
     """Fetch, shred and land the observations of every series whose fetch succeeded."""
     src = Sources.read(spark, source_dir)
-    return L.extract_series(spark, src.sdmx_docs, src.series_ref,
-                            _area(spark, source_dir, "landing")).observations
+    extract = L.extract_series(spark, src.sdmx_docs, src.series_ref,
+                               _area(spark, source_dir, "landing"))
+    if fail:
+        extract.raise_if_failed()
+    return extract.observations
 
 
 @job
@@ -290,7 +302,7 @@ def fact_indicators(spark, source_dir):
 def rebuild_star(spark, source_dir):
     """Rebuild and validate the star from staging; rows per star table."""
     wh = warehouse(spark, source_dir)
-    return wh.rebuild_star(Sources.read(spark, source_dir).catalogs())
+    return rebuild(wh, Sources.read(spark, source_dir))
 
 
 @job

@@ -27,9 +27,6 @@ from annalist.schemas import (BATCH_LOG, LOAD_LOG, QUARANTINE, REPORT, STAR_TABL
                               WAREHOUSE_TABLES)
 from annalist.session import run_id, run_time
 
-# Fact rows from which the fact table is also split into indicator folders.
-FACT_FOLDER_ROWS = 200_000_000
-
 BUILD_LOG = T.StructType([T.StructField("build", T.StringType()),
                           T.StructField("built_at", T.TimestampType())])
 
@@ -150,12 +147,14 @@ class Warehouse:
         log_name = f"{table}_batches"
         last = self.read(log_name).agg(F.max("batch_day")).first()[0]
         pending = classified.withColumn("batch_day", utc_day(F.col("landed_at")))
-        if last is not None:
-            pending = pending.where(F.col("batch_day") > F.lit(last))
         days = pending.select("batch_day").distinct()
+        if last is not None:
+            # More rows may have landed on the last committed day; its stored keys stay.
+            pending = pending.where(F.col("batch_day") >= F.lit(last))
+            days = days.where(F.col("batch_day") > F.lit(last))
         if max_batches is not None:
             cutoff = (days.orderBy("batch_day").limit(max_batches)
-                      .agg(F.max("batch_day")).first()[0])
+                      .agg(F.max("batch_day")).first()[0]) or last
             if cutoff is None:
                 return []
             pending = pending.where(F.col("batch_day") <= F.lit(cutoff))
@@ -171,7 +170,7 @@ class Warehouse:
 
     def stage_annual_incremental(self, annual_raw: DataFrame, run_ts: datetime | None = None,
                                  max_batches: int | None = None) -> list:
-        """Stage the landing days after the last committed one, in day order.
+        """Stage the landing days from the last committed one on, in day order.
 
         Every pending day is processed in one job: per key the winner is the
         candidate of the earliest day, lowest ``ingest_seq`` within it, exactly
@@ -265,18 +264,10 @@ class Warehouse:
         Range partitioning spreads a busy indicator over several tasks and
         leaves each file a narrow indicator range, so a literal filter on
         ``indicator_id`` skips whole files and row groups by their min/max
-        statistics.  Above :data:`FACT_FOLDER_ROWS` staged rows (an upper
-        bound of the fact count, read from file metadata) the table is also
-        split into ``indicator_id`` folders, which the same filter prunes
-        without opening any file.
+        statistics.
         """
-        ordered = facts.repartitionByRange("indicator_id", "country_id", "time_id").sortWithinPartitions(
-            "indicator_id", "country_id", "time_id")
-        writer = ordered.write
-        staged = self._count("stg_annual") + self._count("stg_series")
-        if staged > FACT_FOLDER_ROWS:
-            writer = writer.partitionBy("indicator_id")
-        writer.parquet(path)
+        (facts.repartitionByRange("indicator_id", "country_id", "time_id")
+         .sortWithinPartitions("indicator_id", "country_id", "time_id").write.parquet(path))
 
     def _read_star_dims(self, build: str) -> ST.Star:
         frames = {name: self.spark.read.schema(STAR_TABLES[name]).parquet(self._build_path(build, name))

@@ -47,6 +47,17 @@ def source_key(source_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
 
 
+def source_state(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> tuple:
+    """Size, number of files and time of change of each source table, from the store's own totals."""
+    state = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        total = store.getContentSummary(path)
+        state.append((total.getLength(), total.getFileCount(), store.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
 def run_time() -> datetime:
     """The run time stamped on staged and rebuilt rows, in UTC to the microsecond."""
     return datetime.now(timezone.utc)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from annalist.operators.sizing import bounded
 from annalist.session import run_folder
 from annalist.sources import pages as PG
 from annalist.sources import sdmx as SX
@@ -56,17 +55,21 @@ class AnnualExtract:
     records: DataFrame
     failed: DataFrame
     raw: DataFrame
+    failed_table: str
 
     def raise_if_failed(self) -> None:
-        ids = [r["request_seq"] for r in self.failed.orderBy("request_seq").limit(1000).collect()]
-        if ids:
-            raise FetchFailedError("annual requests", ids)
+        _raise_if_any(self.failed, "annual requests", self.failed_table)
 
 
-def _raise_failed(report: DataFrame, key: str, kind: str) -> None:
-    ids = [r[key] for r in report.where(F.col("failed")).orderBy(key).limit(1000).collect()]
-    if ids:
-        raise FetchFailedError(kind, ids)
+def _store_failed(report: DataFrame, key: str, table: str) -> DataFrame:
+    """Write the ids of all failed requests to ``table`` and return the written rows."""
+    report.where(F.col("failed")).select(key).write.parquet(table)
+    return report.sparkSession.read.parquet(table)
+
+
+def _raise_if_any(failed: DataFrame, kind: str, table: str) -> None:
+    if total := failed.count():
+        raise FetchFailedError(kind, total, table)
 
 
 def fetch_annual_pages(spark: SparkSession, json_pages: DataFrame, landing: str,
@@ -86,8 +89,9 @@ def _fetch_annual(spark: SparkSession, json_pages: DataFrame, run: str, fail: bo
     bodies = json_pages.join(landed.select("page_id"), "page_id", "left_semi")
     bodies.write.parquet(f"{run}/annual_pages")
     report = spark.read.parquet(f"{run}/annual_fetch_report")
+    failed = _store_failed(report, "request_seq", f"{run}/annual_failed_requests")
     if fail:
-        _raise_failed(report, "request_seq", "annual requests")
+        _raise_if_any(failed, "annual requests", f"{run}/annual_failed_requests")
     return report
 
 
@@ -101,10 +105,8 @@ def extract_annual(spark: SparkSession, json_pages: DataFrame, landing: str) ->
     """
     run = run_folder(landing)
     report = _fetch_annual(spark, json_pages, run, False)
-    failed = report.where(F.col("failed")).select("request_seq")
-    failed.write.parquet(f"{run}/annual_failed_requests")
     failed = spark.read.parquet(f"{run}/annual_failed_requests")
-    pages = spark.read.parquet(f"{run}/annual_pages").join(bounded(failed), "request_seq",
+    pages = spark.read.parquet(f"{run}/annual_pages").join(failed, "request_seq",
                                                             "left_anti")
     extra = ["unit", "obs_status", "decimal", "fetched_at"]
     records = (PG.shred_records(pages)
@@ -119,7 +121,8 @@ def extract_annual(spark: SparkSession, json_pages: DataFrame, landing: str) ->
     return AnnualExtract(report=report,
                          records=landed.select(*PG.RECORD_COLUMNS)
                          .orderBy("request_seq", "page", "position"),
-                         failed=failed, raw=PG.as_annual_raw(landed))
+                         failed=failed, raw=PG.as_annual_raw(landed),
+                         failed_table=f"{run}/annual_failed_requests")
 
 
 @dataclass
@@ -131,11 +134,10 @@ class SeriesExtract:
     failed: DataFrame
     malformed: int
     raw: DataFrame
+    failed_table: str
 
     def raise_if_failed(self) -> None:
-        ids = [r["id_bank"] for r in self.failed.orderBy("id_bank").limit(1000).collect()]
-        if ids:
-            raise FetchFailedError("series", ids)
+        _raise_if_any(self.failed, "series", self.failed_table)
 
 
 OBSERVATION = T.StructType([
@@ -165,8 +167,9 @@ def _fetch_sdmx(spark: SparkSession, sdmx_docs: DataFrame, run: str, fail: bool)
     chosen = report.where(~F.col("failed")).select("doc_id")
     docs = SX.usable_documents(sdmx_docs).join(chosen, "doc_id", "left_semi")
     docs.write.parquet(f"{run}/series_documents")
+    failed = _store_failed(report, "id_bank", f"{run}/series_failed")
     if fail:
-        _raise_failed(report, "id_bank", "series")
+        _raise_if_any(failed, "series", f"{run}/series_failed")
     return report
 
 
@@ -180,22 +183,18 @@ def extract_series(spark: SparkSession, sdmx_docs: DataFrame, series_ref: DataFr
     """
     run = run_folder(landing)
     report = _fetch_sdmx(spark, sdmx_docs, run, False)
-    failed = report.where(F.col("failed")).select("id_bank")
-    failed.write.parquet(f"{run}/series_failed")
     docs = spark.read.parquet(f"{run}/series_documents")
     shredded = SX.shred_documents(docs)
     shredded.write.parquet(f"{run}/series_shredded")
     shredded = spark.read.parquet(f"{run}/series_shredded")
-    bad = SX.malformed_documents(shredded).select("doc_id").limit(20).collect()
-    if bad:
-        raise MalformedDocumentError(
-            "malformed documents: " + ", ".join(str(r["doc_id"]) for r in bad))
+    if bad := SX.malformed_documents(shredded).count():
+        raise MalformedDocumentError(f"{bad} malformed documents in {run}/series_shredded")
     write_json_lines(SX.observation_rows(shredded, series_ref), f"{run}/series_observations")
     observations = (read_json_lines(spark, f"{run}/series_observations", OBSERVATION)
                     .orderBy("doc_id", "seq"))
     return SeriesExtract(report=report, observations=observations,
                          failed=spark.read.parquet(f"{run}/series_failed"), malformed=0,
-                         raw=SX.as_series_records(observations, docs))
+                         raw=SX.as_series_records(observations, docs), failed_table=f"{run}/series_failed")
 
 
 # Landed annual records with an integer year in 2015..2025, as DuckDB SQL.

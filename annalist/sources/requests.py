@@ -10,8 +10,6 @@ DEFAULT_HOST = "https://stats-api.example.test"
 ANNUAL_YEARS = (1960, 2025)
 SERIES_MONTHS = ("2000-01", "2025-12")
 PAGE_SIZE = 50
-# Largest grid the planner accepts; the grid is the product of two catalogues.
-MAX_ANNUAL_REQUESTS = 50_000_000
 
 
 def request_grid(countries: DataFrame, indicators: DataFrame, series: DataFrame,
@@ -20,15 +18,9 @@ def request_grid(countries: DataFrame, indicators: DataFrame, series: DataFrame,
     """Requests with their URL and date window; codes are copied byte for byte.
 
     Every (country, indicator) pair is a request, so the annual part is the
-    product of the two catalogues.  Both are measured first and the smaller is
-    broadcast; the product size is checked against a limit before planning.
+    product of the two catalogues.
     """
-    n_countries, n_indicators = countries.count(), indicators.count()
-    if n_countries * n_indicators > MAX_ANNUAL_REQUESTS:
-        raise ValueError(f"request grid of {n_countries} x {n_indicators} exceeds the limit")
-    small, large = ((indicators, countries) if n_indicators <= n_countries
-                    else (countries, indicators))
-    pairs = large.crossJoin(F.broadcast(small))
+    pairs = countries.crossJoin(indicators)
     annual = pairs.select(
         F.lit("annual").alias("kind"), "country_code", "indicator_code",
         F.lit(None).cast("string").alias("id_bank"),

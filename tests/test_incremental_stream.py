@@ -121,3 +121,46 @@ def test_incremental_on_test_tables_matches_day_ordered_brute_force(spark, sf001
     cols = KEY + ["value", "ingest_seq", "batch_day"]
     got = _rows(jobs.stage_annual_incremental(spark, sf001), cols)
     assert got == sorted(duck(sf001, sql))
+
+
+def test_day_split_between_runs_loses_no_key(spark, sf001, scratch):
+    from annalist.session import read_source
+
+    for feed, key in (("annual", KEY), ("series", ["id_bank", "period"])):
+        raw = read_source(spark, sf001, f"{feed}_raw")
+        middle = raw.agg(F.expr("percentile_approx(landed_at, 0.5)")).first()[0]
+        runs = [[raw], [raw.where(F.col("landed_at") <= F.lit(middle)), raw]]
+        keys = []
+        for i, feeds in enumerate(runs):
+            wh = Warehouse(spark, f"{scratch}/{feed}{i}")
+            wh.ensure_tables()
+            for part in feeds:
+                getattr(wh, f"stage_{feed}_incremental")(part)
+            keys.append(_rows(wh.read(f"stg_{feed}"), key))
+            assert wh.read(f"stg_{feed}_batches").groupBy("batch_day").count().where("count > 1").isEmpty()
+        assert keys[0] == keys[1]
+
+
+def test_queries_follow_newly_landed_rows(spark, sf001, scratch):
+    from annalist.plans import jobs
+    from annalist.session import read_source
+    from annalist.schemas import SOURCE_SCHEMAS
+
+    for name in SOURCE_SCHEMAS:
+        table = read_source(spark, sf001, name)
+        if name in ("annual_raw", "series_raw"):
+            middle = table.agg(F.expr("percentile_approx(ingest_seq, 0.5)")).first()[0]
+            table, rest = table.where(F.col("ingest_seq") <= middle), table.where(F.col("ingest_seq") > middle)
+            rest.write.parquet(f"{scratch}/rest/{name}")
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    half = jobs.stage_annual(spark, scratch).count()
+    for name in ("annual_raw", "series_raw"):
+        spark.read.parquet(f"{scratch}/rest/{name}").write.mode("append").parquet(f"{scratch}/{name}.parquet")
+    columns = {jobs.stage_annual: KEY + ["value"], jobs.stage_series: ["id_bank", "period", "value"],
+               jobs.annual_indicator: ["country_name", "year", "value"]}
+    for query, cols in columns.items():
+        assert _rows(query(spark, scratch), cols) == _rows(query(spark, sf001), cols)
+    assert half < jobs.stage_annual(spark, scratch).count()
+    before = sorted(map(str, jobs.quality_report(spark, scratch).collect()))
+    jobs.rebuild_star(spark, scratch)
+    assert sorted(map(str, jobs.quality_report(spark, scratch).collect())) == before

@@ -88,7 +88,7 @@ def _linear_star(spark):
 def test_forecast_extends_a_linear_history_exactly(spark):
     rows = {r["indicator_code"]: r for r in STA.next_year_forecast(_linear_star(spark)).collect()}
     gdp = rows["MA.GDP.CUR.USD"]
-    assert gdp["forecast_year"] == 2021 and gdp["method"] == "linear_trend"
+    assert gdp["forecast_year"] == 2021 and gdp["method"] == "average_change"
     assert gdp["forecast"] == pytest.approx(210.0)
     assert rows["MA.CPI.INFL.PCT"]["forecast"] == pytest.approx(2.0)
 
@@ -112,21 +112,27 @@ def test_forecast_scores_held_out_last_year(spark, sf001):
         F.col("forecast_year") == F.col("year"))
     n = scored.count()
     assert n > 0 and history.count() > 0
-    # Every forecast is finite and the method is one of the two documented ones.
-    assert scored.where(F.isnan("forecast") | F.col("forecast").isNull()).count() == 0
-    assert {r["method"] for r in scored.select("method").distinct().collect()} <= {"linear_trend", "last_value"}
+    # Against "same as last year", in units of each series' own level.
+    level = F.abs(F.col("last_value").cast("double")) + 1
+    ours, same = scored.agg(F.avg(F.abs(F.col("forecast") - F.col("value").cast("double")) / level),
+                            F.avg(F.abs(F.col("last_value") - F.col("value")).cast("double") / level)).first()
+    assert ours <= 1.05 * same
 
 
-def test_clusters_cover_profiled_countries(spark, sf001):
-    star = jobs.warehouse(spark, sf001).star()
-    profiles = STA.country_profiles(star).count()
+def test_clusters_hold_every_country(spark, data_dir):
+    star = jobs.warehouse(spark, f"{data_dir}/sf0.001").star()
     out = STA.country_clusters(star, k=3).collect()
-    assert len(out) == profiles and all(0 <= r["cluster"] < 3 for r in out)
+    assert len({r["country_code"] for r in out}) == len(out) == star.dim_country.count()
+    assert all(0 <= r["cluster"] < 3 for r in out)
 
 
-def test_sequential_ids_partitioned_path_matches_window(spark):
+def test_sequential_ids_follow_the_order(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).cast("string").alias("k"))
-    small = sequential_ids(df, ["k"], "id")
-    large = sequential_ids(df, ["k"], "id", max_window_rows=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-    assert sorted(r["id"] for r in large.collect()) == list(range(1, 501))
+    ids = {r["k"]: r["id"] for r in sequential_ids(df, ["k"], "id").collect()}
+    assert ids == {k: i + 1 for i, k in enumerate(sorted(ids))}
+
+
+def test_copies_tell_missing_struct_fields_apart(spark):
+    df = spark.createDataFrame([((None, "x"),), (("x", None),), (("x", None),)], "s struct<a: string, b: string>")
+    row = AU.landing_duplicates({"t": df}).first()
+    assert (row["rows"], row["distinct_rows"]) == (3, 2)
