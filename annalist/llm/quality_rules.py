@@ -145,8 +145,7 @@ def _distances(measures: DataFrame, reference: DataFrame, min_chars: int, min_wo
 
 def judge_documents(docs: DataFrame, *, top: int = 20, min_share: float = 0.001,
                     min_words: int = 40, min_chars: int = 160,
-                    first_distance: float = 0.3, max_class_distance: float = 0.2,
-                    max_word_distance: float = 0.35) -> DataFrame:
+                    max_class_distance: float = 0.2, max_word_distance: float = 0.35) -> DataFrame:
     """Measures and verdict for every row of ``docs`` (``doc_id, text, lang``).
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -170,11 +169,13 @@ def judge_documents(docs: DataFrame, *, top: int = 20, min_share: float = 0.001,
                        .alias("common")))
     measures = stored(counted.select("doc_id", "lang", "m.*", "common"), "text-measures")
 
-    # The second reference leaves out what is far from the first one, so that junk,
-    # however common, doesn't pull the reference towards itself.
+    # The second reference holds the half of each language nearest to the first one, so
+    # that junk, unless it is the larger half, doesn't pull the reference towards itself.
     compared = measures.withColumn("common", _with_rest(F.col("common"), F.col("n_words")))
     first = _distances(compared, _reference(compared, top), min_chars, min_words)
-    usual = first.filter((F.col("class_distance") <= first_distance) & (F.col("word_distance") <= first_distance))
+    middle = first.filter(F.col("common").isNotNull()).groupBy("lang").agg(F.percentile_approx("class_distance", 0.5).alias("middle"))
+    usual = (first.join(F.broadcast(middle), "lang")
+             .filter(F.col("middle").isNull() | (F.col("class_distance") <= F.col("middle"))))
     judged = _distances(compared, stored(_reference(usual, top), "language-reference"), min_chars, min_words)
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judged = judged.withColumn("base_failed", base_failed)
