@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.errors.exceptions.captured import SparkRuntimeException
 
+from annalist.sources.transport import FetchFailedError
 from annalist.operators import quality as Q
 from annalist.sources import landing as L
 from annalist.sources import pages as PG
@@ -138,8 +139,9 @@ def test_run_from_responses_is_all_or_nothing(spark, scratch):
                        series_ref=series)
 
     wh = Warehouse(spark, f"{scratch}/wh")
-    with pytest.raises(Exception, match="1 annual requests failed: 8"):
+    with pytest.raises(FetchFailedError, match="1 annual requests failed") as error:
         run_from_responses(spark, wh, sources(good + failing), f"{scratch}/landing")
+    assert [r["request_seq"] for r in spark.read.parquet(error.value.table).collect()] == [8]
     assert wh.current_build() is None
     run_from_responses(spark, wh, sources(good), f"{scratch}/landing")
     staged = {(r["country_code"], r["year"]): str(r["value"]) for r in wh.read("stg_annual").collect()}
@@ -149,6 +151,7 @@ def test_run_from_responses_is_all_or_nothing(spark, scratch):
 
 
 def test_fetch_jobs_can_fail_the_run_after_landing(spark, pages, scratch):
-    with pytest.raises(Exception, match="3 annual requests failed: 2, 3, 6"):
+    with pytest.raises(FetchFailedError, match="3 annual requests failed") as error:
         L.fetch_annual_pages(spark, pages, scratch, fail=True)
+    assert sorted(r["request_seq"] for r in spark.read.parquet(error.value.table).collect()) == [2, 3, 6]
     assert spark.read.parquet(f"{scratch}/run=*/annual_pages").count() == 5
