@@ -197,7 +197,16 @@ def normalise_archives(revisits: DataFrame, folder: str, level: int = 6) -> Data
             normalise(source, target, index, change, level)
         return pd.DataFrame({"archive": [archive]})
 
-    return stored(revisits.groupBy("archive").applyInPandas(rewrite, "archive string"), "archives")
+    return stored(_spread(revisits).groupBy("archive").applyInPandas(rewrite, "archive string"), "archives")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """``rows`` in as many partitions as they name archives.
+
+    The rows are tiny beside the files they stand for, so their size mustn't decide
+    how many tasks share the work.
+    """
+    return rows.repartition(max(rows.select("archive").distinct().count(), 1), "archive")
 
 
 def _key(record_id: str | None) -> int | None:
@@ -236,7 +245,7 @@ def read_archives(archives: DataFrame, *, payloads: bool = False) -> DataFrame:
 
     schema = ("key long, url string, record_type string, payload_digest string, payload_bytes long, "
               "refers_to long, archive string, offset long" + ", payload binary" * payloads)
-    return archives.select("archive").mapInPandas(read, schema)
+    return _spread(archives.select("archive")).mapInPandas(read, schema)
 
 
 def _once(data: bytes) -> Callable[[int], bytes]:
