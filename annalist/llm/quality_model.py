@@ -7,6 +7,7 @@ Stochastic gradient descent in numpy fits vectors and output weights together.
 
 from __future__ import annotations
 
+import math
 import zlib
 from dataclasses import dataclass
 
@@ -28,11 +29,24 @@ class QualityModel:
     bias: np.ndarray
 
 
-def word_features(word: str, buckets: int, sizes: tuple[int, ...] = (2, 3, 4)) -> list[int]:
-    """Buckets of a word and of the character n-grams of ``<word>``."""
-    marked = f"<{word}>"
-    grams = [marked[i:i + n] for n in sizes for i in range(len(marked) - n + 1)] if word[0] != "\0" else []
-    return [zlib.crc32(g.encode("utf-8", "replace")) % buckets for g in (marked + "=", *grams)]
+def word_features(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed features of ``words``, as positions in the list and buckets.
+
+    Every word has itself and the character n-grams (2 to 4 characters) of ``<word>``; marks
+    of repetition have themselves alone.
+    """
+    marked = ["" if word[0] == "\0" else f"<{word}>" for word in words]
+    codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4")
+    owner = np.repeat(np.arange(len(words)), [len(m) for m in marked])
+    owners = [np.arange(len(words))]
+    found = [np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) % buckets for w in words], np.int64)]
+    grams = codes
+    for n in range(2, 5):
+        grams = grams[:-1] * np.uint32(16777619) ^ codes[n - 1:]
+        inside = owner[:len(grams)] == owner[n - 1:]
+        owners.append(owner[:len(grams)][inside])
+        found.append((grams[inside] * np.uint32(2654435761) >> np.uint32(8)).astype(np.int64) % buckets)
+    return np.concatenate(owners), np.concatenate(found)
 
 
 def text_words(text: str) -> list[str]:
@@ -53,7 +67,8 @@ def _train(texts: list[str], labels: np.ndarray, buckets: int, size: int, epochs
     for text in texts:
         ids, counts = np.unique([numbers.setdefault(w, len(numbers)) for w in text_words(text)], return_counts=True)
         documents.append((ids.astype(np.int64), (counts / counts.sum()).astype(np.float32)))
-    features = [np.array(word_features(w, buckets)) for w in numbers]
+    owners, found = word_features(list(numbers), buckets)
+    features = np.split(found[np.argsort(owners, kind="stable")], np.cumsum(np.bincount(owners))[:-1])
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         order = rng.permutation(len(documents))
@@ -118,20 +133,28 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         values, bias = shared.value
         known: dict[str, float] = {}
 
-        def learn(word: str) -> float:
+        def learn(words: set[str]) -> None:
             if len(known) > 500_000:
                 known.clear()
-            features = word_features(word, buckets)
-            known[word] = value = sum(values[f] for f in features) / len(features)
-            return value
+            new = list(words.difference(known))
+            if new:
+                owners, found = word_features(new, buckets)
+                means = np.bincount(owners, values[found]) / np.bincount(owners)
+                known.update(zip(new, means.tolist()))
+
+        def judge(words: list[str]) -> float:
+            if not words:
+                return 0.0
+            mean = sum(map(known.__getitem__, words)) / len(words)
+            return 1 / (1 + math.exp(-min(max(mean + bias, -50), 50)))
 
         for batch in batches:
-            sums = []
-            for text in batch["text"]:
-                words = text_words(text)
-                each = [known[w] if w in known else learn(w) for w in words]
-                sums.append(1 / (1 + np.exp(-np.clip(sum(each) / len(each) + bias, -50, 50))) if each else 0.0)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": sums})
+            scores = []
+            for at in range(0, len(batch), 200):
+                words = [text_words(t) for t in batch["text"].iloc[at:at + 200]]
+                learn(set().union(*words))
+                scores += map(judge, words)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": scores})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(score, "doc_id long, score double")
