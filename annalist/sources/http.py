@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalist.schemas import JSON_PAGES, SDMX_DOCS
+from annalist.operators.sizing import sequential_ids
 from annalist.session import run_folder
 from annalist.sources.transport import MAX_ATTEMPTS, RETRY_WAITS
 
@@ -117,7 +118,7 @@ def _fetch_documents(transport: Transport, sleep, waits, max_attempts):
             for seq, id_bank, url in zip(pdf["_seq"], pdf["id_bank"], pdf["url"]):
                 for attempt in range(1, max_attempts + 1):
                     status, body = transport(url)
-                    rows.append((seq * 10 + attempt, id_bank, url, datetime.now(timezone.utc),
+                    rows.append((seq * max_attempts + attempt, id_bank, url, datetime.now(timezone.utc),
                                  -1 if status is None else status, body))
                     if status == 200:
                         break
@@ -128,6 +129,14 @@ def _fetch_documents(transport: Transport, sleep, waits, max_attempts):
     return run
 
 
+def _last_document(spark: SparkSession, landing: str) -> int:
+    """The highest document id stored below ``landing``; 0 before the first run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(landing)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return 0
+    return spark.read.schema(SDMX_DOCS).parquet(landing).agg(F.max("doc_id")).first()[0] or 0
+
+
 def fetch_documents(spark: SparkSession, requests: DataFrame, landing: str,
                     transport: Transport | None = None, partitions: int | None = None,
                     sleep=time.sleep, waits=RETRY_WAITS,
@@ -136,12 +145,14 @@ def fetch_documents(spark: SparkSession, requests: DataFrame, landing: str,
 
     Returns the recorded attempts, shaped like ``sdmx_docs`` (status -1 when no
     response arrived), read back from a new run folder below ``landing``.
+    Document ids go on from the highest one stored there, so later documents have
+    higher ids; runs into the same ``landing`` must follow each other.
     """
     transport = transport or urllib_transport()
-    reqs = requests.select("id_bank", "url").withColumn(
-        "_seq", F.xxhash64("id_bank").bitwiseAND(F.lit((1 << 59) - 1)))
-    if partitions:
-        reqs = reqs.repartition(partitions)
+    last = _last_document(spark, landing)
+    reqs = (sequential_ids(requests.select("id_bank", "url"), ["id_bank", "url"], "_nth")
+            .select("id_bank", "url", (F.col("_nth").cast("long") + F.lit(last // max_attempts)).alias("_seq"))
+            .repartition(partitions or spark.sparkContext.defaultParallelism))
     docs = reqs.mapInPandas(_fetch_documents(transport, sleep, waits, max_attempts), SDMX_DOCS)
     folder = run_folder(landing)
     docs.write.parquet(folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from annalist.sources import sdmx
 from annalist.sources.http import fetch_documents, fetch_json_pages
 from annalist.sources.transport import fetch_annual_report, fetch_sdmx_report
 
@@ -54,6 +55,21 @@ def test_documents_retry_until_ok(spark, scratch):
     assert report == {"S1": (2, False), "S2": (3, True)}
 
 
+def test_documents_of_later_runs_are_staged_after_earlier_ones(spark, scratch):
+    """Two answers made up for the test: the second run brings a changed document."""
+    body = ('<Data><Series IDBANK="S1"><Obs TIME_PERIOD="2020-01" OBS_VALUE="{}"/>'
+            '<Obs TIME_PERIOD="2020-02" OBS_VALUE="2"/></Series></Data>')
+    requests = spark.createDataFrame([("S1", "h/s1"), ("S2", "h/s2")], "id_bank string, url string")
+    runs = [fetch_documents(spark, requests, f"{scratch}/live", ScriptedTransport(
+        {"h/s1": [(503, "busy"), (200, body.format(v))], "h/s2": [(200, body.format(v))]}), sleep=lambda s: None)
+        for v in (1, 7)]
+    docs = runs[0].unionByName(runs[1])
+    names = spark.createDataFrame([("S1", "one")], "id_bank string, series string")
+    rows = sdmx.as_series_records(sdmx.sdmx_observations(docs, names), docs).orderBy("ingest_seq").collect()
+    assert len({r.ingest_seq for r in rows}) == 8
+    assert [float(r.value) for r in rows] == [1, 2, 1, 2, 7, 2, 7, 2]
+
+
 def test_waits_are_one_then_two_seconds():
     import pandas as pd
 
