@@ -195,6 +195,34 @@ def quarterly_mean_of_monthly(star: Star) -> DataFrame:
             .withColumn("complete", F.col("months") == 3))
 
 
+def _full_year_means(star: Star, period_type: str, series: str, part: str, parts: int) -> DataFrame:
+    """Mean of each year of a series that has a fact for every month or quarter."""
+    return (facts_view(star, period_type, [series]).where(F.col(part).between(1, parts))
+            .groupBy("country_code", "year")
+            .agg(F.avg(F.col("value").cast("double")).alias("mean"), F.count(F.lit(1)).alias("_parts"))
+            .where(F.col("_parts") == parts).drop("_parts"))
+
+
+def source_agreement(star: Star) -> DataFrame:
+    """Published annual inflation and unemployment next to what sub-annual series imply.
+
+    Inflation is derived from the yearly means of the price index, unemployment is the mean
+    of its quarters.  Only years with all their months or quarters count.
+    """
+    prices = _full_year_means(star, "monthly", DEFAULT_MONTHLY, "month", 12)
+    before = prices.select("country_code", (F.col("year") + 1).alias("year"), F.col("mean").alias("_before"))
+    inflation = prices.join(before, ["country_code", "year"]).select(
+        "country_code", F.lit(INFLATION).alias("indicator_code"), "year",
+        _pct(F.col("mean") - F.col("_before"), F.col("_before")).alias("derived"))
+    rates = _full_year_means(star, "quarterly", DEFAULT_QUARTERLY, "quarter", 4).select(
+        "country_code", F.lit(UNEMPLOYMENT).alias("indicator_code"), "year", F.col("mean").alias("derived"))
+    published = facts_view(star, "annual", [INFLATION, UNEMPLOYMENT]).select(
+        *SERIES_KEY, "year", F.col("value").alias("published"))
+    return (published.join(inflation.unionByName(rates), [*SERIES_KEY, "year"])
+            .select(*SERIES_KEY, "year", "published", "derived",
+                    (F.col("derived") - F.col("published").cast("double")).alias("difference")))
+
+
 def rolling_12m_mean(star: Star) -> DataFrame:
     """Trailing mean over the months present among the twelve ending at each fact."""
     w = Window.partitionBy(*SERIES_KEY).orderBy("_idx").rangeBetween(-11, 0)
@@ -404,6 +432,25 @@ SELECT country_code, indicator_code, year, CAST((month + 2) // 3 AS INTEGER) AS
 FROM facts WHERE period_type = 'monthly' AND month BETWEEN 1 AND 12
 GROUP BY country_code, indicator_code, year, (month + 2) // 3""")
 
+SOURCE_AGREEMENT_SQL = _sql("""
+SELECT a.country_code, a.indicator_code, a.year, a.value AS published, d.derived,
+       d.derived - CAST(a.value AS DOUBLE) AS difference
+FROM facts a JOIN (
+  SELECT m.country_code, 'MA.CPI.INFL.PCT' AS indicator_code, m.year,
+         CASE WHEN b.mean <> 0 THEN 100 * (m.mean / b.mean - 1) END AS derived
+  FROM (SELECT country_code, year, avg(CAST(value AS DOUBLE)) AS mean FROM facts
+        WHERE period_type = 'monthly' AND indicator_code = 'cpi_hot_monthly' AND month BETWEEN 1 AND 12
+        GROUP BY ALL HAVING count(*) = 12) m
+  JOIN (SELECT country_code, year, avg(CAST(value AS DOUBLE)) AS mean FROM facts
+        WHERE period_type = 'monthly' AND indicator_code = 'cpi_hot_monthly' AND month BETWEEN 1 AND 12
+        GROUP BY ALL HAVING count(*) = 12) b ON b.country_code = m.country_code AND b.year = m.year - 1
+  UNION ALL
+  SELECT country_code, 'MA.LAB.UNEM.PCT', year, avg(CAST(value AS DOUBLE)) FROM facts
+  WHERE period_type = 'quarterly' AND indicator_code = 'unemployment_hot_quarterly' AND quarter BETWEEN 1 AND 4
+  GROUP BY country_code, year HAVING count(*) = 4) d
+ON d.country_code = a.country_code AND d.indicator_code = a.indicator_code AND d.year = a.year
+WHERE a.period_type = 'annual'""")
+
 ROLLING_12M_MEAN_SQL = _sql("""
 SELECT country_code, indicator_code, year, month,
        CAST(count(*) OVER w AS INTEGER) AS n_months, avg(CAST(value AS DOUBLE)) OVER w AS mean_12m

@@ -507,6 +507,12 @@ def quarterly_mean_of_monthly(spark, source_dir):
     return A.quarterly_mean_of_monthly(_star(spark, source_dir))
 
 
+@job
+def source_agreement(spark, source_dir):
+    """Published annual figures next to those that monthly and quarterly series imply."""
+    return A.source_agreement(_star(spark, source_dir))
+
+
 @job
 def rolling_12m_mean(spark, source_dir):
     """Trailing twelve-month mean of every monthly series."""
@@ -628,6 +634,12 @@ def revision_log(spark, source_dir):
     return AU.revision_log(read_source(spark, source_dir, "annual_raw"), staged)
 
 
+@job
+def annual_value_history(spark, source_dir):
+    """Every value an annual observation has had, to read the data as known on any date."""
+    return AU.annual_value_history(read_source(spark, source_dir, "annual_raw"))
+
+
 @job
 def revision_anomalies(spark, source_dir, threshold: float = 0.1):
     """Revisions moving a staged value by more than a relative threshold."""

@@ -48,6 +48,7 @@ CASES = {
     "annual_mean_of_monthly": (jobs.annual_mean_of_monthly, A.ANNUAL_MEAN_OF_MONTHLY_SQL, False),
     "quarterly_mean_of_monthly": (jobs.quarterly_mean_of_monthly,
                                   A.QUARTERLY_MEAN_OF_MONTHLY_SQL, False),
+    "source_agreement": (jobs.source_agreement, A.SOURCE_AGREEMENT_SQL, False),
     "rolling_12m_mean": (jobs.rolling_12m_mean, A.ROLLING_12M_MEAN_SQL, False),
     "coverage_matrix": (jobs.coverage_matrix, A.COVERAGE_MATRIX_SQL, False),
     "latest_value": (jobs.latest_value, A.LATEST_VALUE_SQL, False),
@@ -68,6 +69,7 @@ CASES = {
                                  False),
     "dropped_rows_report": (jobs.dropped_rows_report, AU.DROPPED_ROWS_REPORT_SQL, False),
     "revision_log": (jobs.revision_log, AU.REVISION_LOG_SQL, False),
+    "annual_value_history": (jobs.annual_value_history, AU.ANNUAL_VALUE_HISTORY_SQL, False),
     "revision_anomalies": (jobs.revision_anomalies, AU.REVISION_ANOMALIES_SQL, False),
     "landing_duplicates": (jobs.landing_duplicates, AU.LANDING_DUPLICATES_SQL, False),
     "fetch_retry_stats": (jobs.fetch_retry_stats, AU.FETCH_RETRY_STATS_SQL, False),
