@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -26,22 +26,35 @@ class WordIds:
         self._wide, self._cut = kind
         self._known: dict[str, bytes] = {}
 
+    def _pieces(self, text: str) -> list[str]:
+        if self._wide.search(text):
+            return self._cut.split(text)
+        first, *rest = text.split(" ")
+        return [first, *[" " + word for word in rest]]
+
     def _learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self._known]
+        if len(self._known) > self._limit:
+            self._known.clear()
+        new = list(pieces.difference(self._known))
         for piece, ids in zip(new, self._encode(new)):
             self._known[piece] = np.asarray(ids, "<u4").tobytes()
 
-    def encode(self, texts: Iterable[str]) -> Iterable[bytes]:
-        for text in texts:
-            if self._wide.search(text):
-                pieces = self._cut.split(text)
-            else:
-                first, *rest = text.split(" ")
-                pieces = [first, *[" " + word for word in rest]]
-            try:
-                yield b"".join([self._known[p] for p in pieces])
-            except KeyError:
-                if len(self._known) > self._limit:
-                    self._known.clear()
-                self._learn(set(pieces))
-                yield b"".join([self._known[p] for p in pieces])
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        for block in _blocks(texts):
+            cut = [self._pieces(text) for text in block]
+            self._learn(set().union(*cut))
+            for pieces in cut:
+                yield b"".join(map(self._known.__getitem__, pieces))
+
+
+def _blocks(texts: Iterable[str], characters: int = 2_000_000) -> Iterator[list[str]]:
+    """Consecutive texts, cut after the one that brings a block to ``characters``."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= characters:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
