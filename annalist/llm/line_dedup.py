@@ -46,9 +46,9 @@ def drop_shared_lines(docs: DataFrame, *, min_sites: int = 10) -> DataFrame:
     shared = stored(lines.join(shared_lines(lines.select("line", "site"), min_sites), "line")
                     .select("line", "doc_id", "row", "at"), "shared-lines")
     first = shared.groupBy("line").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "at")).alias("first"))
-    removed = (shared.join(first, "line")
-               .filter((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "at")).alias("first")).select("line", "first.row", "first.at")
+    # All three keys deal a very common line out to many tasks.
+    removed = (shared.join(first, ["line", "row", "at"], "left_anti")
                .groupBy("row").agg(F.collect_set("at").alias("places")))
     rest = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
     return (docs.select(key.alias("row"), F.struct("*").alias("doc")).join(removed, "row", "left")
