@@ -4,14 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONTHLY_SHAPE = r"\A[0-9]{4}-[0-9]{2}\z"
-QUARTERLY_SHAPE = r"\A[0-9]{4}-T[0-9]\z"
-OTHER_QUARTER_MARKER = r"\A[0-9]{4}-[A-SU-Za-z][0-9]\z"
+ANY_QUARTER = r"\A[0-9]{4}-[A-Za-z][0-9]\z"
+#: The letter before the quarter number, as in 2024-T3.
+QUARTER_MARKER = "T"
 
 
-def shape_ok(period: Column, period_type: Column) -> Column:
-    """Whole-text shape check for the series' grain; anchors ignore no newline."""
+def shape_ok(period: Column, period_type: Column, marker: str = QUARTER_MARKER) -> Column:
+    """Whole-text shape check for the series' grain; anchors ignore no newline.
+
+    ``marker`` is the letter that stands before the number of a quarter.
+    """
+    quarterly = period.rlike(ANY_QUARTER) & (F.substring(period, 6, 1) == marker)
     return (F.when(period_type == "monthly", period.rlike(MONTHLY_SHAPE))
-            .when(period_type == "quarterly", period.rlike(QUARTERLY_SHAPE))
+            .when(period_type == "quarterly", quarterly)
             .otherwise(F.lit(False)))
 
 
@@ -31,7 +36,7 @@ def shape_outcome(period: Column, period_type: Column) -> Column:
     """shape_ok, other_marker (quarterly with a letter other than T), malformed, unknown_series."""
     return (F.when(period_type.isNull(), "unknown_series")
             .when(shape_ok(period, period_type), "shape_ok")
-            .when((period_type == "quarterly") & period.rlike(OTHER_QUARTER_MARKER), "other_marker")
+            .when((period_type == "quarterly") & period.rlike(ANY_QUARTER), "other_marker")
             .otherwise("malformed"))
 
 

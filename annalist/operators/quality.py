@@ -77,9 +77,9 @@ def check_not_empty(tables: dict[str, DataFrame], names: list[str] = EMPTINESS_N
     return _union(frames)
 
 
-def check_required_keys(records: DataFrame) -> DataFrame:
-    """``records`` carries ``missing_required`` per JSON record."""
-    return records.agg(*_row("required_keys", "json_pages", "",
+def check_required_keys(records: DataFrame, table: str = "json_pages") -> DataFrame:
+    """``records`` carries ``missing_required`` per JSON record of ``table``."""
+    return records.agg(*_row("required_keys", table, "",
                              F.count_if(F.col("missing_required"))))
 
 

@@ -77,15 +77,19 @@ def dim_indicator(stg_annual: DataFrame, indicator_ref: DataFrame,
     no name is ever picked.
     """
     rows = indicator_rows(stg_annual, indicator_ref, series_ref)
-    bad = indicator_conflicts(rows).select("indicator_code").limit(20).collect()
-    if bad:
-        codes = ", ".join(repr(r["indicator_code"]) for r in bad)
-        raise StarBuildError(f"indicator codes with conflicting or NULL names: {codes}")
+    _require_none(indicator_conflicts(rows).select("indicator_code"), "indicator codes with conflicting or NULL names")
     return sequential_ids(rows, ["indicator_code"], "indicator_id").select(
         "indicator_id", "indicator_code", "indicator_name", "unit", "source")
 
 
-def resolve_series(stg_series: DataFrame, series_ref: DataFrame) -> DataFrame:
+def _require_none(bad: DataFrame, what: str) -> None:
+    """Fail the build if ``bad`` (one column) has rows, with their number and the first few."""
+    if first := bad.sort(bad.columns[0]).head(20):
+        raise StarBuildError(f"{bad.count()} {what}, starting with: {', '.join(repr(r[0]) for r in first)}")
+
+
+def resolve_series(stg_series: DataFrame, series_ref: DataFrame,
+                   quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
     """Staged series rows with their catalogue entry, shape check and period parts.
 
     ``period_type`` is NULL for ids missing from the catalogue.
@@ -94,7 +98,7 @@ def resolve_series(stg_series: DataFrame, series_ref: DataFrame) -> DataFrame:
         "id_bank", F.col("series").alias("indicator_code"),
         F.col("country_code").alias("series_country"), "period_type")
     resolved = stg_series.join(ref, "id_bank", "left")
-    ok = P.shape_ok(F.col("period"), F.col("period_type"))
+    ok = P.shape_ok(F.col("period"), F.col("period_type"), quarter_marker)
     return (resolved
             .withColumn("shape_ok", F.coalesce(ok, F.lit(False)))
             .withColumn("year", F.when(F.col("shape_ok"), P.period_year(F.col("period"))))
@@ -104,18 +108,20 @@ def resolve_series(stg_series: DataFrame, series_ref: DataFrame) -> DataFrame:
                                           P.period_quarter(F.col("period")))))
 
 
-def time_rows(stg_annual: DataFrame, stg_series: DataFrame, series_ref: DataFrame) -> DataFrame:
+def time_rows(stg_annual: DataFrame, stg_series: DataFrame, series_ref: DataFrame,
+              quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
     """Observed periods of every grain, without gap filling."""
     annual = stg_annual.select(
         F.lit("annual").alias("period_type"), "year",
         F.lit(None).cast("int").alias("month"), F.lit(None).cast("int").alias("quarter"))
-    sub = (resolve_series(stg_series, series_ref).where("shape_ok")
+    sub = (resolve_series(stg_series, series_ref, quarter_marker).where("shape_ok")
            .select("period_type", "year", "month", "quarter"))
     return annual.unionByName(sub).distinct()
 
 
-def dim_time(stg_annual: DataFrame, stg_series: DataFrame, series_ref: DataFrame) -> DataFrame:
-    return sequential_ids(time_rows(stg_annual, stg_series, series_ref),
+def dim_time(stg_annual: DataFrame, stg_series: DataFrame, series_ref: DataFrame,
+             quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
+    return sequential_ids(time_rows(stg_annual, stg_series, series_ref, quarter_marker),
                           ["period_type", "year", "month", "quarter"], "time_id").select(
         "time_id", "period_type", "year", "month", "quarter")
 
@@ -136,10 +142,8 @@ def series_catalog_conflicts(series_ref: DataFrame) -> DataFrame:
 
 
 def _require_consistent_catalog(series_ref: DataFrame) -> None:
-    bad = series_catalog_conflicts(series_ref).where(~F.col("consistent")).limit(20).collect()
-    if bad:
-        names = ", ".join(repr(r["series"]) for r in bad)
-        raise StarBuildError(f"series names with inconsistent catalogue entries: {names}")
+    _require_none(series_catalog_conflicts(series_ref).where(~F.col("consistent")).select("series"),
+                  "series names with inconsistent catalogue entries")
 
 
 def fact_annual(stg_annual: DataFrame, dims: Star) -> DataFrame:
@@ -157,53 +161,52 @@ def fact_annual(stg_annual: DataFrame, dims: Star) -> DataFrame:
 
 
 def _fact_sub_annual(stg_series: DataFrame, series_ref: DataFrame, dims: Star,
-                     grain: str, part: str, checked: bool = False,
-                     resolved: DataFrame | None = None) -> DataFrame:
-    if not checked:
-        _require_consistent_catalog(series_ref)
-    countries = (dims.dim_country.select("country_id", "country_code"))
-    indicators = (dims.dim_indicator.select("indicator_id", "indicator_code"))
-    times = (dims.dim_time.where(F.col("period_type") == grain)
-                        .select("time_id", "year", F.col(part)))
-    resolved = resolved if resolved is not None else resolve_series(stg_series, series_ref)
-    cands = (resolved
-             .where((F.col("period_type") == grain) & F.col("shape_ok"))
+                     quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
+    """Facts of both sub-annual grains; ``part`` is the month or the quarter."""
+    _require_consistent_catalog(series_ref)
+    countries = dims.dim_country.select("country_id", "country_code")
+    indicators = dims.dim_indicator.select("indicator_id", "indicator_code")
+    part = F.coalesce("month", "quarter").alias("part")
+    times = (dims.dim_time.where(F.col("period_type") != "annual")
+             .select("time_id", "period_type", "year", part))
+    cands = (resolve_series(stg_series, series_ref, quarter_marker).where("shape_ok")
              .select(F.col("series_country").alias("country_code"), "indicator_code",
-                     "year", part, "ingest_seq", "value")
+                     "period_type", "year", part, "ingest_seq", "value")
              .join(countries, "country_code"))
-    key = ["country_code", "indicator_code", "year", part]
+    key = ["country_code", "indicator_code", "period_type", "year", "part"]
     won = cands.groupBy(*key, "country_id").agg(
         F.min(F.struct("ingest_seq", "value")).alias("_w"))
     return (won.join(indicators, "indicator_code")
-            .join(times, ["year", part])
-            .select("country_id", "indicator_id", "time_id", "country_code", "indicator_code",
-                    "year", part, F.col("_w.value").alias("value")))
+            .join(times, ["period_type", "year", "part"])
+            .select("country_id", "indicator_id", "time_id", *key, F.col("_w.value").alias("value")))
+
+
+def _fact_grain(facts: DataFrame, grain: str, part: str) -> DataFrame:
+    return (facts.where(F.col("period_type") == grain).drop("period_type")
+            .withColumnRenamed("part", part))
 
 
 def fact_monthly(stg_series: DataFrame, series_ref: DataFrame, dims: Star) -> DataFrame:
     """Monthly series facts; two ids of one series name and month keep the earlier."""
-    return _fact_sub_annual(stg_series, series_ref, dims, "monthly", "month")
+    return _fact_grain(_fact_sub_annual(stg_series, series_ref, dims), "monthly", "month")
 
 
-def fact_quarterly(stg_series: DataFrame, series_ref: DataFrame, dims: Star) -> DataFrame:
+def fact_quarterly(stg_series: DataFrame, series_ref: DataFrame, dims: Star,
+                   quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
     """Quarterly series facts on year and quarter; other quarter markers give nothing."""
-    return _fact_sub_annual(stg_series, series_ref, dims, "quarterly", "quarter")
+    return _fact_grain(_fact_sub_annual(stg_series, series_ref, dims, quarter_marker), "quarterly", "quarter")
 
 
 def fact_indicators(stg_annual: DataFrame, stg_series: DataFrame, series_ref: DataFrame,
-                    dims: Star, loaded_at) -> DataFrame:
+                    dims: Star, loaded_at, quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
     """The mixed-grain fact table; ``fact_id`` is unique within one build."""
     cols = ["country_id", "indicator_id", "time_id", "value"]
-    _require_consistent_catalog(series_ref)
-    resolved = resolve_series(stg_series, series_ref)
-    sub = [_fact_sub_annual(stg_series, series_ref, dims, grain, part, True, resolved).select(*cols)
-           for grain, part in [("monthly", "month"), ("quarterly", "quarter")]]
-    facts = fact_annual(stg_annual, dims).select(*cols).unionByName(sub[0]).unionByName(sub[1])
+    facts = fact_annual(stg_annual, dims).select(*cols).unionByName(
+        _fact_sub_annual(stg_series, series_ref, dims, quarter_marker).select(*cols))
     return facts.select(F.monotonically_increasing_id().alias("fact_id"), *cols,
                         F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 
 
-
 # The warehouse as DuckDB common table expressions over the landed tables:
 # staging, catalogued series rows with their shape check, sub-annual winners,
 # facts with natural keys, and the indicator and time dimensions.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from annalist.functions.periods import utc_day
+from annalist.functions.periods import QUARTER_MARKER, utc_day
 from annalist.operators import quality as Q
 from annalist.operators import staging as S
 from annalist.operators import star as ST
@@ -54,8 +54,9 @@ class Catalogs:
 class Warehouse:
     """Staging and star tables below ``root``, a folder every executor can reach."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, quarter_marker: str = QUARTER_MARKER):
         self.spark = spark
+        self.quarter_marker = quarter_marker
         self.root = root.rstrip("/")
 
     # -- storage -----------------------------------------------------------
@@ -208,10 +209,11 @@ class Warehouse:
         return ST.Star(**frames)
 
     def star(self) -> ST.Star:
-        """The star currently served."""
+        """The star currently served; its tables are empty before the first build."""
         build = self.current_build()
         if build is None:
-            raise RuntimeError(f"no star has been built under {self.root}")
+            return ST.Star(**{name: self.spark.createDataFrame([], schema)
+                              for name, schema in STAR_TABLES.items()})
         if getattr(self, "_served", (None, None))[0] != build:
             self._served = (build, self._read_star(build))
         return self._served[1]
@@ -219,6 +221,8 @@ class Warehouse:
     def quality_report(self) -> DataFrame:
         """The report written with the star currently served."""
         build = self.current_build()
+        if build is None:
+            raise RuntimeError(f"no star has been built under {self.root}")
         return self.spark.read.schema(REPORT).parquet(self._build_path(build, "quality_report"))
 
     def staged_tables(self) -> dict[str, DataFrame]:
@@ -243,10 +247,11 @@ class Warehouse:
         write(ST.dim_country(catalogs.country_ref), "dim_country")
         write(ST.dim_indicator(stg["stg_annual"], catalogs.indicator_ref, catalogs.series_ref),
               "dim_indicator")
-        write(ST.dim_time(stg["stg_annual"], stg["stg_series"], catalogs.series_ref), "dim_time")
+        write(ST.dim_time(stg["stg_annual"], stg["stg_series"], catalogs.series_ref, self.quarter_marker),
+              "dim_time")
         dims = self._read_star_dims(build)
         facts = ST.fact_indicators(stg["stg_annual"], stg["stg_series"], catalogs.series_ref,
-                                   dims, run_ts)
+                                   dims, run_ts, self.quarter_marker)
         self._write_facts(facts, self._build_path(build, "fact_indicators"))
         built = self._read_star(build)
         tables = {**stg, **built.tables()}

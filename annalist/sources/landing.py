@@ -36,6 +36,31 @@ def read_json_lines(spark: SparkSession, folder: str, schema: T.StructType) -> D
             .option("timestampFormat", TIMESTAMP_FORMAT).json(folder))
 
 
+def read_record_files(spark: SparkSession, path: str, schema: T.StructType, first_seq: int = 0) -> DataFrame:
+    """Read JSON files that each hold one array of records, in a landed feed's ``schema``.
+
+    ``landed_at`` is the file's time of change.  ``ingest_seq`` counts up from ``first_seq``
+    in file order, with gaps; when files are loaded one after the other, pass a number
+    above those of earlier loads.  A file is read by one task, and a malformed one fails the read.
+    """
+    own = ["ingest_seq", "landed_at"]
+    records = T.StructType([f for f in schema.fields if f.name not in own])
+    rows = spark.read.schema(records).option("mode", "FAILFAST").option("multiLine", "true").json(path)
+    return rows.select((F.monotonically_increasing_id() + F.lit(first_seq)).alias("ingest_seq"),
+                       F.col("_metadata.file_modification_time").alias("landed_at"), *records.names)
+
+
+def record_file_keys(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
+    """``missing_required`` for every record of such files: whether it lacks a ``required`` key.
+
+    A key with a null value is present.
+    """
+    files = spark.read.option("singleVariantColumn", "records").option("multiLine", "true").json(path)
+    keys = F.map_keys("record")
+    return (files.select(F.explode(F.col("records").cast("array<map<string,variant>>")).alias("record"))
+            .select((F.size(F.array_except(F.array(*map(F.lit, required)), keys)) > 0).alias("missing_required")))
+
+
 def json_roundtrip(spark: SparkSession, df: DataFrame, landing: str) -> DataFrame:
     """Land ``df`` as JSON Lines in a new run folder below ``landing``; return the re-read rows.
 

@@ -4,7 +4,8 @@ Each micro-batch runs the batch staging rules (drop, quarantine, first write
 wins) and appends only keys the staging table does not hold yet.  The staging
 table is the memory of stored keys, so keys never expire.  A micro-batch that
 is replayed after a failure finds its keys already stored and inserts nothing,
-which together with the stream checkpoint gives exactly-once staging.
+which together with the stream checkpoint gives exactly-once staging.  Staging
+reads the files of a micro-batch more than once rather than keep a feed in memory.
 """
 
 from __future__ import annotations
@@ -30,15 +31,6 @@ def _stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: i
     return reader.parquet(folder)
 
 
-def _stage_batch(batch: DataFrame, stage) -> None:
-    """Stage one micro-batch; it is read several times, so it is kept while staged."""
-    batch.persist()
-    try:
-        stage(batch, run_time())
-    finally:
-        batch.unpersist()
-
-
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
     query = (stream.writeStream.queryName(name).foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -53,7 +45,7 @@ def stage_annual_stream(spark: SparkSession, warehouse: Warehouse, folder: str,
     warehouse.ensure_tables(("annual",))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _stage_batch(batch, warehouse.stage_annual)
+        warehouse.stage_annual(batch, run_time())
 
     return _run(_stream(spark, folder, pattern, ANNUAL_RAW, max_files, recursive), handle,
                 checkpoint, "stage_annual_stream")
@@ -66,7 +58,7 @@ def stage_series_stream(spark: SparkSession, warehouse: Warehouse, folder: str,
     warehouse.ensure_tables(("series",))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _stage_batch(batch, warehouse.stage_series)
+        warehouse.stage_series(batch, run_time())
 
     return _run(_stream(spark, folder, pattern, SERIES_RAW, max_files, recursive), handle,
                 checkpoint, "stage_series_stream")
