@@ -9,17 +9,21 @@ ANY_QUARTER = r"\A[0-9]{4}-[A-Za-z][0-9]\z"
 QUARTER_MARKER = "T"
 
 
-def shape_ok(period: Column, period_type: Column, marker: str = QUARTER_MARKER) -> Column:
+def shape_ok(period: Column, period_type: Column, markers: str = QUARTER_MARKER) -> Column:
     """Whole-text shape check for the series' grain; anchors ignore no newline.
 
-    ``marker`` is the letter that stands before the number of a quarter.
+    ``markers`` are the letters that may stand before the number of a quarter.
     """
-    quarterly = period.rlike(ANY_QUARTER) & (F.substring(period, 6, 1) == marker)
+    quarterly = period.rlike(ANY_QUARTER) & quarter_letter(period).isin(*markers)
     return (F.when(period_type == "monthly", period.rlike(MONTHLY_SHAPE))
             .when(period_type == "quarterly", quarterly)
             .otherwise(F.lit(False)))
 
 
+def quarter_letter(period: Column) -> Column:
+    return F.substring(period, 6, 1)
+
+
 def period_year(period: Column) -> Column:
     return F.substring(period, 1, 4).cast("int")
 

@@ -1,14 +1,13 @@
 """Star schema: three dimensions and one mixed-grain fact table.
 
-Dimensions are small, bounded by the code lists, and are joined by size-checked
-broadcast.  Annual, monthly and quarterly facts share one table and are never
+Dimensions are small, bounded by the code lists, so Spark can broadcast them.  Annual, monthly and quarterly facts share one table and are never
 converted into each other.  The time key is (period_type, year, month, quarter)
 with NULL month or quarter meaning "not applicable"; joins on it are null-safe.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +25,12 @@ class StarBuildError(RuntimeError):
 
 @dataclass
 class Star:
-    """The four star tables as DataFrames.
-
-    Dimension sizes are measured once per star and reused by every join that
-    decides whether to broadcast a dimension.
-    """
+    """The four star tables as DataFrames."""
 
     dim_country: DataFrame
     dim_indicator: DataFrame
     dim_time: DataFrame
     fact_indicators: DataFrame
-    _rows: dict = field(default_factory=dict, repr=False)
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_country": self.dim_country, "dim_indicator": self.dim_indicator,
@@ -89,7 +83,7 @@ def _require_none(bad: DataFrame, what: str) -> None:
 
 
 def resolve_series(stg_series: DataFrame, series_ref: DataFrame,
-                   quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
+                   quarter_markers: str = P.QUARTER_MARKER) -> DataFrame:
     """Staged series rows with their catalogue entry, shape check and period parts.
 
     ``period_type`` is NULL for ids missing from the catalogue.
@@ -98,7 +92,7 @@ def resolve_series(stg_series: DataFrame, series_ref: DataFrame,
         "id_bank", F.col("series").alias("indicator_code"),
         F.col("country_code").alias("series_country"), "period_type")
     resolved = stg_series.join(ref, "id_bank", "left")
-    ok = P.shape_ok(F.col("period"), F.col("period_type"), quarter_marker)
+    ok = P.shape_ok(F.col("period"), F.col("period_type"), quarter_markers)
     return (resolved
             .withColumn("shape_ok", F.coalesce(ok, F.lit(False)))
             .withColumn("year", F.when(F.col("shape_ok"), P.period_year(F.col("period"))))
@@ -109,19 +103,19 @@ def resolve_series(stg_series: DataFrame, series_ref: DataFrame,
 
 
 def time_rows(stg_annual: DataFrame, stg_series: DataFrame, series_ref: DataFrame,
-              quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
+              quarter_markers: str = P.QUARTER_MARKER) -> DataFrame:
     """Observed periods of every grain, without gap filling."""
     annual = stg_annual.select(
         F.lit("annual").alias("period_type"), "year",
         F.lit(None).cast("int").alias("month"), F.lit(None).cast("int").alias("quarter"))
-    sub = (resolve_series(stg_series, series_ref, quarter_marker).where("shape_ok")
+    sub = (resolve_series(stg_series, series_ref, quarter_markers).where("shape_ok")
            .select("period_type", "year", "month", "quarter"))
     return annual.unionByName(sub).distinct()
 
 
 def dim_time(stg_annual: DataFrame, stg_series: DataFrame, series_ref: DataFrame,
-             quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
-    return sequential_ids(time_rows(stg_annual, stg_series, series_ref, quarter_marker),
+             quarter_markers: str = P.QUARTER_MARKER) -> DataFrame:
+    return sequential_ids(time_rows(stg_annual, stg_series, series_ref, quarter_markers),
                           ["period_type", "year", "month", "quarter"], "time_id").select(
         "time_id", "period_type", "year", "month", "quarter")
 
@@ -161,7 +155,7 @@ def fact_annual(stg_annual: DataFrame, dims: Star) -> DataFrame:
 
 
 def _fact_sub_annual(stg_series: DataFrame, series_ref: DataFrame, dims: Star,
-                     quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
+                     quarter_markers: str = P.QUARTER_MARKER) -> DataFrame:
     """Facts of both sub-annual grains; ``part`` is the month or the quarter."""
     _require_consistent_catalog(series_ref)
     countries = dims.dim_country.select("country_id", "country_code")
@@ -169,7 +163,7 @@ def _fact_sub_annual(stg_series: DataFrame, series_ref: DataFrame, dims: Star,
     part = F.coalesce("month", "quarter").alias("part")
     times = (dims.dim_time.where(F.col("period_type") != "annual")
              .select("time_id", "period_type", "year", part))
-    cands = (resolve_series(stg_series, series_ref, quarter_marker).where("shape_ok")
+    cands = (resolve_series(stg_series, series_ref, quarter_markers).where("shape_ok")
              .select(F.col("series_country").alias("country_code"), "indicator_code",
                      "period_type", "year", part, "ingest_seq", "value")
              .join(countries, "country_code"))
@@ -192,17 +186,39 @@ def fact_monthly(stg_series: DataFrame, series_ref: DataFrame, dims: Star) -> Da
 
 
 def fact_quarterly(stg_series: DataFrame, series_ref: DataFrame, dims: Star,
-                   quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
+                   quarter_markers: str = P.QUARTER_MARKER) -> DataFrame:
     """Quarterly series facts on year and quarter; other quarter markers give nothing."""
-    return _fact_grain(_fact_sub_annual(stg_series, series_ref, dims, quarter_marker), "quarterly", "quarter")
+    return _fact_grain(_fact_sub_annual(stg_series, series_ref, dims, quarter_markers), "quarterly", "quarter")
+
+
+def quarter_marker_impact(stg_series: DataFrame, series_ref: DataFrame, dim_country: DataFrame,
+                          markers: str = "TQ") -> DataFrame:
+    """Quarterly facts that differ when periods may carry any of ``markers``.
+
+    ``value_default`` is the fact built with the default marker alone, ``value`` the one
+    built with ``markers`` and ``period`` the text it comes from; either side is NULL where
+    it has no fact.  Both are picked in the same aggregation.
+    """
+    _require_consistent_catalog(series_ref)
+    letter = P.quarter_letter(F.col("period"))
+    earliest = lambda letters: F.min(F.when(letter.isin(*letters), F.struct("ingest_seq", "value", "period")))
+    rows = (resolve_series(stg_series, series_ref, P.QUARTER_MARKER + markers)
+            .where("shape_ok AND period_type = 'quarterly'")
+            .withColumnRenamed("series_country", "country_code")
+            .join(dim_country.select("country_code"), "country_code"))
+    return (rows.groupBy("country_code", "indicator_code", "year", "quarter")
+            .agg(earliest(P.QUARTER_MARKER).alias("old"), earliest(markers).alias("new"))
+            .where(~F.col("old.value").eqNullSafe(F.col("new.value")))
+            .select("country_code", "indicator_code", "year", "quarter",
+                    F.col("old.value").alias("value_default"), "new.value", "new.period"))
 
 
 def fact_indicators(stg_annual: DataFrame, stg_series: DataFrame, series_ref: DataFrame,
-                    dims: Star, loaded_at, quarter_marker: str = P.QUARTER_MARKER) -> DataFrame:
+                    dims: Star, loaded_at, quarter_markers: str = P.QUARTER_MARKER) -> DataFrame:
     """The mixed-grain fact table; ``fact_id`` is unique within one build."""
     cols = ["country_id", "indicator_id", "time_id", "value"]
     facts = fact_annual(stg_annual, dims).select(*cols).unionByName(
-        _fact_sub_annual(stg_series, series_ref, dims, quarter_marker).select(*cols))
+        _fact_sub_annual(stg_series, series_ref, dims, quarter_markers).select(*cols))
     return facts.select(F.monotonically_increasing_id().alias("fact_id"), *cols,
                         F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 
@@ -312,6 +328,25 @@ JOIN dim_time t ON t.period_type = 'quarterly' AND t.year = f.year AND t.quarter
 WHERE f.period_type = 'quarterly'
 """
 
+# Quarterly facts that differ once T and Q both mark a quarter, as DuckDB SQL.
+QUARTER_MARKER_IMPACT_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL},
+quarters AS (
+  SELECT r.country_code, r.indicator_code, CAST(substr(r.period, 1, 4) AS INTEGER) AS year,
+         CAST(substr(r.period, 7, 1) AS INTEGER) AS quarter, r.value, r.period, r.ingest_seq
+  FROM series_rows r JOIN country_ref c ON c.country_code = r.country_code
+  WHERE r.period_type = 'quarterly' AND regexp_full_match(r.period, '[0-9]{{4}}-[TQ][0-9]')
+),
+wider AS (
+  SELECT * FROM quarters
+  QUALIFY row_number() OVER (PARTITION BY country_code, indicator_code, year, quarter ORDER BY ingest_seq) = 1
+),
+usual AS (SELECT * FROM sub_facts WHERE period_type = 'quarterly')
+SELECT country_code, indicator_code, year, quarter, u.value AS value_default, w.value, w.period
+FROM wider w FULL JOIN usual u USING (country_code, indicator_code, year, quarter)
+WHERE u.value IS DISTINCT FROM w.value
+"""
+
 # Rows per star table, as DuckDB SQL over the landed tables.
 TABLE_ROW_COUNTS_SQL = f"""
 WITH {WAREHOUSE_CTES_SQL}

@@ -84,23 +84,87 @@ def country_clusters(star: Star, k: int = 4, recent_years: int = 5, seed: int =
     return out
 
 
+def country_peer_gap(star: Star, code: str = INFLATION, k: int = 4) -> DataFrame:
+    """Each country's gap to the median of its cluster in every year of one annual indicator.
+
+    Clusters are those of :func:`country_clusters`, the same in all years; the country
+    itself counts towards the median.
+    """
+    facts = (facts_view(star, "annual", [code]).select("country_code", "year", "value")
+             .join(country_clusters(star, k).select("country_code", "cluster"), "country_code"))
+    medians = facts.groupBy("year", "cluster").agg(F.median("value").cast("double").alias("peer_median"))
+    return (facts.join(medians, ["year", "cluster"])
+            .select("country_code", "year", "value", "cluster", "peer_median",
+                    (F.col("value").cast("double") - F.col("peer_median")).alias("gap")))
+
+
+def _forecasts(star: Star) -> DataFrame:
+    """For every fact of a headline indicator, the forecast of the year after it.
+
+    GDP moves on by its average yearly change since the first fact.  Percentages move back
+    towards their own average so far, by the share of that gap that all countries'
+    series closed per year up to then.  Nothing later than the fact itself is used.
+    """
+    history = Window.partitionBy(*SERIES_KEY).orderBy("year")
+    x = F.col("value").cast("double")
+    facts = (facts_view(star, "annual", list(HEADLINE.values())).select(*SERIES_KEY, "year", "value")
+             .withColumn("n", F.count(F.lit(1)).over(history).cast("int"))
+             .withColumn("start", F.first(F.struct("year", x.alias("x"))).over(history))
+             .withColumn("gap", F.avg(x).over(history) - x)
+             .withColumn("before", F.lag(F.struct("year", x.alias("x"), "gap")).over(history)))
+
+    # One row per indicator and year; the running totals pass over that small table.
+    pair = F.col("before.year") == F.col("year") - 1
+    total = lambda value: F.coalesce(F.sum(F.when(pair, value)), F.lit(0.0))
+    so_far = Window.partitionBy("indicator_code").orderBy("year")
+    closed = (facts.groupBy("indicator_code", "year")
+              .agg(total(F.col("before.gap") * (x - F.col("before.x"))).alias("moved"),
+                   total(F.col("before.gap") ** 2).alias("room"))
+              .select("indicator_code", "year", F.sum("moved").over(so_far).alias("moved"),
+                      F.sum("room").over(so_far).alias("room"))
+              # Rounded, so that the order of summation doesn't show.
+              .select("indicator_code", "year", F.when(F.col("room") > 0, F.round(F.least(
+                  F.greatest(F.col("moved") / F.col("room"), F.lit(0.0)), F.lit(1.0)), 6))
+                  .otherwise(0.0).alias("share")))
+
+    years = F.col("year") - F.col("start.year")
+    gdp = F.col("indicator_code") == GDP
+    return facts.join(closed, ["indicator_code", "year"]).select(
+        *SERIES_KEY, "n", "year", "value",
+        F.when(years == 0, x).when(gdp, x + (x - F.col("start.x")) / years)
+        .otherwise(x + F.col("share") * F.col("gap")).alias("forecast"),
+        F.when(years == 0, "last_value").when(gdp, "average_change").otherwise("towards_average").alias("method"))
+
+
 def next_year_forecast(star: Star) -> DataFrame:
-    """Next year's value of each headline indicator per country.
+    """Next year's value of each headline indicator per country, from its whole history.
+
+    GDP moves on by its average change, percentages back towards their average; with a
+    single fact the value is carried forward.  :func:`forecast_backtest` scores the method.
+    """
+    last = F.max_by(F.struct("n", "year", "value", "forecast", "method"), "year").alias("last")
+    return _forecasts(star).groupBy(*SERIES_KEY).agg(last).select(
+        *SERIES_KEY, "last.n", F.col("last.year").alias("last_year"), F.col("last.value").alias("last_value"),
+        (F.col("last.year") + 1).alias("forecast_year"), "last.forecast", "last.method")
+
+
+def forecast_backtest(star: Star) -> DataFrame:
+    """What :func:`next_year_forecast` would have said of every past year, next to its value.
 
-    The last value is moved on by the average yearly change over the whole history;
-    with a single fact it is carried forward.
+    One row per fact that has one of the year before, ``last_value``.
     """
-    facts = facts_view(star, "annual", list(HEADLINE.values()))
-    point = F.struct("year", F.col("value").alias("value"))
-    ends = facts.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).cast("int").alias("n"),
-                                          F.min(point).alias("_first"), F.max(point).alias("_last"))
-    first, last = F.col("_first.value").cast("double"), F.col("_last.value").cast("double")
-    years = F.col("_last.year") - F.col("_first.year")
-    return ends.select(
-        *SERIES_KEY, "n", F.col("_last.year").alias("last_year"), F.col("_last.value").alias("last_value"),
-        (F.col("_last.year") + 1).alias("forecast_year"),
-        F.when(years > 0, last + (last - first) / years).otherwise(last).alias("forecast"),
-        F.when(years > 0, F.lit("average_change")).otherwise(F.lit("last_value")).alias("method"))
+    series = Window.partitionBy(*SERIES_KEY).orderBy("year")
+    return (_forecasts(star).withColumn("next", F.lead(F.struct("year", "value")).over(series))
+            .where(F.col("next.year") == F.col("year") + 1)
+            .select(*SERIES_KEY, "next.year", "next.value", F.col("value").alias("last_value"), "forecast"))
+
+
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """Per indicator, the mean error of the forecasts and of "same as last year"."""
+    error = lambda guess: F.avg(F.abs(F.col(guess).cast("double") - F.col("value").cast("double")))
+    return backtest.groupBy("indicator_code").agg(
+        F.count(F.lit(1)).alias("n"), error("forecast").alias("forecast_error"),
+        error("last_value").alias("same_as_last_year_error"))
 
 
 # Countries holding at least 5% of the landed annual rows, as DuckDB SQL.

@@ -11,13 +11,16 @@ read from the landed record tables.
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from annalist.operators import quality as Q
+from annalist.operators.quality import QualityGateError
+from annalist.operators.star import StarBuildError
 from annalist.plans.warehouse import Catalogs, StageReport, Warehouse
+from annalist.schemas import STAR_TABLES
 from annalist.session import prepare_local, read_source, run_time
 from annalist.sources.pages import records_missing_keys
 
@@ -82,27 +85,43 @@ def run_elt(spark: SparkSession, wh: Warehouse, src: Sources,
     return RunResult(annual=annual, series=series, report=wh.quality_report())
 
 
+STEP = "step string, table_name string, row_count long, failed long"
+
+
 def run_from_responses(spark: SparkSession, wh: Warehouse, src: Sources, landing: str,
-                       run_ts: datetime | None = None) -> RunResult:
+                       run_ts: datetime | None = None, fail: bool = True) -> DataFrame:
     """Extract, load, transform and validate from recorded API responses.
 
     The annual records come from the JSON pages and the sub-annual records from
-    the SDMX documents of ``src`` and are landed under ``landing``.  Fetching is
-    all or nothing: when any request failed the run fails right after landing,
-    and nothing is staged.  Otherwise both feeds are staged and the star is
-    rebuilt and validated.
+    the SDMX documents of ``src`` and are landed under ``landing``.  With ``fail``
+    any failed request or series ends the run right after landing, before anything
+    is staged, and so does a failed rebuild.  Otherwise what failed contributes
+    nothing and the run goes on.
+
+    Returns one row per step and table: rows extracted, staged or stored, and requests
+    or series that failed, records quarantined or a rebuild that failed.
     """
     from annalist.sources import landing as L
 
     run_ts = run_ts or run_time()
+    wh.ensure_tables()
     annual = L.extract_annual(spark, src.json_pages, f"{landing}/annual")
-    series = L.extract_series(spark, src.sdmx_docs, src.series_ref, f"{landing}/series")
-    annual.raise_if_failed()
-    series.raise_if_failed()
-    fed = Sources(annual_raw=annual.raw, series_raw=series.raw, json_pages=src.json_pages,
-                  sdmx_docs=src.sdmx_docs, country_ref=src.country_ref,
-                  indicator_ref=src.indicator_ref, series_ref=src.series_ref)
-    return run_elt(spark, wh, fed, run_ts)
+    series = L.extract_series(spark, src.sdmx_docs, src.series_ref, f"{landing}/series", strict=False)
+    if fail:
+        L.raise_if_any_failed(annual, series)
+    steps = [("extract", "json_pages", annual.records.count(), annual.failed.count()),
+             ("extract", "sdmx_docs", series.observations.count(), series.failed.count())]
+    for table, staged in (("stg_annual", wh.stage_annual(annual.raw, run_ts)),
+                          ("stg_series", wh.stage_series(series.raw, run_ts))):
+        steps.append(("load", table, staged.inserted, staged.quarantined))
+    try:
+        stored = rebuild(wh, replace(src, annual_raw=annual.raw, series_raw=series.raw), run_ts).collect()
+        steps += [("transform", r["table_name"], r["row_count"], 0) for r in stored]
+    except (StarBuildError, QualityGateError):
+        if fail:
+            raise
+        steps += [("transform", table, 0, 1) for table in STAR_TABLES]
+    return spark.createDataFrame(steps, STEP)
 
 
 def main(argv: list[str]) -> int:
@@ -116,10 +135,12 @@ def main(argv: list[str]) -> int:
     prepare_local(spark)
     try:
         wh, src = Warehouse(spark, argv[1]), Sources.read(spark, argv[0])
-        result = (run_from_responses(spark, wh, src, f"{argv[1]}/landing") if from_responses
-                  else run_elt(spark, wh, src))
-        print(f"annual: {result.annual}\nseries: {result.series}")
-        result.report.orderBy("check_name", "table_name", "column_name").show(200, False)
+        if from_responses:
+            run_from_responses(spark, wh, src, f"{argv[1]}/landing").show(truncate=False)
+        else:
+            result = run_elt(spark, wh, src)
+            print(f"annual: {result.annual}\nseries: {result.series}")
+        wh.quality_report().orderBy("check_name", "table_name", "column_name").show(200, False)
     except Exception as exc:  # any failed step ends the run with status 1
         print(f"run failed: {exc}", file=sys.stderr)
         return 1

@@ -24,7 +24,7 @@ from annalist.operators import audits as AU
 from annalist.operators import quality as Q
 from annalist.operators import star as ST
 from annalist.operators import stats as STA
-from annalist.plans.elt import Sources, check_tables, rebuild, run_elt
+from annalist.plans.elt import Sources, check_tables, rebuild, run_elt, run_from_responses
 from annalist.plans import warehouse as WH
 from annalist.plans.warehouse import Warehouse
 from annalist.schemas import REPORT
@@ -292,6 +292,14 @@ def fact_quarterly(spark, source_dir):
                              wh.star())
 
 
+@job
+def quarter_marker_impact(spark, source_dir, markers: str = "TQ"):
+    """Quarterly facts that appear, change or vanish when other letters mark a quarter."""
+    wh = warehouse(spark, source_dir)
+    return ST.quarter_marker_impact(wh.read("stg_series"), read_source(spark, source_dir, "series_ref"),
+                                    wh.star().dim_country, markers)
+
+
 @job
 def fact_indicators(spark, source_dir):
     """The mixed-grain fact table of the served star."""
@@ -318,6 +326,14 @@ def elt_full_run(spark, source_dir):
     return run_elt(spark, wh, Sources.read(spark, source_dir)).report
 
 
+@job
+def elt_from_responses(spark, source_dir, fail: bool = False):
+    """The batch run fed from the recorded API responses; rows and failures of every step."""
+    area = _area(spark, source_dir, "responses")
+    return run_from_responses(spark, Warehouse(spark, run_folder(f"{area}/warehouse")),
+                              Sources.read(spark, source_dir), f"{area}/landing", fail=fail)
+
+
 # -- quality ----------------------------------------------------------------------
 def _tables(spark, source_dir):
     return check_tables(warehouse(spark, source_dir), Sources.read(spark, source_dir))
@@ -591,6 +607,28 @@ def next_year_forecast(spark, source_dir):
     return STA.next_year_forecast(_star(spark, source_dir))
 
 
+@job
+def forecast_backtest(spark, source_dir):
+    """Forecasts of past years from earlier ones; mean errors are stored in the forecast area."""
+    folder = run_folder(_area(spark, source_dir, "forecasts"))
+    STA.forecast_backtest(_star(spark, source_dir)).write.parquet(f"{folder}/backtest")
+    scored = spark.read.parquet(f"{folder}/backtest")
+    STA.forecast_errors(scored).write.parquet(f"{folder}/errors")
+    return scored
+
+
+@job
+def forecast_errors(spark, source_dir):
+    """Mean error of the forecasts per indicator, next to that of "same as last year"."""
+    return STA.forecast_errors(STA.forecast_backtest(_star(spark, source_dir)))
+
+
+@job
+def country_peer_gap(spark, source_dir, code: str = A.INFLATION):
+    """Each country's yearly gap to the median of the countries similar to it."""
+    return STA.country_peer_gap(_star(spark, source_dir), code)
+
+
 # -- audits -----------------------------------------------------------------------
 @job
 def period_shape_audit(spark, source_dir):

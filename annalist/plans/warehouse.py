@@ -54,9 +54,9 @@ class Catalogs:
 class Warehouse:
     """Staging and star tables below ``root``, a folder every executor can reach."""
 
-    def __init__(self, spark: SparkSession, root: str, quarter_marker: str = QUARTER_MARKER):
+    def __init__(self, spark: SparkSession, root: str, quarter_markers: str = QUARTER_MARKER):
         self.spark = spark
-        self.quarter_marker = quarter_marker
+        self.quarter_markers = quarter_markers
         self.root = root.rstrip("/")
 
     # -- storage -----------------------------------------------------------
@@ -247,11 +247,11 @@ class Warehouse:
         write(ST.dim_country(catalogs.country_ref), "dim_country")
         write(ST.dim_indicator(stg["stg_annual"], catalogs.indicator_ref, catalogs.series_ref),
               "dim_indicator")
-        write(ST.dim_time(stg["stg_annual"], stg["stg_series"], catalogs.series_ref, self.quarter_marker),
+        write(ST.dim_time(stg["stg_annual"], stg["stg_series"], catalogs.series_ref, self.quarter_markers),
               "dim_time")
         dims = self._read_star_dims(build)
         facts = ST.fact_indicators(stg["stg_annual"], stg["stg_series"], catalogs.series_ref,
-                                   dims, run_ts, self.quarter_marker)
+                                   dims, run_ts, self.quarter_markers)
         self._write_facts(facts, self._build_path(build, "fact_indicators"))
         built = self._read_star(build)
         tables = {**stg, **built.tables()}

@@ -198,12 +198,22 @@ def _fetch_sdmx(spark: SparkSession, sdmx_docs: DataFrame, run: str, fail: bool)
     return report
 
 
+def raise_if_any_failed(annual: AnnualExtract, series: SeriesExtract) -> None:
+    """End the run with one error that counts the failed requests of both feeds."""
+    failed = [(kind, total, extract.failed_table)
+              for kind, extract in (("annual requests", annual), ("series", series))
+              if (total := extract.failed.count())]
+    if failed:
+        kinds, totals, tables = zip(*failed)
+        raise FetchFailedError(" and ".join(kinds), sum(totals), " and ".join(tables))
+
+
 def extract_series(spark: SparkSession, sdmx_docs: DataFrame, series_ref: DataFrame,
-                   landing: str) -> SeriesExtract:
+                   landing: str, strict: bool = True) -> SeriesExtract:
     """Fetch each series' document, shred it and land its observations.
 
     A malformed successful document, or a kept value that is not a number,
-    fails the job.  Failed series go to a side output; call
+    fails the job, or only its series when not ``strict``.  Failed series go to a side output; call
     :meth:`SeriesExtract.raise_if_failed` to end the run in failure.
     """
     run = run_folder(landing)
@@ -212,14 +222,21 @@ def extract_series(spark: SparkSession, sdmx_docs: DataFrame, series_ref: DataFr
     shredded = SX.shred_documents(docs)
     shredded.write.parquet(f"{run}/series_shredded")
     shredded = spark.read.parquet(f"{run}/series_shredded")
-    if bad := SX.malformed_documents(shredded).count():
+    failed_table = f"{run}/series_failed"
+    if not strict:
+        unreadable = SX.unreadable_documents(shredded)
+        failed = spark.read.parquet(failed_table).unionByName(unreadable.select("id_bank")).distinct()
+        failed_table = f"{run}/series_not_extracted"
+        failed.write.parquet(failed_table)
+        shredded = shredded.join(unreadable.select("doc_id"), "doc_id", "left_anti")
+    elif bad := SX.malformed_documents(shredded).count():
         raise MalformedDocumentError(f"{bad} malformed documents in {run}/series_shredded")
     write_json_lines(SX.observation_rows(shredded, series_ref), f"{run}/series_observations")
     observations = (read_json_lines(spark, f"{run}/series_observations", OBSERVATION)
                     .orderBy("doc_id", "seq"))
     return SeriesExtract(report=report, observations=observations,
-                         failed=spark.read.parquet(f"{run}/series_failed"), malformed=0,
-                         raw=SX.as_series_records(observations, docs), failed_table=f"{run}/series_failed")
+                         failed=spark.read.parquet(failed_table), malformed=0,
+                         raw=SX.as_series_records(observations, docs), failed_table=failed_table)
 
 
 # Landed annual records with an integer year in 2015..2025, as DuckDB SQL.

@@ -29,6 +29,7 @@ CASES = {
     "fact_annual": (jobs.fact_annual, ST.FACT_ANNUAL_SQL, False),
     "fact_monthly": (jobs.fact_monthly, ST.FACT_MONTHLY_SQL, False),
     "fact_quarterly": (jobs.fact_quarterly, ST.FACT_QUARTERLY_SQL, False),
+    "quarter_marker_impact": (jobs.quarter_marker_impact, ST.QUARTER_MARKER_IMPACT_SQL, False),
     "table_row_counts": (jobs.table_row_counts, ST.TABLE_ROW_COUNTS_SQL, False),
     "series_catalog_check": (jobs.series_catalog_check, ST.SERIES_CATALOG_CHECK_SQL, False),
     "annual_indicator": (jobs.annual_indicator, A.ANNUAL_INDICATOR_SQL, True),

@@ -150,6 +150,26 @@ def test_run_from_responses_is_all_or_nothing(spark, scratch):
     assert wh.star().fact_indicators.count() == 3
 
 
+def test_run_from_responses_goes_on_without_what_failed(spark, scratch):
+    from annalist.plans.elt import Sources, run_from_responses
+    from annalist.plans.warehouse import Warehouse
+
+    countries, indicators, series = G.catalogs(spark)
+    pages = [(1, 7, 1, 1, 200, G.page_body([dict(REC, countryiso3code="FRA", date="2020", value=1.25)])),
+             (2, 8, 1, 1, 503, ""), (3, 8, 1, 2, 503, ""), (4, 8, 1, 3, 503, "")]
+    # The second series carries a made-up value that is not a number.
+    docs = G.sdmx_docs(spark, {"001763852": [("sdmx", "2021-03", "101.5")], "000000009": [("sdmx", "2021-03", "n/a")]})
+    src = Sources(annual_raw=None, series_raw=None, json_pages=G.json_pages(spark, pages), sdmx_docs=docs,
+                  country_ref=countries, indicator_ref=indicators, series_ref=series)
+    run = lambda name, fail: run_from_responses(spark, Warehouse(spark, f"{scratch}/{name}"), src, f"{scratch}/landing", fail=fail)
+    steps = {r["table_name"]: (r["step"], r["row_count"], r["failed"]) for r in run("on", False).collect()}
+    assert steps["json_pages"] == ("extract", 1, 1) and steps["sdmx_docs"] == ("extract", 1, 1)
+    assert steps["stg_annual"] == ("load", 1, 0) and steps["stg_series"] == ("load", 1, 0)
+    assert steps["fact_indicators"] == ("transform", 2, 0) and len(steps) == 8
+    with pytest.raises(FetchFailedError, match="2 annual requests and series failed"):
+        run("off", True)
+
+
 def test_fetch_jobs_can_fail_the_run_after_landing(spark, pages, scratch):
     with pytest.raises(FetchFailedError, match="3 annual requests failed") as error:
         L.fetch_annual_pages(spark, pages, scratch, fail=True)

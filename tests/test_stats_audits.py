@@ -119,6 +119,38 @@ def test_forecast_scores_held_out_last_year(spark, sf001):
     assert ours <= 1.05 * same
 
 
+def test_backtest_beats_same_as_last_year_and_ignores_later_facts(spark, data_dir):
+    star = jobs.warehouse(spark, f"{data_dir}/sf0.1").star()
+    scored = STA.forecast_backtest(star)
+    errors = STA.forecast_errors(scored).where("n >= 1000").collect()
+    assert errors and all(r["forecast_error"] < r["same_as_last_year_error"] for r in errors)
+    early = star.fact_indicators.join(star.dim_time.where("year <= 2015").select("time_id"), "time_id", "left_semi")
+    told = lambda df: {tuple(r)[:3]: r["forecast"] for r in df.where("year <= 2015").collect()}
+    assert told(scored) == told(STA.forecast_backtest(Star(star.dim_country, star.dim_indicator, star.dim_time, early)))
+
+
+def test_backtest_agrees_with_the_forecast(spark):
+    star = _linear_star(spark)
+    last = {r["indicator_code"]: r["forecast"] for r in STA.forecast_backtest(star).where("year = 2020").collect()}
+    early = star.fact_indicators.join(star.dim_time.where("year < 2020").select("time_id"), "time_id", "left_semi")
+    ahead = STA.next_year_forecast(Star(star.dim_country, star.dim_indicator, star.dim_time, early)).collect()
+    assert last == {r["indicator_code"]: r["forecast"] for r in ahead}
+
+
+def test_peer_gaps_are_taken_from_the_median_of_the_cluster(spark, sf001):
+    from statistics import median
+
+    rows = jobs.country_peer_gap(spark, sf001).collect()
+    assert len(rows) == jobs.annual_indicator(spark, sf001).where("value IS NOT NULL").count()
+    groups, clusters = {}, {}
+    for r in rows:
+        groups.setdefault((r["year"], r["cluster"]), []).append(float(r["value"]))
+        assert clusters.setdefault(r["country_code"], r["cluster"]) == r["cluster"]
+    for r in rows:
+        middle = median(groups[r["year"], r["cluster"]])
+        assert r["peer_median"] == pytest.approx(middle) and r["gap"] == pytest.approx(float(r["value"]) - middle)
+
+
 def test_clusters_hold_every_country(spark, data_dir):
     star = jobs.warehouse(spark, f"{data_dir}/sf0.001").star()
     out = STA.country_clusters(star, k=3).collect()
