@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from annalist.llm.common import stored
-from annalist.llm.token_cache import WordIds
+from annalist.llm.token_cache import ByteLevelIds
 
 BUCKETS = 256
 
@@ -84,10 +84,11 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     def cut(batches):
         from tokenizers import Tokenizer
 
+        # Spark keeps all cores busy already; more threads only add work.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(model.value)
         tokenizer.encode_special_tokens = True
-        ids_of = WordIds(lambda pieces: [
-            e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        ids_of = ByteLevelIds(tokenizer)
         for batch in batches:
             out = []
             for doc_id, ids in zip(batch["doc_id"], ids_of.encode(batch["text"])):

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annalist.llm.token_cache import MARKED, WordIds
+from annalist.llm.token_cache import WordIds
 
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
@@ -127,7 +127,7 @@ class PieceCodec:
         self._normal = prepare(self._model)
         # A unigram lattice would take these spellings in a text for the pieces they name.
         self._names = re.compile("|".join(re.escape(p) for p, _, kind in self._model.pieces if kind != 1) or "(?!)")
-        self._ids = WordIds(self._checked, MARKED)
+        self._ids = WordIds(self._checked)
         self._bytes = [bytes([int(p[3:5], 16)]) if kind == BYTE else b" \xe2\x81\x87 " if kind == UNKNOWN
                        else b"" if kind == 3 else p.replace(MARK, " ").encode() for p, _, kind in self._model.pieces]
 
@@ -168,6 +168,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     model = _shared_model(docs, model_file)
 
     def encode(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"
         codec = PieceCodec(model.value)
         for batch in batches:
             for part in (batch.iloc[i:i + 500] for i in range(0, len(batch), 500)):

@@ -7,28 +7,24 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 
-#: For byte-level vocabularies: texts with wider gaps than one space, and where to cut them.
-BYTE_LEVEL = re.compile(r" (?:\s|$)"), re.compile(r"(?= \S)")
-#: The same for vocabularies that mark the start of a word, whose gaps may be tokens.
-MARKED = re.compile("  "), re.compile("(?<=[^ ])(?= )")
-
 
 class WordIds:
     """Encodes texts as little-endian unsigned 32-bit ids, word by word.
 
-    Texts are cut before spaces, at places where no token of the vocabulary's kind can lie
-    across.  ``encode`` maps a list of such pieces to their ids; results are remembered, up
+    For vocabularies that mark the start of a word and may have tokens for wider gaps: texts
+    are cut before the spaces that no token can lie across.  ``encode`` maps a list of such pieces to their ids; results are remembered, up
     to ``limit`` distinct pieces at a time.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], kind=BYTE_LEVEL, limit: int = 300_000):
+    CUT = re.compile("(?<=[^ ])(?= )")
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 300_000):
         self._encode, self._limit = encode, limit
-        self._wide, self._cut = kind
         self._known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
-        if self._wide.search(text):
-            return self._cut.split(text)
+        if "  " in text:
+            return self.CUT.split(text)
         first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
@@ -47,6 +43,61 @@ class WordIds:
                 yield b"".join(map(self._known.__getitem__, pieces))
 
 
+class ByteLevelIds:
+    """Encodes texts as :class:`WordIds` does, with a byte-level ``tokenizer``.
+
+    No token of such a vocabulary lies across the start of a space and a word.  New words
+    are therefore joined to one text for the tokenizer, and the bytes that its tokens stand
+    for tell where each word ends.  Only the start of a text, up to the first such place, is
+    encoded every time.
+    """
+
+    WIDE, CUT = re.compile(r" (?:\s|$)"), re.compile(r"(?= \S)")
+
+    def __init__(self, tokenizer, limit: int = 1_000_000, together: int = 5_000):
+        self._tokenizer, self._limit, self._together = tokenizer, limit, together
+        self._known: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, at in vocabulary.items():
+            self._widths[at] = len(token)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.asarray(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        spaced = [" " + word for word in words]
+        ids, = self._ids(["".join(spaced)])
+        word_ends = np.cumsum([len(word.encode()) for word in spaced])
+        token_ends = np.cumsum(self._widths[ids])
+        last = np.searchsorted(token_ends, word_ends)
+        if not np.array_equal(token_ends[np.minimum(last, len(ids) - 1)], word_ends):
+            raise ValueError("the tokenizer is not a byte-level one that keeps words apart")
+        data, start = ids.tobytes(), 0
+        for end in (4 * (last + 1)).tolist():
+            yield data[start:end]
+            start = end
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        for block in _blocks(texts):
+            heads, tails = [], []
+            for text in block:
+                if self.WIDE.search(text):
+                    head, *tail = self.CUT.split(text)
+                    tail = [piece[1:] for piece in tail]
+                else:
+                    head, *tail = text.split(" ")
+                heads.append(head)
+                tails.append(tail)
+            if len(self._known) > self._limit:
+                self._known.clear()
+            new = list(set().union(*tails).difference(self._known))
+            for words in (new[i:i + self._together] for i in range(0, len(new), self._together)):
+                self._known.update(zip(words, self._encode_words(words)))
+            for head, tail in zip(self._ids(heads), tails):
+                yield head.tobytes() + b"".join(map(self._known.__getitem__, tail))
+
+
 def _blocks(texts: Iterable[str], characters: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive texts, cut after the one that brings a block to ``characters``."""
     block, size = [], 0

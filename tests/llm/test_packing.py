@@ -10,6 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from annalist.llm.packing import fullest, pack_documents, plan_sequences
+from annalist.llm.token_cache import ByteLevelIds
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, length string"
@@ -66,5 +67,14 @@ def test_pieces_hold_all_tokens_without_gaps(spark):
         assert end <= 64
 
 
+def test_joined_words_get_the_ids_of_whole_texts():
+    tokenizer = Tokenizer.from_file(FILE)
+    rng = random.Random(4)
+    parts = ["word", "é", "'s", "12", "!", "🙂", "\u3000", "\xa0", "\n", "\t", " ", " ", " ", "  "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 80))) for _ in range(300)]
+    got = list(ByteLevelIds(tokenizer, limit=50, together=7).encode(texts))
+    assert got == [np.array(tokenizer.encode(t).ids, "<u4").tobytes() for t in texts]
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), FILE).collect() == []
