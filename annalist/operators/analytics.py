@@ -1,9 +1,8 @@
 """Analytical datasets over the star: indicator slices, peaks, changes and means.
 
-Every query starts from :func:`facts_view`, which resolves fact ids through
-size-checked broadcast joins.  When a query names one indicator, the filter on
-the indicator dimension prunes the fact table's ``indicator_id`` folders at run
-time, so only that indicator's files are read.
+Every query starts from :func:`facts_view`, which resolves fact ids to natural
+keys.  When a query names one indicator, its id reaches the scan as a literal, so
+files and row groups of other indicators are skipped.
 """
 
 from __future__ import annotations
