@@ -95,27 +95,46 @@ def js_distance(p: Column, q: Column) -> Column:
                 lambda s: F.when((s["p"] > 0) & (s["q"] > 0), distance(s)))
 
 
-def common_words(docs: DataFrame, top: int, min_share: float) -> DataFrame:
-    """The most common words of each language over all documents: ``lang, top_words``.
+def _words(text: Column | str) -> Column:
+    return F.array_remove(F.split(text, f"[{SPACE}]+"), "")
 
-    Only languages with at least
-    ``min_share`` of all words get a row, so there are at most ``1 / min_share`` rows.
-    """
-    words = docs.select("lang", F.explode(F.array_remove(F.split("text", f"[{SPACE}]+"), "")).alias("word"))
-    languages = (words.groupBy("lang")
-                 .agg(F.count(F.lit(1)).alias("language_words"),
-                      F.expr(f"approx_top_k(word, {top}, {max(1000, 50 * top)})").alias("top"))
-                 .filter(F.col("lang").isNotNull()))
-    everything = F.sum("language_words").over(_whole())
-    return (languages.withColumn("_all", everything)
-            .filter(F.col("language_words") >= min_share * F.col("_all"))
-            .select("lang", F.col("top.item").alias("top_words")))
+
+def _occurrences(found: Column, top_words: Column) -> Column:
+    """How often each of ``top_words`` is among the words ``found``."""
+    return F.transform(top_words, lambda w: (F.size(found) - F.size(F.array_remove(found, w))).cast("double"))
 
 
-def _whole():
-    from pyspark.sql import Window
+def common_words(docs: DataFrame, top: int) -> DataFrame:
+    """The most common words of each language over all documents: ``lang, top_words, word_counts``.
 
-    return Window.partitionBy(F.lit(1))
+    ``word_counts`` says how often each of them occurs, followed by the number of all other words.
+    """
+    words = docs.select("lang", F.explode(_words("text")).alias("word"))
+    return (words.groupBy("lang")
+            .agg(F.count(F.lit(1)).cast("double").alias("language_words"),
+                 F.expr(f"approx_top_k(word, {top}, {max(1000, 50 * top)})").alias("top"))
+            .filter(F.col("lang").isNotNull())
+            .select("lang", F.col("top.item").alias("top_words"),
+                    _with_rest(F.col("top.count").cast("array<double>"), F.col("language_words")).alias("word_counts")))
+
+
+def nearest_languages(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """The language of :func:`common_words` whose histogram is nearest to each ``text``: ``text_key, lang``."""
+    # A language that shares no common word with a text is the nearer, the more other words it has.
+    # The one with most is therefore tried for every text, by an empty word that all texts get.
+    total = F.aggregate("word_counts", F.lit(0.0), lambda s, x: s + x)
+    plainest = words.agg(F.max_by("lang", F.struct(F.element_at("word_counts", -1) / total, "lang"))).first()[0]
+    extra = F.when(F.col("lang") == plainest, F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    listed = words.select("lang", F.explode(F.concat("top_words", extra)).alias("word"))
+    found = (texts.select("text").distinct()
+             .select(F.xxhash64("text").alias("text_key"), _words("text").alias("words"))
+             .select("text_key", F.size("words").cast("double").alias("n_words"),
+                     F.explode(F.concat("words", F.array(F.lit("")))).alias("word"))
+             .join(listed, "word").groupBy("text_key", "n_words", "lang").agg(F.collect_list("word").alias("found")))
+    distance = js_distance(_with_rest(_occurrences(F.col("found"), F.col("top_words")), F.col("n_words")),
+                           F.col("word_counts"))
+    return (found.join(words, "lang").select("text_key", "lang", distance.alias("distance"))
+            .groupBy("text_key").agg(F.min_by("lang", F.struct("distance", "lang")).alias("lang")))
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
@@ -124,18 +143,17 @@ def _with_rest(counts: Column, total: Column) -> Column:
 
 
 def _reference(measures: DataFrame, top: int) -> DataFrame:
-    """One row per language: its summed histograms of character classes and common words."""
+    """One row per language: the summed histograms of the documents that state it."""
     summed = lambda name, n: F.array(*[F.coalesce(F.sum(F.get(F.col(name), F.lit(i))), F.lit(0.0))
                                        for i in range(n)])
-    return (measures.filter(F.col("common").isNotNull()).groupBy("lang")
+    return (measures.filter("stated").filter(F.col("common").isNotNull()).groupBy("lang")
             .agg(summed("classes", len(CLASSES) + 1).alias("language_classes"),
                  summed("common", top + 1).alias("language_common")))
 
 
 def _distances(measures: DataFrame, reference: DataFrame, min_chars: int, min_words: int) -> DataFrame:
     """``measures`` with both distances to the document's language."""
-    # One row per language that has common words, so the same bound holds for this broadcast.
-    return (measures.join(F.broadcast(reference), "lang", "left")
+    return (measures.join(reference, "lang", "left")
             .withColumn("class_distance", F.when(
                 F.col("word_chars") >= min_chars, js_distance(F.col("classes"), F.col("language_classes"))))
             .withColumn("word_distance", F.when(
@@ -143,7 +161,7 @@ def _distances(measures: DataFrame, reference: DataFrame, min_chars: int, min_wo
             .drop("language_classes", "language_common"))
 
 
-def judge_documents(docs: DataFrame, *, top: int = 20, min_share: float = 0.001,
+def judge_documents(docs: DataFrame, *, top: int = 20,
                     min_words: int = 40, min_chars: int = 160,
                     max_class_distance: float = 0.2, max_word_distance: float = 0.35) -> DataFrame:
     """Measures and verdict for every row of ``docs`` (``doc_id, text, lang``).
@@ -152,29 +170,32 @@ def judge_documents(docs: DataFrame, *, top: int = 20, min_share: float = 0.001,
     base_failed, class_distance, word_distance, kept``.  A document fails the base
     rules with fewer than 10 words, or when repeated five-word windows cover more than
     a fifth of its words.  A distance is NULL, and does not count against the document,
-    when the text is shorter than ``min_chars`` or ``min_words`` or when its language is
-    NULL or too rare to have a reference.  NULL and empty texts fail the base rules;
+    when the text is shorter than ``min_chars`` or ``min_words``.  Every language is a
+    reference, however rare; documents with a NULL ``lang`` are compared with the nearest
+    one, or with none if no document states a language.  NULL and empty texts fail the base rules;
     repeated rows are judged alike; an empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text", "lang")
-    words = stored(common_words(docs, top, min_share), "common-words")
-    # A literal bound on the number of languages (1 / min_share) bounds this broadcast.
-    joined = docs.join(F.broadcast(words), "lang", "left")
+    words = stored(common_words(docs, top), "common-words")
+    unstated = docs.filter(F.col("lang").isNull()).drop("lang")
+    nearest = stored(nearest_languages(unstated, words), "nearest-languages")
+    placed = (unstated.withColumn("text_key", F.xxhash64("text")).join(nearest, "text_key", "left")
+              .select("doc_id", "text", "lang", F.lit(False).alias("stated")))
+    joined = (docs.filter(F.col("lang").isNotNull()).withColumn("stated", F.lit(True)).unionByName(placed)
+              .join(words.select("lang", "top_words"), "lang", "left"))
     counted = (joined
-               .withColumn("_words", F.array_remove(F.split("text", f"[{SPACE}]+"), ""))
+               .withColumn("_words", _words("text"))
                .withColumn("_common", F.filter("_words", lambda w: F.array_contains("top_words", w)))
-               .select("doc_id", "lang", text_measures(F.col("text")).alias("m"),
-                       F.transform("top_words", lambda w: (
-                           F.size("_common") - F.size(F.array_remove(F.col("_common"), w))).cast("double"))
-                       .alias("common")))
-    measures = stored(counted.select("doc_id", "lang", "m.*", "common"), "text-measures")
+               .select("doc_id", "lang", "stated", text_measures(F.col("text")).alias("m"),
+                       _occurrences(F.col("_common"), F.col("top_words")).alias("common")))
+    measures = stored(counted.select("doc_id", "lang", "stated", "m.*", "common"), "text-measures")
 
     # The second reference holds the half of each language nearest to the first one, so
     # that junk, unless it is the larger half, doesn't pull the reference towards itself.
     compared = measures.withColumn("common", _with_rest(F.col("common"), F.col("n_words")))
-    first = _distances(compared, _reference(compared, top), min_chars, min_words)
+    first = _distances(compared, stored(_reference(compared, top), "first-reference"), min_chars, min_words).filter("stated")
     middle = first.filter(F.col("common").isNotNull()).groupBy("lang").agg(F.percentile_approx("class_distance", 0.5).alias("middle"))
-    usual = (first.join(F.broadcast(middle), "lang")
+    usual = (first.join(stored(middle, "middle-distances"), "lang")
              .filter(F.col("middle").isNull() | (F.col("class_distance") <= F.col("middle"))))
     judged = _distances(compared, stored(_reference(usual, top), "language-reference"), min_chars, min_words)
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

@@ -46,6 +46,19 @@ def test_odd_texts_of_a_language_go(spark):
     assert judge_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_rare_and_unstated_languages_are_compared(spark):
+    """Odd texts, made up for the test, of a language with less than a thousandth of all words and of none."""
+    rng = random.Random(5)
+    odd = lambda lang: prose(rng, lang, 100).upper().replace(" ", "!! ")
+    good = [(i, prose(rng, "yy", 100), "yy", "") for i in range(6)]
+    good += [(10 + i, prose(rng, lang, 150), None, "") for i, lang in enumerate(["xx", "yy"] * 3)]
+    bad = [(100, odd("yy"), "yy", ""), (101, odd("xx"), None, ""), (102, odd("yy"), None, "")]
+    much = [(1000, prose(rng, "xx", 1000), "xx", "")] * 800
+    got = judge_documents(spark.createDataFrame(good + bad + much, SCHEMA)).filter("doc_id < 1000").collect()
+    assert sorted(r.doc_id for r in got if r.kept) == [g[0] for g in good]
+    assert all(r.class_distance is not None and r.word_distance is not None for r in got)
+
+
 def test_learned_quality(spark):
     rng = random.Random(3)
     make = lambda good: prose(rng, "xx", 60) if good else prose(rng, "xx", 60).replace(" ", "*** ")
