@@ -87,7 +87,6 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
         # Spark keeps all cores busy already; more threads only add work.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
         ids_of = ByteLevelIds(tokenizer)
         for batch in batches:
             out = []

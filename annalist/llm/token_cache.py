@@ -49,7 +49,7 @@ class ByteLevelIds:
     No token of such a vocabulary lies across the start of a space and a word.  New words
     are therefore joined to one text for the tokenizer, and the bytes that its tokens stand
     for tell where each word ends.  Only the start of a text, up to the first such place, is
-    encoded every time.
+    encoded every time, and so are whole texts that contain a token added to the vocabulary.
     """
 
     WIDE, CUT = re.compile(r" (?:\s|$)"), re.compile(r"(?= \S)")
@@ -57,6 +57,7 @@ class ByteLevelIds:
     def __init__(self, tokenizer, limit: int = 1_000_000, together: int = 5_000):
         self._tokenizer, self._limit, self._together = tokenizer, limit, together
         self._known: dict[str, bytes] = {}
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         vocabulary = tokenizer.get_vocab()
         self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, at in vocabulary.items():
@@ -82,7 +83,9 @@ class ByteLevelIds:
         for block in _blocks(texts):
             heads, tails = [], []
             for text in block:
-                if self.WIDE.search(text):
+                if any(token in text for token in self._added):
+                    head, tail = text, []
+                elif self.WIDE.search(text):
                     head, *tail = self.CUT.split(text)
                     tail = [piece[1:] for piece in tail]
                 else:

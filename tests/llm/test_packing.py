@@ -40,9 +40,8 @@ def test_plan_places_every_piece_and_fills_sequences():
 
 def test_pieces_hold_all_tokens_without_gaps(spark):
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     rng = random.Random(3)
-    texts = ["", None, "a  b \n c", " lead", "trail ", "tab\t x", "<|endoftext|> is text", "don't  'll\n\n\nend   x"]
+    texts = ["", None, "a  b \n c", " lead", "trail ", "tab\t x", "<|endoftext|> is text", "a <|endoftext|> b", "don't  'll\n\n\nend   x"]
     texts += ["".join(rng.choice(["word", " ", "\n", " é", "'s", "12", "!", "  "]) for _ in range(rng.randint(0, 400)))
               for _ in range(60)]
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(3, " lead", "clash"), (None, "no id", "clash")]
@@ -71,7 +70,8 @@ def test_joined_words_get_the_ids_of_whole_texts():
     tokenizer = Tokenizer.from_file(FILE)
     rng = random.Random(4)
     parts = ["word", "é", "'s", "12", "!", "🙂", "\u3000", "\xa0", "\n", "\t", " ", " ", " ", "  "]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 80))) for _ in range(300)]
+    marked = ["a <|endoftext|> b", "a b<|endoftext|>c  d", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 80))) for _ in range(300)] + marked
     got = list(ByteLevelIds(tokenizer, limit=50, together=7).encode(texts))
     assert got == [np.array(tokenizer.encode(t).ids, "<u4").tobytes() for t in texts]
 
