@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annalist.llm.common import read_table, stored
+from annalist.llm.common import SPACE, read_table, stored
 from annalist.llm.line_dedup import drop_shared_lines
 from annalist.llm.near_dedup import drop_near_duplicates
 from annalist.llm.packing import pack_documents
@@ -32,7 +32,7 @@ def keep_clean(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the lines many sources share; those with no other line go."""
-    cut = drop_shared_lines(docs).filter("lines_removed = 0 OR trim(text) != ''")
+    cut = drop_shared_lines(docs).filter((F.col("lines_removed") == 0) | F.col("text").rlike(f"[^{SPACE}]"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from corpus_pipeline import drop_boilerplate
 from annalist.llm.line_dedup import drop_shared_lines
 
 SCHEMA = "doc_id long, text string, source string, line string, lines_removed string"
@@ -46,3 +47,10 @@ def test_repeated_rows_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert drop_shared_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_documents_left_with_line_breaks_go(spark):
+    rows = [(i, text, f"site{i}", 0) for i, text in enumerate(["shared\n\n\nlines"] * 12 + ["shared\r\n\r\nlines"] * 12)]
+    rows += [(100, "shared\n\nown", "site100", 0), (101, "\n\n", "site101", 0)]
+    got = drop_boilerplate(spark, spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long"), "")
+    assert sorted(r.doc_id for r in got.collect()) == [0, 100, 101]
