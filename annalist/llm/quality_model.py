@@ -99,11 +99,12 @@ def fit_quality(examples: DataFrame, *, max_examples: int = 2_000, buckets: int
     """Fit the classifier on ``examples`` (``text, label``; label 1 is good), in one executor task.
 
     ``max_examples`` bounds what this task holds; further examples, in the order of a
-    hash of their text, are left out.  NULLs and texts without a word are skipped.
+    hash of their text, are left out.  Copies of a text with the same label count once.
+    NULLs and texts without a word are skipped.
     Without examples of both classes the model gives every text the same score.
     """
     used = (examples.select("text", F.col("label").cast("int").alias("label")).dropna()
-            .filter(F.trim("text") != "").orderBy(F.xxhash64("text")).limit(max_examples))
+            .filter(F.trim("text") != "").distinct().orderBy(F.xxhash64("text")).limit(max_examples))
 
     def train(batches):
         frame = pd.concat([pd.DataFrame({"text": [], "label": []}), *batches])
@@ -114,6 +115,8 @@ def fit_quality(examples: DataFrame, *, max_examples: int = 2_000, buckets: int
                             "output": [np.vstack([model.weights, model.bias]).astype("<f4").tobytes()]})
 
     row = used.coalesce(1).mapInPandas(train, "vectors binary, output binary").first()
+    if row is None:  # Without any example, Spark may run no task.
+        return _train([], np.array([], np.int64), buckets, size, epochs, rate, batch, seed)
     output = np.frombuffer(row["output"], "<f4").reshape(size + 1, 2)
     return QualityModel(np.frombuffer(row["vectors"], "<f4").reshape(buckets, size), output[:-1], output[-1])
 

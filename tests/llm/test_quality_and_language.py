@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from annalist.llm.language import fit_languages, identify_languages
 from annalist.llm.quality_model import fit_quality, score_quality
 from annalist.llm.quality_rules import drop_poor_documents, judge_documents
@@ -71,6 +73,18 @@ def test_learned_quality(spark):
     fit_quality(spark.createDataFrame([], "text string, label int"))
 
 
+def test_copies_do_not_crowd_out_other_examples(spark):
+    rng = random.Random(6)
+    make = lambda good: prose(rng, "xx", 60) if good else prose(rng, "xx", 60).replace(" ", "*** ")
+    rows = [(make(i % 2), i % 2) for i in range(300)]
+    examples = spark.createDataFrame(rows[:200], "text string, label int")
+    first = examples.orderBy(F.xxhash64("text")).first()
+    model = fit_quality(examples.unionByName(spark.createDataFrame([first] * 200, examples.schema)), max_examples=200)
+    tested = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows[200:])], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_quality(tested, model).collect()}
+    assert sum((got[i] >= 0.5) == bool(y) for i, (_, y) in enumerate(rows[200:])) >= 97
+
+
 def test_languages(spark):
     rng = random.Random(4)
     examples = [(prose(rng, lang, 40), lang) for lang in ["xx", "yy"] * 80] + [(None, "xx"), ("ba", None), ("12", "zz")]
