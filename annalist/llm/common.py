@@ -38,6 +38,8 @@ def remainder(key: Column | str, folds: int) -> Column:
 def hash_sample(df: DataFrame, key: str, rows: int, by: str | None = None) -> DataFrame:
     """About ``rows`` rows of ``df`` (of each value of ``by``), chosen by a hash of ``key``.
 
+    With ``by``, rows that repeat both ``by`` and ``key`` count, and come back, once.
+
     The same rows come back however the table is partitioned; a table (or value) with
     fewer rows is returned whole.  Values of ``by`` are meant to be a short code list.
     """
@@ -45,6 +47,6 @@ def hash_sample(df: DataFrame, key: str, rows: int, by: str | None = None) -> Da
     if by is None:
         total = df.count()
         return df if total <= rows else df.filter(share < rows / total)
-    totals = df.groupBy(by).agg(F.count(F.lit(1)).alias("_rows_of_value"))
+    totals = df.groupBy(by).agg(F.countDistinct(F.xxhash64(key)).alias("_rows_of_value"))
     return (df.join(totals, by).filter(share < rows / F.col("_rows_of_value"))
-            .drop("_rows_of_value"))
+            .drop("_rows_of_value").dropDuplicates([by, key]))

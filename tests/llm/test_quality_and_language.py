@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from annalist.llm.common import hash_sample
 from annalist.llm.language import fit_languages, identify_languages
 from annalist.llm.quality_model import fit_quality, score_quality
 from annalist.llm.quality_rules import drop_poor_documents, judge_documents
@@ -85,6 +86,12 @@ def test_copies_do_not_crowd_out_other_examples(spark):
     assert sum((got[i] >= 0.5) == bool(y) for i, (_, y) in enumerate(rows[200:])) >= 97
 
 
+def test_language_sample_has_each_text_once(spark):
+    texts = [f"text {i}" for i in range(50)]
+    copies = spark.createDataFrame([(t, "xx") for t in texts] * 20, "text string, lang string")
+    assert sorted(r.text for r in hash_sample(copies, "text", 100, "lang").collect()) == sorted(texts)
+
+
 def test_languages(spark):
     rng = random.Random(4)
     examples = [(prose(rng, lang, 40), lang) for lang in ["xx", "yy"] * 80] + [(None, "xx"), ("ba", None), ("12", "zz")]
