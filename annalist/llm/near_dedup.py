@@ -213,7 +213,9 @@ def near_duplicates(docs: DataFrame, *, percent: int = 75) -> DataFrame:
         F.max(F.struct("busy", "node"))["node"].alias("hub_node"))
     members = members.join(sizes, "cluster").select(
         "node", "cluster", "chunks", "n_shingles", "sketch", "row_key", (F.col("node") == F.col("hub_node")).alias("hub"))
-    members = stored(members.join(_texts(docs).select("row_key", "text"), "row_key").drop("row_key"), "cluster-members")
+    # Rows may repeat both id and text; one of them is enough to compare.
+    texts = _texts(docs).select("row_key", "text").dropDuplicates(["row_key"])
+    members = stored(members.join(texts, "row_key").drop("row_key"), "cluster-members")
 
     # A hub goes to every chunk of its cluster, any other node to one.
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
