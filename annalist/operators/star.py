@@ -73,7 +73,7 @@ def dim_indicator(stg_annual: DataFrame, indicator_ref: DataFrame,
     rows = indicator_rows(stg_annual, indicator_ref, series_ref)
     _require_none(indicator_conflicts(rows).select("indicator_code"), "indicator codes with conflicting or NULL names")
     return sequential_ids(rows, ["indicator_code"], "indicator_id").select(
-        "indicator_id", "indicator_code", "indicator_name", "unit", "source")
+        F.col("indicator_id").cast("int").alias("indicator_id"), "indicator_code", "indicator_name", "unit", "source")
 
 
 def _require_none(bad: DataFrame, what: str) -> None:
@@ -117,7 +117,7 @@ def dim_time(stg_annual: DataFrame, stg_series: DataFrame, series_ref: DataFrame
              quarter_markers: str = P.QUARTER_MARKER) -> DataFrame:
     return sequential_ids(time_rows(stg_annual, stg_series, series_ref, quarter_markers),
                           ["period_type", "year", "month", "quarter"], "time_id").select(
-        "time_id", "period_type", "year", "month", "quarter")
+        F.col("time_id").cast("int").alias("time_id"), "period_type", "year", "month", "quarter")
 
 
 def series_catalog_conflicts(series_ref: DataFrame) -> DataFrame:

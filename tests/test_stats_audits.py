@@ -164,6 +164,24 @@ def test_sequential_ids_follow_the_order(spark):
     assert ids == {k: i + 1 for i, k in enumerate(sorted(ids))}
 
 
+def test_a_million_wide_rows_get_every_id_once(spark):
+    df = spark.range(0, 1_000_000, numPartitions=7).select((F.col("id") * 7 % 1_000_000).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("wide"))
+    ids = sequential_ids(df, ["k"], "id")
+    assert ids.where(F.col("id") != F.col("k") + 1).count() == 0
+    assert ids.agg(F.count_distinct("id"), F.min("id"), F.max("id")).first()[:] == (1_000_000, 1, 1_000_000)
+
+
+def test_ids_within_groups_with_a_busy_and_a_missing_one(spark):
+    group = F.when(F.col("id") % 3 == 0, "busy").when(F.col("id") % 100 == 1, F.lit(None)).otherwise((F.col("id") % 7).cast("string"))
+    df = spark.range(0, 20_000, numPartitions=5).select("id", group.alias("g"))
+    expected = {}
+    for r in df.orderBy("id").collect():
+        expected.setdefault(r["g"], []).append(r["id"])
+    got = sequential_ids(df, ["id"], "nth", within=("g",)).collect()
+    assert {(r["g"], r["nth"]): r["id"] for r in got} == {
+        (g, n): i for g, ids in expected.items() for n, i in enumerate(ids, 1)}
+
+
 def test_copies_tell_missing_struct_fields_apart(spark):
     df = spark.createDataFrame([((None, "x"),), (("x", None),), (("x", None),)], "s struct<a: string, b: string>")
     row = AU.landing_duplicates({"t": df}).first()
