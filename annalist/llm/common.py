@@ -30,6 +30,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def row_key(*columns: str) -> Column:
+    """A 128-bit key of a row by the given columns, for joining results back; NULL differs from empty."""
+    text = [F.col(c).cast("string") for c in columns]
+    return F.md5(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]))
+
+
 def remainder(key: Column | str, folds: int) -> Column:
     """crc32 of the key's text modulo ``folds``, the fold of a row; NULL for a NULL key."""
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % folds

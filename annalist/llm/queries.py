@@ -15,6 +15,7 @@ from annalist.llm.language import fit_languages, identify_languages
 from annalist.llm.line_dedup import drop_shared_lines
 from annalist.llm.near_dedup import near_duplicates
 from annalist.llm.packing import pack_documents
+from annalist.llm.periodic_runs import collapse_runs
 from annalist.llm.quality_model import fit_quality, score_quality
 from annalist.llm.quality_rules import judge_documents
 from annalist.llm.sentence_pieces import encode_pieces
@@ -98,3 +99,18 @@ def without_shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to the same text."""
     return encode_pieces(read_table(spark, source_dir, "documents"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """For every document its number of periodic runs, the strongest one, and digests of all runs and of the rest.
+
+    The strongest run has the most periods; of equal ones the first, then that with the shortest period, counts.
+    """
+    stronger = lambda a, b: (a["length"] * b["period"] > b["length"] * a["period"])
+    best = F.aggregate(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.try_element_at("runs", F.lit(1)),
+                       lambda best, run: F.when(stronger(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return collapse_runs(docs).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
