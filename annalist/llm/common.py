@@ -32,8 +32,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def row_key(*columns: str) -> Column:
     """A 128-bit key of a row by the given columns, for joining results back; NULL differs from empty."""
-    text = [F.col(c).cast("string") for c in columns]
-    return F.md5(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]))
+    missing = [F.col(c).isNull() for c in columns]
+    return F.concat(F.hex(F.xxhash64(*missing, *columns)), F.lit("-"), F.hex(F.xxhash64(F.lit("second"), *missing, *columns)))
 
 
 def remainder(key: Column | str, folds: int) -> Column:

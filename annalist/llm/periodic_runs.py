@@ -62,25 +62,25 @@ def eight_grams(codes: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _candidates(codes: np.ndarray, low: int, top: int, gap: int):
+def _candidates(grams: np.ndarray, low: int, top: int, gap: int):
     """Boundaries ``gap`` words apart, each with the periods that may hold there.
 
     A run holds half a gap to one side of a boundary at least, so words there equal those a
     period later.
     """
-    grams = eight_grams(codes)
     windows = np.lib.stride_tricks.sliding_window_view(np.append(grams, np.zeros(top, np.uint64)), top - low)
     found = []
     for shift in (0, LEAST_GAP // 2):
         first = gap - shift if shift else 0
         own = grams[first::gap]
         row, period = np.nonzero(windows[first + low::gap][:len(own)] == own[:, None])
-        found.append(np.stack([first + shift + row * gap, period + low]))
-    boundaries, periods = np.unique(np.concatenate(found, 1), axis=1)
-    cuts = np.flatnonzero(np.diff(boundaries)) + 1
-    if len(boundaries):
-        for at, own in zip(np.split(boundaries, cuts), np.split(periods, cuts)):
-            yield int(at[0]), own.tolist()
+        if len(row):
+            found.append((first + shift + row * gap) * top + period + low)
+    if found:
+        boundaries, periods = np.divmod(np.unique(np.concatenate(found)), top)
+        cuts = [0, *(np.flatnonzero(np.diff(boundaries)) + 1).tolist(), len(periods)]
+        for a, b in zip(cuts, cuts[1:]):
+            yield int(boundaries[a]), periods[a:b].tolist()
 
 
 def tile_runs(codes: np.ndarray, low: int, high: int) -> list[tuple[int, int, int]]:
@@ -89,11 +89,12 @@ def tile_runs(codes: np.ndarray, low: int, high: int) -> list[tuple[int, int, in
     ``end`` is that of the earlier words.  Covers periods from ``low`` to ``high``
     (excluded), each only where nothing shorter explains it.
     """
+    grams = eight_grams(codes)
     found: dict[int, list[list[int]]] = {}
     factors: dict[int, list[int]] = {}
     while low < high:
         top, gap = min(2 * low, high), max(2 * low, LEAST_GAP)
-        for at, periods in _candidates(codes, low, top, gap):
+        for at, periods in _candidates(grams, low, top, gap):
             after, before = codes[at:at + gap + top].tolist(), codes[max(at - gap, 0):at][::-1].tolist()
             onward = z_function(after, top)
             # The words before the boundary, then those before every later place, all backwards.
