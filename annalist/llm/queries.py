@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from annalist.llm.common import hash_sample, read_table, remainder
 from annalist.llm.exact_dedup import group_copies
 from annalist.llm.language import fit_languages, identify_languages
+from annalist.llm.language_model import fit_language_model, score_texts
 from annalist.llm.line_dedup import drop_shared_lines
 from annalist.llm.near_dedup import near_duplicates
 from annalist.llm.packing import pack_documents
@@ -27,6 +28,7 @@ EXAMPLES = 20_000
 #: Documents whose key has this remainder are held out of training.
 LABEL_FOLDS, LABEL_HELD_OUT = 5, 0
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
+TEXT_FOLDS, TEXT_HELD_OUT = 7, 2
 
 
 def labelled_texts(spark: SparkSession, source_dir: str, label: str, docs: DataFrame | None = None) -> DataFrame:
@@ -114,3 +116,11 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
         F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def text_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model learned from the others, and from word counts alone."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = _held_out(TEXT_FOLDS, TEXT_HELD_OUT)
+    return score_texts(docs, fit_language_model(docs.filter(~held_out))).select(
+        "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")

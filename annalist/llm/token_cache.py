@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -50,13 +52,17 @@ class ByteLevelIds:
     are therefore joined to one text for the tokenizer, and the bytes that its tokens stand
     for tell where each word ends.  Only the start of a text, up to the first such place, is
     encoded every time, and so are whole texts that contain a token added to the vocabulary.
+
+    Up to ``limit`` words are remembered; those of over ``LONGEST`` characters only until the
+    next ones are asked for.
     """
 
-    WIDE, CUT = re.compile(r" (?:\s|$)"), re.compile(r"(?= \S)")
+    WIDE, CUT, LONGEST = re.compile(r" (?:\s|$)"), re.compile(r"(?= \S)"), 40
 
     def __init__(self, tokenizer, limit: int = 1_000_000, together: int = 5_000):
         self._tokenizer, self._limit, self._together = tokenizer, limit, together
         self._known: dict[str, bytes] = {}
+        self._long: list[str] = []
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         vocabulary = tokenizer.get_vocab()
         self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -79,6 +85,21 @@ class ByteLevelIds:
             yield data[start:end]
             start = end
 
+    def of_words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of every one of ``words`` after a space, and maybe those of others.
+
+        The words must not be empty nor begin with white space.
+        """
+        for word in self._long:
+            self._known.pop(word, None)
+        new = [word for word in words if word not in self._known]
+        if len(self._known) + len(new) > self._limit:
+            self._known, new = {}, list(words)
+        self._long = [word for word in new if len(word) > self.LONGEST]
+        for part in (new[i:i + self._together] for i in range(0, len(new), self._together)):
+            self._known.update(zip(part, self._encode_words(part)))
+        return self._known
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         for block in _blocks(texts):
             heads, tails = [], []
@@ -92,13 +113,24 @@ class ByteLevelIds:
                     head, *tail = text.split(" ")
                 heads.append(head)
                 tails.append(tail)
-            if len(self._known) > self._limit:
-                self._known.clear()
-            new = list(set().union(*tails).difference(self._known))
-            for words in (new[i:i + self._together] for i in range(0, len(new), self._together)):
-                self._known.update(zip(words, self._encode_words(words)))
+            known = self.of_words(set().union(*tails))
             for head, tail in zip(self._ids(heads), tails):
-                yield head.tobytes() + b"".join(map(self._known.__getitem__, tail))
+                yield head.tobytes() + b"".join(map(known.__getitem__, tail))
+
+
+@functools.lru_cache(maxsize=2)
+def byte_level_ids(model: str, added_tokens: bool = True) -> ByteLevelIds:
+    """An encoder for a tokenizer file's content, which a Python worker keeps for its later tasks.
+
+    Without ``added_tokens``, their names in a text are ordinary text.
+    """
+    from tokenizers import Tokenizer
+
+    # Spark keeps all cores busy already; more threads only add work.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.encode_special_tokens = not added_tokens
+    return ByteLevelIds(tokenizer)
 
 
 def _blocks(texts: Iterable[str], characters: int = 2_000_000) -> Iterator[list[str]]:
