@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from annalist.llm.common import stored
-from annalist.llm.token_cache import ByteLevelIds
+from annalist.llm.token_cache import byte_level_ids
 
 BUCKETS = 256
 
@@ -82,12 +82,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        from tokenizers import Tokenizer
-
-        # Spark keeps all cores busy already; more threads only add work.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(model.value)
-        ids_of = ByteLevelIds(tokenizer)
+        ids_of = byte_level_ids(model.value)
         for batch in batches:
             out = []
             for doc_id, ids in zip(batch["doc_id"], ids_of.encode(batch["text"])):
