@@ -56,12 +56,18 @@ def _attend(weights: dict[str, np.ndarray], own: np.ndarray, seen: np.ndarray):
     return query, key, value, share, past
 
 
-def next_symbols(weights: dict[str, np.ndarray], follows: np.ndarray, own: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Unnormalised probabilities of every symbol to come next, per symbol of ``own``."""
+def next_symbols(weights: dict[str, np.ndarray], follows: np.ndarray, own: np.ndarray, seen: np.ndarray,
+                 room: np.ndarray | None = None) -> np.ndarray:
+    """Unnormalised probabilities of every symbol to come next, per symbol of ``own``.
+
+    ``room`` (2 x symbols of ``own`` x all symbols) takes the results, which callers with
+    many blocks reuse: new memory would cost more time than the arithmetic.
+    """
     _, _, value, share, _ = _attend(weights, own, seen)
-    logits = (share @ value).reshape(-1, SIZE) @ weights["output"]
-    logits += follows[np.minimum(own.ravel(), len(follows) - 1)]
-    return np.exp(logits, out=logits)
+    room = np.empty((2, own.size, len(follows)), np.float32) if room is None else room[:, :own.size]
+    np.matmul((share @ value).reshape(-1, SIZE), weights["output"], out=room[0])
+    room[0] += np.take(follows, own.ravel(), 0, out=room[1], mode="clip")
+    return np.exp(room[0], out=room[0])
 
 
 def train(weights: dict[str, np.ndarray], follows: np.ndarray, symbols: np.ndarray, lengths: np.ndarray,
