@@ -125,14 +125,22 @@ def series_winners(raw: DataFrame) -> DataFrame:
     return first_write_wins(cands, SERIES_KEY, ["ingest_seq"], ["series", "value"])
 
 
-def quarantined(classified: DataFrame) -> DataFrame:
-    """Quarantined rows with their reason and the whole record as JSON text."""
-    raw_cols = [c for c in classified.columns
-                if c not in {"reason", "status", "num", "country_code", "indicator_code",
-                             "indicator_name", "year", "batch_day"}]
-    record = F.to_json(F.struct(*raw_cols), {"ignoreNullFields": "false"})
-    return (classified.where(F.col("status") == "quarantined")
-            .select("ingest_seq", "reason", record.alias("record")))
+def settled(classified: DataFrame, key: list[str], order: list[str], carry: list[str]) -> DataFrame:
+    """What staging has to store of a classified feed, from one pass over it.
+
+    Per ``key`` this is the candidate smallest in ``order``, with its ``carry`` columns, and
+    every quarantined record once, with its ``reason`` and, as JSON text, the whole
+    ``record``; its key columns are NULL.
+    """
+    bad = F.col("status") == "quarantined"
+    added = {"reason", "status", "num", "country_code", "indicator_code", "indicator_name", "year", "batch_day", "file", "missing_keys"}
+    record = F.to_json(F.struct(*[c for c in classified.columns if c not in added]), {"ignoreNullFields": "false"})
+    values = {"value": V.stored_value(F.col("num"))}
+    rows = classified.where(F.col("status") != "dropped").select(
+        *[F.when(~bad, F.col(k)).alias(k) for k in key], F.when(bad, F.col("ingest_seq")).alias("_bad"),
+        F.struct(*order, *[F.when(~bad, values.get(c, F.col(c))).alias(c) for c in carry], "reason",
+                 F.when(bad, record).alias("record")).alias("_row"))
+    return rows.groupBy(*key, "_bad").agg(F.min("_row").alias("_first")).select(*key, "_first.*")
 
 
 # Annual staging candidates, as DuckDB SQL over the landed table ``annual_raw``;

@@ -23,9 +23,10 @@ from annalist.functions.periods import QUARTER_MARKER, utc_day
 from annalist.operators import quality as Q
 from annalist.operators import staging as S
 from annalist.operators import star as ST
-from annalist.schemas import (BATCH_LOG, LOAD_LOG, QUARANTINE, REPORT, STAR_TABLES,
-                              WAREHOUSE_TABLES)
-from annalist.session import run_id, run_time
+from annalist.schemas import (BATCH_LOG, FILE_LOG, LOAD_LOG, REPORT, STAR_TABLES,
+                              WAREHOUSE_TABLES, ANNUAL_RAW, SERIES_RAW)
+from annalist.session import run_folder, run_id, run_time, workspace
+from annalist.sources.landing import number_records, parse_record_files
 
 BUILD_LOG = T.StructType([T.StructField("build", T.StringType()),
                           T.StructField("built_at", T.TimestampType())])
@@ -68,8 +69,8 @@ class Warehouse:
             return WAREHOUSE_TABLES[name]
         if name.endswith("_batches"):
             return BATCH_LOG
-        if name == "load_log":
-            return LOAD_LOG
+        if name in ("load_log", "file_log"):
+            return LOAD_LOG if name == "load_log" else FILE_LOG
         raise KeyError(name)
 
     def read(self, name: str) -> DataFrame:
@@ -83,7 +84,7 @@ class Warehouse:
         """
         names = [n for feed in feeds
                  for n in (f"stg_{feed}", f"quarantine_{feed}", f"stg_{feed}_batches")]
-        for name in [*names, "load_log"]:
+        for name in [*names, "load_log", "file_log"]:
             (self.spark.createDataFrame([], self._schema(name))
              .write.mode("ignore").parquet(self.path(name)))
 
@@ -93,30 +94,25 @@ class Warehouse:
     # -- staging -----------------------------------------------------------
     def _stage(self, table: str, classified: DataFrame, key: list[str], order: list[str],
                carry: list[str], run_ts: datetime, batch_day=None) -> StageReport:
-        # The counts are observed while the winners are computed, so the feed
-        # is not scanned an extra time for them.
+        # One pass over the feed finds winners and quarantined records and counts rows.
         seen = Observation(f"stage_{table}")
         observed = classified.observe(
             seen, F.count(F.lit(1)).alias("offered"),
             F.count_if(F.col("status") == "dropped").alias("dropped"),
             F.count_if(F.col("status") == "quarantined").alias("quarantined"),
             F.count_if(F.col("status") == "candidate").alias("candidate"))
-        cands = observed.where(F.col("status") == "candidate").select(
-            *key, *order, *[c for c in carry if c != "value"],
-            S.V.stored_value(F.col("num")).alias("value"))
-        winners = S.first_write_wins(cands, key, order, carry)
-        stored = self.read(table).select(*key)
-        new = winners.join(stored, key, "left_anti")
+        found, folder = S.settled(observed, key, order, carry), run_folder(workspace(self.spark, "settled"))
+        found.write.parquet(folder)
+        found, counts = self.spark.read.schema(found.schema).parquet(folder), seen.get
+
+        new = found.where("reason IS NULL").join(self.read(table).select(*key), key, "left_anti")
         if batch_day is None:
             new = new.withColumn("batch_day", F.lit(None).cast("date"))
-        cols = [f.name for f in self._schema(table).fields]
-        appended = Observation(f"append_{table}")
-        (new.withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
-         .select(*cols).observe(appended, F.count(F.lit(1)).alias("rows"))
-         .write.mode("append").parquet(self.path(table)))
-        inserted = appended.get["rows"]
-        counts = seen.get
-        self._quarantine(f"quarantine_{table.split('_', 1)[1]}", classified, run_ts)
+        inserted = self._append(new, table, run_ts)
+        name = f"quarantine_{table.split('_', 1)[1]}"
+        if counts["quarantined"]:
+            self._append(found.where("reason IS NOT NULL").join(self.read(name).select("ingest_seq"), "ingest_seq", "left_anti"),
+                         name, run_ts)
         report = StageReport(offered=counts["offered"], dropped=counts["dropped"],
                              quarantined=counts["quarantined"], candidates=counts["candidate"],
                              inserted=inserted)
@@ -125,13 +121,13 @@ class Warehouse:
          .write.mode("append").parquet(self.path("load_log")))
         return report
 
-    def _quarantine(self, table: str, classified: DataFrame, run_ts: datetime) -> None:
-        rows = S.quarantined(classified).dropDuplicates(["ingest_seq"])
-        known = self.read(table).select("ingest_seq")
-        (rows.join(known, "ingest_seq", "left_anti")
-         .withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
-         .select(*[f.name for f in QUARANTINE.fields])
+    def _append(self, rows: DataFrame, table: str, run_ts: datetime) -> int:
+        """Append ``rows``, stamped with the run time, to a stored table; returns their number."""
+        appended = Observation(f"append_{table}")
+        (rows.withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
+         .select(*self._schema(table).names).observe(appended, F.count(F.lit(1)).alias("rows"))
          .write.mode("append").parquet(self.path(table)))
+        return appended.get["rows"]
 
     def stage_annual(self, annual_raw: DataFrame, run_ts: datetime | None = None) -> StageReport:
         """Append new (country, indicator, year) keys of ``annual_raw`` to ``stg_annual``."""
@@ -143,6 +139,36 @@ class Warehouse:
         return self._stage("stg_series", S.classify_series(series_raw), S.SERIES_KEY,
                            ["ingest_seq"], ["series", "value"], run_ts or run_time())
 
+    def load_files(self, feed: str, path: str, run_ts: datetime | None = None) -> DataFrame:
+        """Stage the records of files that each hold one JSON array, in the order of their names.
+
+        ``feed`` is ``annual`` or ``series``.  The earlier file wins a key, and within a file
+        the earlier record.  Returns and appends to ``file_log`` one row per file: its
+        records, those that lack a required key, and what became of them.  ``file_day`` is
+        the last date in the file's path, if any.  Loading files again inserts nothing.
+        """
+        run_ts = run_ts or run_time()
+        table, (classify, key, carry, schema) = f"stg_{feed}", {
+            "annual": (S.classify_annual, S.ANNUAL_KEY, ["indicator_name", "value"], ANNUAL_RAW),
+            "series": (S.classify_series, S.SERIES_KEY, ["series", "value"], SERIES_RAW)}[feed]
+        taken = self.read(table).agg(F.max("ingest_seq")).first()[0] or 0
+        bad = self.read(f"quarantine_{feed}").agg(F.max("ingest_seq")).first()[0] or 0
+        records = number_records(classify(parse_record_files(self.spark, path, schema)), max(taken, bad) + 1)
+        self._stage(table, records, key, ["ingest_seq"], carry, run_ts)
+
+        files = records.groupBy("file").agg(
+            F.count(F.lit(1)).alias("records"), F.count_if("missing_keys").alias("missing_keys"),
+            F.count_if(F.col("status") == "dropped").alias("dropped"),
+            F.count_if(F.col("status") == "quarantined").alias("quarantined"))
+        new = self.read(table).where(F.col("loaded_at") == F.lit(run_ts).cast("timestamp")).select("ingest_seq")
+        inserted = records.select("file", "ingest_seq").join(new, "ingest_seq").groupBy("file").agg(F.count(F.lit(1)).alias("inserted"))
+        day = F.try_to_date(F.regexp_extract("file", r"^.*(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+        log = files.join(inserted, "file", "left").select(
+            F.lit(feed).alias("feed"), "file", day.alias("file_day"), "records", "missing_keys", "dropped", "quarantined",
+            F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"), F.lit(run_ts).cast("timestamp").alias("loaded_at"))
+        log.write.mode("append").parquet(self.path("file_log"))
+        return self.read("file_log").where((F.col("feed") == feed) & (F.col("loaded_at") == F.lit(run_ts).cast("timestamp")))
+
     def _stage_by_day(self, table: str, classified: DataFrame, key: list[str],
                       carry: list[str], run_ts: datetime, max_batches: int | None) -> list:
         log_name = f"{table}_batches"

@@ -122,6 +122,18 @@ BATCH_LOG = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+FILE_LOG = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("file_day", T.DateType()),
+    T.StructField("records", T.LongType()),
+    T.StructField("missing_keys", T.LongType()),
+    T.StructField("dropped", T.LongType()),
+    T.StructField("quarantined", T.LongType()),
+    T.StructField("inserted", T.LongType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
 LOAD_LOG = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("loaded_at", T.TimestampType()),

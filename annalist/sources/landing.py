@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from annalist.session import run_folder
+from annalist.session import run_folder, workspace
 from annalist.sources import pages as PG
 from annalist.sources import sdmx as SX
 from annalist.sources.transport import FetchFailedError, fetch_annual_report, fetch_sdmx_report
@@ -36,29 +36,74 @@ def read_json_lines(spark: SparkSession, folder: str, schema: T.StructType) -> D
             .option("timestampFormat", TIMESTAMP_FORMAT).json(folder))
 
 
-def read_record_files(spark: SparkSession, path: str, schema: T.StructType, first_seq: int = 0) -> DataFrame:
-    """Read JSON files that each hold one array of records, in a landed feed's ``schema``.
+#: Keys that every record of a feed must have; a key with a null value is present.
+REQUIRED = ("countryiso3code", "indicator", "id_bank", "series", "period", "date", "value")
+_ABSENT = "\0absent"
+
+
+def _require_arrays(spark: SparkSession, path: str) -> None:
+    """Fail if a file doesn't begin with ``[`` and end with ``]``, white space aside."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.regexp_replace("value", r"^\s+|\s+$", "").alias("line"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("n")).alias("at")).where("line != ''")
+    ends = lines.groupBy("file").agg(F.min(F.struct("at", F.substring("line", 1, 1).alias("c")))["c"].alias("first"),
+                                     F.max(F.struct("at", F.substring("line", -1, 1).alias("c")))["c"].alias("last"))
+    if bad := ends.where("first != '[' OR last != ']'").first():
+        raise ValueError(f"malformed record file, not one complete JSON array: {bad['file']}")
+
 
-    ``landed_at`` is the file's time of change.  ``ingest_seq`` counts up from ``first_seq``
-    in file order, with gaps; when files are loaded one after the other, pass a number
-    above those of earlier loads.  A file is read by one task, and a malformed one fails the read.
+def parse_record_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Records of JSON files that each hold one array of them, in a landed feed's ``schema``.
+
+    Adds ``file`` and ``missing_keys``, whether the record lacks a required key.
+    ``landed_at`` is the file's time of change, and ``ingest_seq`` only tells the order
+    within a file, see :func:`number_records`.  Each file is read as a stream by one task;
+    a malformed one fails the read.
     """
+    _require_arrays(spark, path)
+
+    def field(f: T.StructField) -> T.StructField:
+        # The reader fills in a column's default where a record lacks the key, not where it is null.
+        if f.name not in REQUIRED:
+            return f
+        absent = f"'{_ABSENT}'" if isinstance(f.dataType, T.StringType) else f"named_struct('id', '{_ABSENT}', 'value', '')"
+        return T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": absent, "CURRENT_DEFAULT": absent})
+
     own = ["ingest_seq", "landed_at"]
-    records = T.StructType([f for f in schema.fields if f.name not in own])
-    rows = spark.read.schema(records).option("mode", "FAILFAST").option("multiLine", "true").json(path)
-    return rows.select((F.monotonically_increasing_id() + F.lit(first_seq)).alias("ingest_seq"),
-                       F.col("_metadata.file_modification_time").alias("landed_at"), *records.names)
+    rows = (spark.read.schema(T.StructType([field(f) for f in schema if f.name not in own]))
+            .option("mode", "FAILFAST").option("multiLine", "true").json(path))
+    absent = {f.name: F.coalesce((F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)["id"]) == _ABSENT, F.lit(False))
+              for f in schema if f.name in REQUIRED}
+    missing = F.lit(False)
+    for is_absent in absent.values():
+        missing = missing | is_absent
+    meta = {"ingest_seq": F.monotonically_increasing_id(), "landed_at": F.col("_metadata.file_modification_time")}
+    return rows.select(
+        *[meta[f.name].alias(f.name) if f.name in meta else F.when(~absent[f.name], F.col(f.name)).alias(f.name)
+          if f.name in absent else f.name for f in schema],
+        F.col("_metadata.file_path").alias("file"), missing.alias("missing_keys"))
+
+
+def number_records(records: DataFrame, first_seq: int = 0) -> DataFrame:
+    """Store parsed ``records`` once and number them from ``first_seq`` on, by file name, then place in the file."""
+    spark = records.sparkSession
+    folder = run_folder(workspace(spark, "record-files"))
+    records.write.parquet(folder)
+    stored = spark.read.schema(records.schema).parquet(folder)
+    # One row per file.
+    files = stored.groupBy("file").agg(F.count(F.lit(1)).alias("n"), F.min("ingest_seq").alias("first"))
+    earlier = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = files.select(F.col("file").alias("_file"), (earlier - F.col("first") + first_seq).alias("_shift"))
+    return (stored.join(starts, F.col("file") == F.col("_file"))
+            .withColumn("ingest_seq", F.col("ingest_seq") + F.col("_shift")).select(records.columns))
 
 
-def record_file_keys(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
-    """``missing_required`` for every record of such files: whether it lacks a ``required`` key.
+def read_record_files(spark: SparkSession, path: str, schema: T.StructType, first_seq: int = 0) -> DataFrame:
+    """The records of such files in a landed feed's ``schema``, numbered from ``first_seq`` on.
 
-    A key with a null value is present.
+    When files are loaded one after the other, pass a number above those of earlier loads.
     """
-    files = spark.read.option("singleVariantColumn", "records").option("multiLine", "true").json(path)
-    keys = F.map_keys("record")
-    return (files.select(F.explode(F.col("records").cast("array<map<string,variant>>")).alias("record"))
-            .select((F.size(F.array_except(F.array(*map(F.lit, required)), keys)) > 0).alias("missing_required")))
+    return number_records(parse_record_files(spark, path, schema), first_seq).select(schema.names)
 
 
 def json_roundtrip(spark: SparkSession, df: DataFrame, landing: str) -> DataFrame:

@@ -10,9 +10,7 @@ import pytest
 from annalist.operators import star as ST
 from annalist.plans.warehouse import Warehouse
 from annalist.schemas import ANNUAL_RAW, SERIES_RAW, STAR_TABLES
-from annalist.sources.landing import read_record_files, record_file_keys
-
-SERIES_KEYS = ["id_bank", "series", "period", "value"]
+from annalist.sources.landing import parse_record_files, read_record_files
 
 
 def _file(folder: str, records) -> str:
@@ -45,7 +43,31 @@ def test_series_file_and_its_required_keys(spark, scratch):
     rows = read_record_files(spark, path, SERIES_RAW).collect()
     assert [(r.id_bank, r.period, r.value) for r in rows] == [
         ("000000101", "2024-01", "2.5"), ("000000101", "2024-01", None), ("000000101", None, "2.5")]
-    assert [r.missing_required for r in record_file_keys(spark, path, SERIES_KEYS).collect()] == [False, False, True]
+    assert [r.missing_keys for r in parse_record_files(spark, path, SERIES_RAW).collect()] == [False, False, True]
+
+
+def test_files_are_loaded_in_the_order_of_their_names(spark, scratch):
+    """The later day's file is the larger one, which Spark reads first."""
+    for day, records in (("2025-01-03", [_annual("2020", i) for i in range(5, 500)] + [_annual("2021", "1e99")]),
+                         ("2025-01-02", [_annual("2020", 4), _annual("2019", None), {"date": "2018", "value": 1}])):
+        os.makedirs(f"{scratch}/annual/{day}")
+        _file(f"{scratch}/annual/{day}", records)
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    warehouse.ensure_tables()
+    log = lambda: [(str(r.file_day), *r[3:8]) for r in warehouse.load_files("annual", f"{scratch}/annual/*").orderBy("file").collect()]
+    assert log() == [("2025-01-02", 3, 1, 1, 1, 1), ("2025-01-03", 496, 0, 0, 1, 0)]
+    assert [(r.year, int(r.value), r.ingest_seq) for r in warehouse.read("stg_annual").collect()] == [(2020, 4, 1)]
+    assert {(r.ingest_seq, r.reason) for r in warehouse.read("quarantine_annual").collect()} == {
+        (3, "country_code_null"), (499, "value_out_of_range")}
+    assert [r[-1] for r in log()] == [0, 0]
+
+
+@pytest.mark.parametrize("text", ['{"id_bank": "1"}', '[{"id_bank": "1"}] x'])
+def test_file_without_an_array_fails(spark, scratch, text):
+    with open(os.path.join(scratch, "one.json"), "w") as file:
+        file.write(text)
+    with pytest.raises(ValueError, match="not one complete JSON array"):
+        read_record_files(spark, scratch, SERIES_RAW)
 
 
 def test_malformed_file_fails(spark, scratch):
