@@ -54,5 +54,6 @@ def hash_sample(df: DataFrame, key: str, rows: int, by: str | None = None) -> Da
         total = df.count()
         return df if total <= rows else df.filter(share < rows / total)
     totals = df.groupBy(by).agg(F.countDistinct(F.xxhash64(key)).alias("_rows_of_value"))
-    return (df.join(totals, by).filter(share < rows / F.col("_rows_of_value"))
+    # One row per code: broadcast, it filters the rows before anything of them is shuffled.
+    return (df.join(F.broadcast(totals), by).filter(share < rows / F.col("_rows_of_value"))
             .drop("_rows_of_value").dropDuplicates([by, key]))

@@ -34,6 +34,11 @@ class LanguageModel:
     radius: np.ndarray
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; numerals such as ½ or Ⅷ are none."""
+    return any(found[0].isalpha() for found in LETTER.finditer(text))
+
+
 def gram_counts(texts: list[str], size: int) -> np.ndarray:
     """Counts of the byte n-grams (2 to 4 bytes) of each text in ``size`` hash buckets."""
     counts = np.zeros((len(texts), size), np.float32)
@@ -122,7 +127,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             texts = list(batch["text"])
             lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
             rejected = np.ones(len(texts), bool)
-            usable = [i for i, t in enumerate(texts) if LETTER.search(t)] if known.languages else []
+            usable = [i for i, t in enumerate(texts) if has_letter(t)] if known.languages else []
             for at in (usable[i:i + ROWS] for i in range(0, len(usable), ROWS)):
                 cosine = _vectors([texts[i] for i in at], known.idf) @ known.centroids.T
                 nearest = cosine.argmax(1)
