@@ -41,7 +41,7 @@ def drop_shared_lines(docs: DataFrame, *, min_sites: int = 10) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     lines = stored(
         docs.select("doc_id", key.alias("row"), F.col("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .withColumn("line", F.trim(F.translate("line", "\t\r\x0b\f", "    "))).filter("line != ''")
+        .withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\f"))).filter("line != ''")
         .withColumn("line", F.xxhash64("line")), "lines")
     shared = stored(lines.join(shared_lines(lines.select("line", "site"), min_sites), "line")
                     .select("line", "doc_id", "row", "at"), "shared-lines")
@@ -49,9 +49,13 @@ def drop_shared_lines(docs: DataFrame, *, min_sites: int = 10) -> DataFrame:
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "at")).alias("first")).select("line", "first.row", "first.at")
     # All three keys deal a very common line out to many tasks.
     removed = (shared.join(first, ["line", "row", "at"], "left_anti")
-               .groupBy("row").agg(F.collect_set("at").alias("places")))
-    rest = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
-    return (docs.select(key.alias("row"), F.struct("*").alias("doc")).join(removed, "row", "left")
+               .groupBy("doc_id", "row").agg(F.collect_set("at").alias("places"))
+               .select(F.col("doc_id").alias("id"), F.col("row").alias("removed_row"), "places"))
+    # The array of one element binds the lines, so that the text is split once.
+    rest = F.transform(F.array(F.split("doc.text", "\n")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "places"), lambda i: lines[i]), "\n"))[0]
+    same = (F.col("row") == F.col("removed_row")) & F.col("doc.doc_id").eqNullSafe(F.col("id"))
+    return (docs.select(key.alias("row"), F.struct("*").alias("doc")).join(removed, same, "left")
             .select(F.col("doc").withField("text", F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(rest))
                     .withField("lines_removed", F.coalesce(F.size("places"), F.lit(0))).alias("doc"))
             .select("doc.*"))

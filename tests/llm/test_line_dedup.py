@@ -27,6 +27,16 @@ def expected(rows, min_sites):
     return out
 
 
+def test_long_texts_and_white_space_within_lines(spark):
+    """Texts of 30,000 shared lines; a tab inside a line is no space."""
+    shared = "\n".join(f"line {i}" for i in range(30_000))
+    rows = [(i, shared + f"\nown {i}", f"s{i}", "", "") for i in range(3)] + [(9, "a\tb\n a b\t", "s9", "", "")]
+    rows += [(i, "a b", f"s{i}", "", "") for i in range(10, 13)]
+    got = {r.doc_id: r for r in drop_shared_lines(spark.createDataFrame(rows, SCHEMA), min_sites=3).collect()}
+    assert [got[i].lines_removed for i in range(3)] == [0, 30_000, 30_000] and got[2].text == "own 2"
+    assert (got[9].text, got[10].text) == ("a\tb\n a b\t", "")
+
+
 @pytest.mark.parametrize("min_sites", [3, 10, 25])
 def test_matches_plain_counts(spark, min_sites):
     rng = random.Random(min_sites)
