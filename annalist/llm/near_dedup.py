@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annalist.llm.common import stored
+from annalist.llm.common import row_key, stored
 from annalist.llm.components import connected_components
 
 SHINGLE = 5
@@ -148,15 +148,11 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 node=[hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                 sketch=[registers(s).tobytes() if len(s) else None for s in sets])
 
-    return _texts(docs).mapInPandas(sketch, "doc_id long, row_key long, n_shingles long, node binary, sketch binary")
-
-
-def _row_key():
-    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+    return _texts(docs).mapInPandas(sketch, "doc_id long, row_key string, n_shingles long, node binary, sketch binary")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key().alias("row_key"),
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key("doc_id", "text").alias("row_key"),
                        F.coalesce("text", F.lit("")).alias("text"))
 
 
@@ -249,7 +245,7 @@ def drop_near_duplicates(docs: DataFrame, *, percent: int = 75) -> DataFrame:
     repeat both ``doc_id`` and text one stays.
     """
     rows = near_duplicates(docs, percent=percent).filter("first").select("row_key").distinct()
-    keyed = docs.select(_row_key().alias("row_key"), F.struct("*").alias("doc"))
+    keyed = docs.select(row_key("doc_id", "text").alias("row_key"), F.struct("*").alias("doc"))
     return keyed.join(rows, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annalist.llm.common import SPACE, stored
+from annalist.llm.common import row_key, SPACE, stored
 
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
@@ -213,7 +213,7 @@ def drop_poor_documents(docs: DataFrame, **limits) -> DataFrame:
 
     ``limits`` are the parameters of :func:`judge_documents`.
     """
-    key = F.xxhash64("doc_id", "text", "lang")
+    key = row_key("doc_id", "text", "lang")
     keyed = docs.select(key.alias("doc_id"), "text", "lang")
     kept = judge_documents(keyed, **limits).filter("kept").select(F.col("doc_id").alias("key")).distinct()
     return docs.select(key.alias("key"), F.struct("*").alias("doc")).join(kept, "key", "left_semi").select("doc.*")

@@ -94,19 +94,19 @@ def joint_chance(segments: list[float], length: int, decay: float) -> tuple[floa
 
 
 def fit_toxicity(examples: DataFrame, *, prior: float = 0.1, min_z: float = 3.0,
-                 max_terms: int = 20_000, other: float = -0.2) -> ToxicityModel:
+                 other: float = -0.2) -> ToxicityModel:
     """Learn the terms of toxic texts from ``examples`` (``text, label``; label 1 is toxic).
 
     A term counts once per text, and near copies count as one text.  Its prior is ``prior`` times its frequency in all
     examples.  Terms whose log-odds are at least ``min_z`` standard deviations above 0
-    are kept, the ``max_terms`` surest at most.  Without any such term, as on an empty
-    table, every text scores near 0.
+    are kept; the driver and every task hold them all, so ``examples`` should be a bounded
+    sample.  Without any such term, as on an empty table, every text scores near 0.
     """
     def count(batches):
         for batch in batches:
             toxic, clean = Counter(), Counter()
             for text, label in zip(batch["text"], batch["label"]):
-                terms = {t for word in set(WORD.findall(text.lower())) for t in word_terms(word)}
+                terms = {t for word in set(WORD.findall(text)) for t in word_terms(word.lower())}
                 (toxic if label == 1 else clean).update(terms)
             yield pd.DataFrame([(t, toxic[t], clean[t]) for t in toxic.keys() | clean.keys()],
                                columns=["term", "toxic", "clean"])
@@ -128,7 +128,7 @@ def fit_toxicity(examples: DataFrame, *, prior: float = 0.1, min_z: float = 3.0,
               .withColumn("z", F.col("score") / F.sqrt(1 / (F.col("toxic") + weight) + 1 / (F.col("clean") + weight)))
               .withColumn("chance", (F.col("clean") + weight) / (all_clean + mass))
               .filter((F.col("z") >= min_z) & (F.col("score") > -other)))
-    kept = scored.orderBy(F.desc("z"), "term").limit(max_terms).collect()
+    kept = scored.collect()
     if not kept:
         return ToxicityModel({}, other, 1.0)
     terms = {r["term"]: r["score"] for r in kept}
@@ -156,17 +156,16 @@ def toxicity(model: ToxicityModel, *, level: float = 0.05):
         def learn(word: str) -> float:
             if len(known) > 500_000:
                 known.clear()
-            known[word] = value = next((terms[t] for t in word_terms(word) if t in terms), other)
+            known[word] = value = next((terms[t] for t in word_terms(word.lower()) if t in terms), other)
             return value
 
         def judge(text: str | None) -> tuple[float, list[dict]]:
-            lower = (text or "").lower()
-            scores = [known.get(w) or learn(w) for w in WORD.findall(lower)]
+            scores = [known.get(w) or learn(w) for w in WORD.findall(text or "")]
             if not scores:
                 return 0.0, []
             found = maximal_segments(scores) if max(scores) > 0 else []
             weakest, expected = joint_chance([s for _, _, s in found], len(scores), decay)
-            spans = [m.span() for m in WORD.finditer(lower)] if expected <= level else []
+            spans = [m.span() for m in WORD.finditer(text)] if expected <= level else []
             return level / (level + expected), [{"start": spans[a][0], "end": spans[b - 1][1], "score": s}
                                                 for a, b, s in found if spans and s >= weakest]
 

@@ -26,10 +26,16 @@ CHUNK = 1 << 20
 IDENTICAL = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
+def arrow_uri(uri: str) -> str:
+    """The URI under which Arrow knows a store that Hadoop's clients have their own names for."""
+    return re.sub("^s3[an]://", "s3://", uri)
+
+
 def open_file(uri: str, mode: str):
     """A binary file of any store Arrow knows, by its URI or local path."""
     from pyarrow import fs
 
+    uri = arrow_uri(uri)
     if uri.startswith("file:") or ":" not in uri:
         store, path = fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
     else:

@@ -47,6 +47,13 @@ def test_held_out_texts(spark):
             assert any(w in text[passage.start:passage.end] for w in ("zapfoo", "krunk", "vilpest"))
 
 
+def test_passages_are_places_in_the_text_itself(spark):
+    """The capital İ becomes two characters in lower case."""
+    text = "İİİİ fine KRUNK krunk İ end"
+    row = score_toxicity(spark.createDataFrame([(1, text)], "doc_id long, text string"), ToxicityModel({"krunk": 5.0}, -0.2, 1.5)).first()
+    assert [text[p.start:p.end] for p in row.passages] == ["KRUNK krunk"]
+
+
 def test_odd_rows(spark):
     model = ToxicityModel({"krunk": 5.0}, -0.2, 1.5)
     rows = [(1, None), (2, ""), (3, "1 2 !"), (None, "krunk krunk"), (5, "fine words here"), (5, "fine words here")]

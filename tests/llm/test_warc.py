@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from annalist.llm.warc import archive_pages, format_record, inflated, normalise, read_archives, read_stream
+from annalist.llm.warc import archive_pages, arrow_uri, format_record, inflated, normalise, read_archives, read_stream
 
 SCHEMA = "key long, url string, payload string, archive string"
 
@@ -39,6 +39,10 @@ def test_normaliser_gives_each_record_its_own_member(tmp_path):
     assert len(list(read_stream(inflated(io.BytesIO(target.getvalue()))))) == 5
 
 
+def test_hadoop_names_of_object_stores():
+    assert [arrow_uri(u) for u in ("s3a://b/x", "s3n://b/x", "gs://b/s3a://", "/tmp/x")] == ["s3://b/x", "s3://b/x", "gs://b/s3a://", "/tmp/x"]
+
+
 def test_cut_archive_is_an_error():
     data = format_record({"WARC-Type": "metadata"}, b"abc" * 100)
     for end in (20, 200):
