@@ -297,6 +297,10 @@ class Warehouse:
         ``indicator_id`` skips whole files and row groups by their min/max
         statistics.
         """
+        # Finding the ranges reads the rows once more, so the joins behind them are run first.
+        folder = run_folder(workspace(self.spark, "facts"))
+        facts.write.parquet(folder)
+        facts = self.spark.read.schema(facts.schema).parquet(folder)
         (facts.repartitionByRange("indicator_id", "country_id", "time_id")
          .sortWithinPartitions("indicator_id", "country_id", "time_id").write.parquet(path))
 

@@ -30,6 +30,9 @@ from annalist.sources.transport import MAX_ATTEMPTS, RETRY_WAITS
 # no response arrived.
 Transport = Callable[[str], tuple]
 
+# Characters of responses held before they are handed on.
+FLUSH_CHARS = 8_000_000
+
 
 def urllib_transport(timeout: float = 30.0) -> Transport:
     """A transport over the standard library's HTTP client."""
@@ -66,9 +69,14 @@ def _pages_of(doc) -> int:
 
 
 def _fetch_pages(transport: Transport, sleep, waits, max_attempts):
+    def frame(rows):
+        return pd.DataFrame(rows, columns=[f.name for f in JSON_PAGES.fields]).astype(
+            {"page_id": "int64", "request_seq": "int64", "page": "int32", "attempt": "int32",
+             "http_status": "Int32"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
+            rows, held = [], 0
             for request_seq, url in zip(pdf["request_seq"], pdf["url"]):
                 page = 1
                 while True:
@@ -78,17 +86,19 @@ def _fetch_pages(transport: Transport, sleep, waits, max_attempts):
                         rows.append((request_seq * 1_000_000 + page * 1000 + attempt, request_seq,
                                      page_url, page, attempt, status,
                                      datetime.now(timezone.utc), body))
+                        held += len(body or "")
                         doc = _json_array(body) if status == 200 else None
                         if doc is not None:
                             break
                         if attempt < max_attempts:
                             sleep(waits[min(attempt, len(waits)) - 1])
+                    if held >= FLUSH_CHARS:
+                        yield frame(rows)
+                        rows, held = [], 0
                     if doc is None or len(doc) < 2 or page >= _pages_of(doc):
                         break
                     page += 1
-            yield pd.DataFrame(rows, columns=[f.name for f in JSON_PAGES.fields]).astype(
-                {"page_id": "int64", "request_seq": "int64", "page": "int32", "attempt": "int32",
-                 "http_status": "Int32"})
+            yield frame(rows)
     return run
 
 
@@ -112,20 +122,27 @@ def fetch_json_pages(spark: SparkSession, requests: DataFrame, landing: str,
 
 
 def _fetch_documents(transport: Transport, sleep, waits, max_attempts):
+    def frame(rows):
+        return pd.DataFrame(rows, columns=[f.name for f in SDMX_DOCS.fields]).astype(
+            {"doc_id": "int64", "http_status": "int32"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
+            rows, held = [], 0
             for seq, id_bank, url in zip(pdf["_seq"], pdf["id_bank"], pdf["url"]):
                 for attempt in range(1, max_attempts + 1):
                     status, body = transport(url)
                     rows.append((seq * max_attempts + attempt, id_bank, url, datetime.now(timezone.utc),
                                  -1 if status is None else status, body))
+                    held += len(body or "")
                     if status == 200:
                         break
                     if attempt < max_attempts:
                         sleep(waits[min(attempt, len(waits)) - 1])
-            yield pd.DataFrame(rows, columns=[f.name for f in SDMX_DOCS.fields]).astype(
-                {"doc_id": "int64", "http_status": "int32"})
+                if held >= FLUSH_CHARS:
+                    yield frame(rows)
+                    rows, held = [], 0
+            yield frame(rows)
     return run
 
 

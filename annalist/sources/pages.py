@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,7 @@ RECORD = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("request_seq", T.LongType()),
     T.StructField("page", T.IntegerType()),
+    T.StructField("attempt", T.IntegerType()),
     T.StructField("position", T.IntegerType()),
     T.StructField("countryiso3code", T.StringType()),
     T.StructField("country_id", T.StringType()),
@@ -43,7 +44,6 @@ RECORD = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("value", T.StringType()),
     T.StructField("has_value_key", T.BooleanType()),
-    T.StructField("missing_required", T.BooleanType()),
     T.StructField("unit", T.StringType()),
     T.StructField("obs_status", T.StringType()),
     T.StructField("decimal", T.StringType()),
@@ -125,19 +125,20 @@ def _record_frame(out: dict) -> pd.DataFrame:
     if not len(frame):
         return frame
     return frame.astype({"page_id": "int64", "request_seq": "int64", "page": "int32",
-                         "position": "int32"})
+                         "attempt": "int32", "position": "int32"})
 
 
 def _shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in RECORD.fields]
     for pdf in batches:
         out = {c: [] for c in cols}
-        for page_id, request_seq, page, body, fetched_at in zip(
-                pdf["page_id"], pdf["request_seq"], pdf["page"], pdf["body"], pdf["fetched_at"]):
+        for page_id, request_seq, page, attempt, body, fetched_at in zip(
+                pdf["page_id"], pdf["request_seq"], pdf["page"], pdf["attempt"], pdf["body"], pdf["fetched_at"]):
             doc = _loads(body)
-            if not isinstance(doc, list) or len(doc) < 2 or not isinstance(doc[1], list):
+            if not isinstance(doc, list) or len(doc) < 2:
                 continue
-            for position, rec in enumerate(doc[1]):
+            # The page itself comes first, so that one without records is known to have answered.
+            for position, rec in enumerate([{}, *(doc[1] if isinstance(doc[1], list) else [])], -1):
                 if not isinstance(rec, dict):
                     rec = {}
                 country = rec.get("country") if isinstance(rec.get("country"), dict) else {}
@@ -145,6 +146,7 @@ def _shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["page_id"].append(page_id)
                 out["request_seq"].append(request_seq)
                 out["page"].append(page)
+                out["attempt"].append(attempt)
                 out["position"].append(position)
                 out["countryiso3code"].append(_as_text(rec.get("countryiso3code")))
                 out["country_id"].append(_as_text(country.get("id")))
@@ -154,7 +156,6 @@ def _shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["date"].append(_as_text(rec.get("date")))
                 out["value"].append(_as_text(rec.get("value")))
                 out["has_value_key"].append("value" in rec)
-                out["missing_required"].append(any(k not in rec for k in REQUIRED_KEYS))
                 out["unit"].append(_as_text(rec.get("unit")))
                 out["obs_status"].append(_as_text(rec.get("obs_status")))
                 out["decimal"].append(_as_text(rec.get("decimal")))
@@ -165,18 +166,15 @@ def _shred(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _record_frame(out)
 
 
-def shred_records(pages: DataFrame) -> DataFrame:
-    """Every record of the record list (element 1) of each page body, in order."""
-    return (pages.select("page_id", "request_seq", "page", "body", "fetched_at")
+def _answers(pages: DataFrame) -> DataFrame:
+    """A row with ``position`` -1 for every body that is an array of two or more, and its records."""
+    return (pages.select("page_id", "request_seq", "page", "attempt", "body", "fetched_at")
             .mapInPandas(_shred, RECORD))
 
 
-def successful_pages(json_pages: DataFrame) -> DataFrame:
-    """The lowest attempt per (request_seq, page) that is a 200 JSON array of two or more."""
-    info = inspect_pages(json_pages)
-    ok = info.where((F.col("http_status") == 200) & F.col("is_array") & (F.col("n_elements") >= 2))
-    first = ok.groupBy("request_seq", "page").agg(F.min(F.struct("attempt", "page_id")).alias("_w"))
-    return first.select(F.col("_w.page_id").alias("page_id"))
+def shred_records(pages: DataFrame) -> DataFrame:
+    """Every record of the record list (element 1) of each page body, in order."""
+    return _answers(pages).where("position >= 0")
 
 
 RECORD_COLUMNS = ["request_seq", "page", "position", "ingest_seq", "countryiso3code",
@@ -190,17 +188,30 @@ def unwrap_pages(json_pages: DataFrame) -> DataFrame:
     ``ingest_seq`` encodes (request, page, position), so arrival order survives
     any repartitioning.
     """
-    chosen = json_pages.join(successful_pages(json_pages), "page_id", "left_semi")
-    return (shred_records(chosen)
+    # Bodies are parsed once; which attempt counts is decided on the records.
+    own = F.struct("attempt", "page_id")
+    first = F.min(own).over(Window.partitionBy("request_seq", "page"))
+    return (_answers(json_pages.where(F.col("http_status") == 200)).withColumn("_first", first == own)
+            .where("_first AND position >= 0")
             .withColumn("ingest_seq", F.col("request_seq") * F.lit(1_000_000)
                         + F.col("page").cast("long") * F.lit(1000) + F.col("position"))
             .select(*RECORD_COLUMNS))
 
 
+def _count_missing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        counts = []
+        for body in pdf["body"]:
+            doc = _loads(body)
+            records = doc[1] if isinstance(doc, list) and len(doc) > 1 and isinstance(doc[1], list) else []
+            counts.append(sum(not isinstance(r, dict) or any(k not in r for k in REQUIRED_KEYS) for r in records))
+        yield pd.DataFrame({"page_id": pdf["page_id"], "missing_required": pd.Series(counts, dtype="int64")})
+
+
 def records_missing_keys(json_pages: DataFrame) -> DataFrame:
-    """Records of every 200 JSON-array body, flagged when a required key is absent."""
-    bodies = json_pages.where(F.col("http_status") == 200)
-    return shred_records(bodies).select("page_id", "position", "missing_required")
+    """For every page with status 200 the number of records that lack a required key."""
+    return (json_pages.where(F.col("http_status") == 200).select("page_id", "body")
+            .mapInPandas(_count_missing, "page_id long, missing_required long"))
 
 
 def as_annual_raw(records: DataFrame) -> DataFrame:

@@ -70,6 +70,21 @@ def test_documents_of_later_runs_are_staged_after_earlier_ones(spark, scratch):
     assert [float(r.value) for r in rows] == [1, 2, 1, 2, 7, 2, 7, 2]
 
 
+def test_responses_are_handed_on_by_size(monkeypatch):
+    import pandas as pd
+
+    from annalist.sources import http
+
+    monkeypatch.setattr(http, "FLUSH_CHARS", 100)
+    body = _body(3, []) + " " * 60
+    pages = http._fetch_pages(lambda url: (200, body), None, (1.0,), 3)
+    sizes = [len(f) for f in pages(iter([pd.DataFrame({"request_seq": [1, 2], "url": ["h?page=1", "h?page=1"]})]))]
+    assert sum(sizes) == 6 and max(sizes) == 2
+    documents = http._fetch_documents(lambda url: (200, body), None, (1.0,), 3)
+    requests = pd.DataFrame({"_seq": range(5), "id_bank": ["a"] * 5, "url": ["h"] * 5})
+    assert [len(f) for f in documents(iter([requests]))] == [2, 2, 1]
+
+
 def test_waits_are_one_then_two_seconds():
     import pandas as pd
 
