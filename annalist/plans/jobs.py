@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from annalist.functions import values as V
 from annalist.operators import analytics as A
 from annalist.operators import audits as AU
+from annalist.operators import cycles as C
 from annalist.operators import quality as Q
 from annalist.operators import star as ST
 from annalist.operators import stats as STA
@@ -487,6 +488,18 @@ def period_change(spark, source_dir, code: str = A.GDP, start: int = 2015, end:
     return A.period_change(_star(spark, source_dir), code, start, end)
 
 
+@job
+def crisis_impact(spark, source_dir, crisis: int = 2022):
+    """Per country, size of a crisis year's shock to inflation, unemployment and GDP, and when it was over."""
+    return C.crisis_impact(_star(spark, source_dir), crisis)
+
+
+@job
+def seasonal_adjustment(spark, source_dir):
+    """Every monthly and quarterly series with its trend and without its seasonal pattern."""
+    return C.seasonal_adjustment(_star(spark, source_dir))
+
+
 @job
 def yoy_change(spark, source_dir):
     """Year-over-year change of every annual series."""
@@ -678,6 +691,20 @@ def annual_value_history(spark, source_dir):
     return AU.annual_value_history(read_source(spark, source_dir, "annual_raw"))
 
 
+@job
+def restated_facts(spark, source_dir):
+    """Facts whose latest published value differs from the stored one.
+
+    The whole restated fact table is written below the landing area; staging and the star stay.
+    """
+    wh, src = warehouse(spark, source_dir), Sources.read(spark, source_dir)
+    facts = AU.restated_facts(src.annual_raw, src.series_raw, wh.read("stg_annual"), wh.read("stg_series"),
+                              src.series_ref, wh.star().dim_country)
+    folder = run_folder(_area(spark, source_dir, "restated_facts"))
+    facts.write.parquet(folder)
+    return spark.read.schema(facts.schema).parquet(folder).where("value_old != value_new")
+
+
 @job
 def revision_anomalies(spark, source_dir, threshold: float = 0.1):
     """Revisions moving a staged value by more than a relative threshold."""

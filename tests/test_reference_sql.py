@@ -6,6 +6,7 @@ import pytest
 
 from annalist.operators import analytics as A
 from annalist.operators import audits as AU
+from annalist.operators import cycles as C
 from annalist.operators import quality as Q
 from annalist.operators import staging as S
 from annalist.operators import star as ST
@@ -42,6 +43,8 @@ CASES = {
     "peak_per_country": (jobs.peak_per_country, A.PEAK_PER_COUNTRY_SQL, False),
     "same_year_gap": (jobs.same_year_gap, A.SAME_YEAR_GAP_SQL, False),
     "period_change": (jobs.period_change, A.PERIOD_CHANGE_SQL, False),
+    "crisis_impact": (jobs.crisis_impact, C.CRISIS_IMPACT_SQL, False),
+    "seasonal_adjustment": (jobs.seasonal_adjustment, C.SEASONAL_ADJUSTMENT_SQL, False),
     "yoy_change": (jobs.yoy_change, A.YOY_CHANGE_SQL, False),
     "monthly_change": (jobs.monthly_change, A.MONTHLY_CHANGE_SQL, False),
     "quarterly_change": (jobs.quarterly_change, A.QUARTERLY_CHANGE_SQL, False),

@@ -158,6 +158,23 @@ def test_clusters_hold_every_country(spark, data_dir):
     assert all(0 <= r["cluster"] < 3 for r in out)
 
 
+def test_restated_facts_take_the_last_landed_number(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    restated = jobs.restated_facts(spark, source).collect()
+    current = {tuple(r)[:3]: r["value"] for r in jobs.annual_value_history(spark, source).where("valid_to IS NULL").collect()}
+    first = {(r["country_code"], r["indicator_code"], r["year"]): r["value"] for r in jobs.fact_annual(spark, source).collect()}
+    assert {(r["country_code"], r["indicator_code"], r["year"]): (r["value_old"], r["value_new"])
+            for r in restated if r["period_type"] == "annual"} == {k: (v, current[k]) for k, v in first.items() if current[k] != v}
+
+    last = {}
+    for r in spark.read.parquet(f"{source}/series_raw.parquet").collect():
+        if r["value"] and r["value"].lower() != "nan":
+            key = (r["id_bank"], r["period"])
+            last[key] = max(last.get(key, (r["landed_at"], r["ingest_seq"])), (r["landed_at"], r["ingest_seq"]))
+    changed = [r for r in restated if r["period_type"] != "annual"]
+    assert changed and {r["ingest_seq"] for r in changed} <= {seq for _, seq in last.values()}
+
+
 def test_sequential_ids_follow_the_order(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).cast("string").alias("k"))
     ids = {r["k"]: r["id"] for r in sequential_ids(df, ["k"], "id").collect()}
