@@ -78,9 +78,9 @@ def check_not_empty(tables: dict[str, DataFrame], names: list[str] = EMPTINESS_N
 
 
 def check_required_keys(records: DataFrame, table: str = "json_pages") -> DataFrame:
-    """``records`` counts in ``missing_required`` the JSON records that lack a key, for parts of ``table``."""
+    """``missing_required`` flags each JSON record of ``table`` that lacks a key, or counts them per part."""
     return records.agg(*_row("required_keys", table, "",
-                             F.coalesce(F.sum("missing_required"), F.lit(0))))
+                             F.coalesce(F.sum(F.col("missing_required").cast("long")), F.lit(0))))
 
 
 def check_coverage(annual_raw: DataFrame, country_ref: DataFrame) -> DataFrame:
