@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from annalist.operators import audits as AU
 from annalist.operators import staging as S
 from annalist.plans import jobs
 from annalist.session import read_source
@@ -42,3 +43,12 @@ def test_staging_does_not_sort_the_feed(spark, sf001, order):
     raw = S.classify_annual(read_source(spark, sf001, "annual_raw")).withColumn("batch_day", F.to_date("landed_at"))
     steps = _scan_steps(S.settled(raw, S.ANNUAL_KEY, order, ["indicator_name", "value"]))
     assert steps and not [step for step in steps if "Sort" in step]
+
+
+def test_latest_values_do_not_sort_the_feed(spark, sf001):
+    source = lambda name: read_source(spark, sf001, name)
+    staged = lambda name: jobs.warehouse(spark, sf001).read(name)
+    facts = AU.restated_facts(source("annual_raw"), source("series_raw"), staged("stg_annual"), staged("stg_series"),
+                              source("series_ref"), source("country_ref").select("country_code"))
+    steps = [step for step in _scan_steps(facts) if "landed_at" in step]
+    assert len(steps) == 2 and not [step for step in steps if "SortAggregate" in step]
