@@ -117,6 +117,7 @@ def test_request_grid_copies_codes(spark):
 def test_json_roundtrip_is_exact(spark, scratch):
     raw = G.annual_raw(spark).unionByName(G.annual_raw(spark, [("ÉÜ,", "X&Y", "", None)]))
     back = L.json_roundtrip(spark, raw, f"{scratch}/landing")
+    assert all(file.endswith(".json.gz") for file in back.inputFiles())
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, raw.collect()))
     lines = [r["value"] for r in spark.read.text(f"{scratch}/landing").collect()]
     assert any('"value":null' in line for line in lines)
