@@ -46,6 +46,13 @@ def test_series_file_and_its_required_keys(spark, scratch):
     assert [r.missing_keys for r in parse_record_files(spark, path, SERIES_RAW).collect()] == [False, False, True]
 
 
+def test_any_text_is_present(spark, scratch):
+    path = _file(scratch, [_annual("2020", "\0absent"), _annual("2020", None), {"date": None, "value": 1}])
+    rows = parse_record_files(spark, path, ANNUAL_RAW).collect()
+    assert [(r.value, r.missing_keys) for r in rows] == [("\0absent", False), (None, False), ("1", True)]
+    assert [r.indicator and tuple(r.indicator) for r in rows] == [("X", "Näme"), ("X", "Näme"), None]
+
+
 def test_files_are_loaded_in_the_order_of_their_names(spark, scratch):
     """The later day's file is the larger one, which Spark reads first."""
     for day, records in (("2025-01-03", [_annual("2020", i) for i in range(5, 500)] + [_annual("2021", "1e99")]),
