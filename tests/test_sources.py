@@ -104,6 +104,16 @@ def test_extract_series_fails_on_malformed(spark, scratch):
         L.extract_series(spark, docs, G.catalogs(spark)[2], scratch)
 
 
+def test_large_document_ids_keep_their_order(spark):
+    first = 2**63 - 9
+    docs = spark.createDataFrame([(first + i, "A", "u", G.T0, 200, None) for i in (2, 0, 1)], G.SDMX_DOCS)
+    obs = spark.createDataFrame([(first + i, "A", "A", f"2020-0{1 + 2 * i + seq}", 1.5, seq) for i in range(3) for seq in range(2)],
+                                L.OBSERVATION)
+    rows = SX.as_series_records(obs, docs).orderBy("ingest_seq").collect()
+    assert [r["period"] for r in rows] == [f"2020-0{n}" for n in range(1, 7)]
+    assert len({r["ingest_seq"] for r in rows}) == 6
+
+
 def test_request_grid_copies_codes(spark):
     countries, indicators, series = G.catalogs(spark)
     countries = countries.unionByName(spark.createDataFrame([(5, "AB ", "Blank ")], G.COUNTRY_REF))
