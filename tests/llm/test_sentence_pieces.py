@@ -42,6 +42,28 @@ def test_whole_texts_match_the_original(name):
         assert codec.decode(ids) == original.decode([int(i) for i in ids]), text
 
 
+def test_new_words_are_compared_together():
+    """Comparing each word with the original by itself would take most of the time."""
+    codec = PieceCodec(open(FILE, "rb").read())
+    original, compared = codec._original, []
+
+    class Counted:
+        wrong = False
+
+        def encode(self, text):
+            compared.append(text)
+            return original.encode(text)[self.wrong:]
+
+    codec._original = counted = Counted()
+    words = [f"word{i}é" for i in range(3000)]
+    (ids,) = codec.encode([" ".join(words)])
+    assert list(ids) == original.encode(" ".join(words))
+    assert len(compared) < 10 and all(word in "".join(compared) for word in words)
+    counted.wrong = True
+    with pytest.raises(ValueError, match="but .* in SentencePiece"):
+        codec.encode(["other words"])
+
+
 def test_model_file_is_read():
     model = parse_model(unigram_file())
     assert (model.kind, model.byte_fallback, model.trim_spaces, len(model.pieces)) == (1, True, False, 272)
