@@ -76,5 +76,21 @@ def test_joined_words_get_the_ids_of_whole_texts():
     assert got == [np.array(tokenizer.encode(t).ids, "<u4").tobytes() for t in texts]
 
 
+def test_frequent_words_are_encoded_once():
+    """Neither line ends nor a full memory bring words to the tokenizer again."""
+    asked, tokenizer = [], Tokenizer.from_file(FILE)
+
+    class Counting(ByteLevelIds):
+        def _encode_words(self, words):
+            asked.extend(words)
+            return super()._encode_words(words)
+
+    encoder = Counting(tokenizer, limit=8)
+    for i in range(9):
+        text = f"x often here.\nAnd often there.\nAnd new{i} one{i}"
+        assert list(encoder.encode([text])) == [np.array(tokenizer.encode(text).ids, "<u4").tobytes()]
+    assert all(asked.count(word) == 1 for word in ("often", "here.", "there.", "\nAnd"))
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), FILE).collect() == []
